@@ -340,3 +340,50 @@ def error_surface(spark: SparkSession, data_dir: str, provider: str = "gender_ap
     return full.select(F.col("t1").alias("accuracy"), F.col("t2").alias("samples"),
                        M.error_with_unknown().alias("error_with_unknown"),
                        M.error_without_unknown().alias("error_without_unknown"))
+
+
+# --- distributions ---------------------------------------------------------
+
+def _known_answered(spark, data_dir) -> DataFrame:
+    rows = E.scored_answers(_evaluations(spark, data_dir))
+    return rows.filter(F.col("gender").isin("f", "m") & F.col("gender_infered").isin("f", "m"))
+
+
+def _with_truth_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("truth", F.explode(F.array(F.lit("all"), F.col("gender"))))
+
+
+def score_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of each prepared score, overall and per truth class."""
+    from labelbench.operators.distributions import histogram
+    rows = _with_truth_groups(_known_answered(spark, data_dir))
+    long = rows.select("provider", "truth", F.explode(F.array(
+        F.struct(F.lit("s1").alias("score"), F.col("s1").alias("v")),
+        F.struct(F.lit("s2").alias("score"), F.col("s2").alias("v")))).alias("x")).select(
+        "provider", "truth", "x.score", "x.v")
+    h = histogram(long, ["provider", "score", "truth"], "v", bins)
+    return h.select("provider", "score", "truth", "bin", "lower", "upper", "count")
+
+
+def score_joint_distribution(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Joint distribution of the two prepared scores with both marginals."""
+    from labelbench.operators.distributions import joint_histogram
+    from labelbench.providers import TWO_SCORE_PROVIDERS
+    rows = _with_truth_groups(_known_answered(spark, data_dir).filter(
+        F.col("provider").isin(*TWO_SCORE_PROVIDERS)))
+    return joint_histogram(rows, ["provider", "truth"], "s1", "s2", bins).select(
+        "provider", "truth", "bin1", "bin2", "count")
+
+
+def grid_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Histogram of each provider's grid thresholds, all-zero candidates left out."""
+    from labelbench.operators.distributions import histogram
+    g = _grid(spark, data_dir)
+    zero = (F.col("t1") == 0) & (F.col("t2").isNull() | (F.col("t2") == 0))
+    g = g.filter(~F.coalesce(zero, F.lit(False)))
+    long = g.select("provider", F.explode(F.array(
+        F.struct(F.lit("t1").alias("threshold"), F.col("t1").alias("v")),
+        F.struct(F.lit("t2").alias("threshold"), F.col("t2").alias("v")))).alias("x")).select(
+        "provider", "x.threshold", "x.v")
+    h = histogram(long, ["provider", "threshold"], "v", bins)
+    return h.select("provider", "threshold", "bin", "lower", "upper", "count")
