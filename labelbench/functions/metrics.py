@@ -5,6 +5,9 @@ A = ff+fm+mf+mm (answered), W = fm+mf (wrong) and N = fu+mu (abstained), the
 metrics are ratios of these counts.  Truth ``u`` rows are counted in the
 matrix but enter no metric.  Counts stay integers until the final division;
 a zero denominator gives null.
+
+Expressions are built as SQL text and parsed once by Spark, which keeps
+building a plan cheap even when it holds many metric columns.
 """
 
 from __future__ import annotations
@@ -33,76 +36,108 @@ REPORT_NAMES = {
 }
 
 
-def cell_counts(truth: Column, pred: Column, weight: Column | None = None,
+def cell_counts(truth: str = "gender", pred: str = "gender_infered", weight: str | None = None,
                 cells=CELLS) -> list[Column]:
-    """Aggregate expressions counting each cell (optionally summing weights)."""
+    """Aggregate expressions counting each cell (optionally summing a weight column)."""
     out = []
     for cell in cells:
-        cond = (truth == F.lit(cell[0])) & (pred == F.lit(cell[1]))
+        cond = f"`{truth}` = '{cell[0]}' AND `{pred}` = '{cell[1]}'"
         if weight is None:
-            out.append(F.count_if(cond).alias(cell))
+            out.append(F.expr(f"count_if({cond})").alias(cell))
         else:
-            out.append(F.coalesce(F.sum(F.when(cond, weight).otherwise(F.lit(0))),
-                                  F.lit(0)).cast("bigint").alias(cell))
+            out.append(F.expr(f"CAST(coalesce(sum(CASE WHEN {cond} THEN `{weight}` ELSE 0 END), 0) AS BIGINT)")
+                       .alias(cell))
     return out
 
 
-def _ratio(num: Column, den: Column) -> Column:
-    num = num.cast("double")
-    den = den.cast("double")
-    return F.when(den != 0, num / den)
+def ratio_sql(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN NULL ELSE CAST(({num}) AS DOUBLE) / CAST(({den}) AS DOUBLE) END"
 
 
-def _cells(prefix: str = ""):
-    return {c: F.col(prefix + c) for c in METRIC_CELLS}
+def _c(p: str) -> dict[str, str]:
+    return {c: f"`{p}{c}`" for c in METRIC_CELLS}
 
 
-def answered(p: str = "") -> Column:
-    c = _cells(p)
-    return c["ff"] + c["fm"] + c["mf"] + c["mm"]
+def answered_sql(p: str = "") -> str:
+    c = _c(p)
+    return f"{c['ff']} + {c['fm']} + {c['mf']} + {c['mm']}"
 
 
-def wrong(p: str = "") -> Column:
-    c = _cells(p)
-    return c["fm"] + c["mf"]
+def wrong_sql(p: str = "") -> str:
+    c = _c(p)
+    return f"{c['fm']} + {c['mf']}"
 
 
-def abstained(p: str = "") -> Column:
-    c = _cells(p)
-    return c["fu"] + c["mu"]
+def abstained_sql(p: str = "") -> str:
+    c = _c(p)
+    return f"{c['fu']} + {c['mu']}"
 
 
-def error_with_unknown(p: str = "") -> Column:
+def error_with_unknown_sql(p: str = "") -> str:
     """errorCoded: (W + N) / (A + N)."""
-    return _ratio(wrong(p) + abstained(p), answered(p) + abstained(p))
+    return ratio_sql(f"{wrong_sql(p)} + {abstained_sql(p)}", f"{answered_sql(p)} + {abstained_sql(p)}")
 
 
-def error_without_unknown(p: str = "") -> Column:
+def error_without_unknown_sql(p: str = "") -> str:
     """errorCodedWithoutNA: W / A."""
-    return _ratio(wrong(p), answered(p))
+    return ratio_sql(wrong_sql(p), answered_sql(p))
 
 
-def error_gender_bias(p: str = "") -> Column:
+def error_gender_bias_sql(p: str = "") -> str:
     """errorGenderBias: (mf - fm) / A; positive means f is over-predicted."""
-    c = _cells(p)
-    return _ratio(c["mf"] - c["fm"], answered(p))
+    c = _c(p)
+    return ratio_sql(f"{c['mf']} - {c['fm']}", answered_sql(p))
 
 
-def error_unknown(p: str = "") -> Column:
+def error_unknown_sql(p: str = "") -> str:
     """naCoded: N / (A + N)."""
-    return _ratio(abstained(p), answered(p) + abstained(p))
+    return ratio_sql(abstained_sql(p), f"{answered_sql(p)} + {abstained_sql(p)}")
 
 
-def weighted_error(p: str = "", eps: float = 0.2) -> Column:
+def weighted_error_sql(p: str = "", eps: float = 0.2) -> str:
     """WeightedError: (W + eps N) / (A + eps N); an abstention costs eps."""
-    e = F.lit(float(eps))
-    return _ratio(wrong(p) + e * abstained(p), answered(p) + e * abstained(p))
+    e = f"CAST({float(eps)!r} AS DOUBLE)"
+    return ratio_sql(f"{wrong_sql(p)} + {e} * ({abstained_sql(p)})",
+                     f"{answered_sql(p)} + {e} * ({abstained_sql(p)})")
 
 
-def female_precision(p: str = "") -> Column:
+def female_precision_sql(p: str = "") -> str:
     """ff / (ff + mf): share of f predictions that are right."""
-    c = _cells(p)
-    return _ratio(c["ff"], c["ff"] + c["mf"])
+    c = _c(p)
+    return ratio_sql(c["ff"], f"{c['ff']} + {c['mf']}")
+
+
+METRIC_SQL: dict[str, Callable[[str], str]] = {
+    "error_with_unknown": error_with_unknown_sql,
+    "error_without_unknown": error_without_unknown_sql,
+    "error_gender_bias": error_gender_bias_sql,
+    "error_unknown": error_unknown_sql,
+    "weighted_error": weighted_error_sql,
+}
+
+
+def error_with_unknown(p: str = "") -> Column:
+    return F.expr(error_with_unknown_sql(p))
+
+
+def error_without_unknown(p: str = "") -> Column:
+    return F.expr(error_without_unknown_sql(p))
+
+
+def error_gender_bias(p: str = "") -> Column:
+    return F.expr(error_gender_bias_sql(p))
+
+
+def error_unknown(p: str = "") -> Column:
+    return F.expr(error_unknown_sql(p))
+
+
+def weighted_error(p: str = "", eps: float = 0.2) -> Column:
+    return F.expr(weighted_error_sql(p, eps))
+
+
+def female_precision(p: str = "") -> Column:
+    return F.expr(female_precision_sql(p))
 
 
 METRICS: dict[str, Callable[[str], Column]] = {
@@ -115,7 +150,7 @@ METRICS: dict[str, Callable[[str], Column]] = {
 
 
 def metric(name_or_fn, prefix: str = "") -> Column:
-    """Resolve a metric given by name or as a function of the cell prefix."""
+    """A metric given by name, or any function of the cell prefix returning a Column."""
     if callable(name_or_fn):
         return name_or_fn(prefix)
     return METRICS[name_or_fn](prefix)

@@ -16,7 +16,7 @@ def confusion_matrix(df: DataFrame, group_cols=("provider",), truth: str = "gend
     the shuffle carries nine counters per group per task.  Truth values
     other than exactly f, m, u fall in no cell.
     """
-    return df.groupBy(*group_cols).agg(*cell_counts(F.col(truth), F.col(pred)))
+    return df.groupBy(*group_cols).agg(*cell_counts(truth, pred))
 
 
 def error_metrics(cells: DataFrame, group_cols=("provider",)) -> DataFrame:

@@ -11,23 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelbench.functions.labels import translate_labels
-from labelbench.providers import PROVIDERS, Provider, by_provider
+from labelbench.providers import NULL_DOUBLE, PROVIDERS, Provider, by_provider_sql
 
 KEY = ("record_id", "provider")
 
 
 def untuned_label(providers: dict[str, Provider] | None = None) -> Column:
     """The untuned prediction of an evaluated row: translate_labels(api_gender)."""
-    return translate_labels(F.col("provider"), F.col("api_gender"), providers)
+    return translate_labels("provider", "api_gender", providers)
 
 
 def prepared_scores(providers: dict[str, Provider] | None = None) -> tuple[Column, Column]:
     """Per-provider prepared scores ``(s1, s2)`` of an evaluated row."""
     providers = providers or PROVIDERS
-    null = F.lit(None).cast("double")
-    s1 = by_provider(F.col("provider"), lambda p: p.scores()[0], providers, null)
-    s2 = by_provider(F.col("provider"), lambda p: p.scores()[1], providers, null)
-    return s1, s2
+    s1 = by_provider_sql(lambda p: p.scores_sql()[0], providers, NULL_DOUBLE)
+    s2 = by_provider_sql(lambda p: p.scores_sql()[1], providers, NULL_DOUBLE)
+    return F.expr(s1), F.expr(s2)
 
 
 def distinct_answers(evaluations: DataFrame, *columns) -> DataFrame:

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelbench.functions.names import clean_name_part, title_case
-from labelbench.providers import DICTIONARY, FIRST_LAST, FULL, PROVIDERS, Provider
+from labelbench.functions.names import clean_name_part_sql, title_case_sql
+from labelbench.providers import DICTIONARY, FIRST_LAST, FULL, PROVIDERS, Provider, sql_list
 from labelbench.sources.responses import KEY, key_summary
 
 POS_SPACE, POS_HYPHEN, POS_FIRST, POS_FULL = 0, 1, 2, -1
@@ -28,9 +28,9 @@ def cleaned(people: DataFrame) -> DataFrame:
     """Add ``first_clean``, ``middle_clean`` and ``last_clean``."""
     return people.select(
         "*",
-        clean_name_part(F.col("first_name")).alias("first_clean"),
-        clean_name_part(F.col("middle_name")).alias("middle_clean"),
-        clean_name_part(F.col("last_name")).alias("last_clean"),
+        F.expr(clean_name_part_sql("`first_name`")).alias("first_clean"),
+        F.expr(clean_name_part_sql("`middle_name`")).alias("middle_clean"),
+        F.expr(clean_name_part_sql("`last_name`")).alias("last_clean"),
     )
 
 
@@ -77,7 +77,7 @@ def lookup_keys(people: DataFrame, providers) -> DataFrame:
     keys = F.when(F.col("_p.mode") == F.lit(FULL), full).otherwise(
         _variant_array(F.col("first_clean"), F.col("middle_clean")))
     k = c.select("*", F.explode(keys).alias("_k"))
-    name = F.when(F.col("_p.title"), title_case(F.col("_k.variant"))).otherwise(F.col("_k.variant"))
+    name = F.expr(f"CASE WHEN _p.title THEN {title_case_sql('_k.variant')} ELSE _k.variant END")
     surname = F.when(F.col("_p.mode") == F.lit(FIRST_LAST), F.col("last_clean")).otherwise(F.lit(""))
     return k.select(
         *[x for x in people.columns], "first_clean", "middle_clean", "last_clean",
@@ -87,30 +87,46 @@ def lookup_keys(people: DataFrame, providers) -> DataFrame:
     )
 
 
-def _evidence(provider: Column, body: Column) -> Column:
-    """The field that ranks middle-name variants, per provider."""
-    parsed = F.from_json(body, "samples string, confidence string, scale string, `count` string")
-    expr = None
+# The response field that ranks middle-name variants, by evidence rule.
+EVIDENCE_FIELDS = {"samples": "samples", "confidence": "confidence", "abs_scale": "scale",
+                   "count": "count"}
+
+
+def _evidence_sql(provider: str = "provider", body: str = "body") -> str:
+    """Per provider, the evidence of an answer (a double, null if absent)."""
+    whens = []
     for p in PROVIDERS.values():
         if p.variant_rule != "best_evidence":
             continue
-        field = {"samples": "samples", "confidence": "confidence", "abs_scale": "scale",
-                 "count": "count"}[p.evidence_field]
-        v = parsed.getField(field).try_cast("double")
+        field = EVIDENCE_FIELDS[p.evidence_field]
+        v = f"try_cast(get_json_object({body}, '$.{field}') AS DOUBLE)"
         if p.evidence_field == "abs_scale":
-            v = F.abs(v)
-        cond = provider == F.lit(p.name)
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return expr
+            v = f"abs({v})"
+        whens.append(f"WHEN {provider} = '{p.name}' THEN {v}")
+    return "CASE " + " ".join(whens) + " END"
 
 
-def _gendered(provider: Column, gender: Column) -> Column:
-    expr = None
-    for p in PROVIDERS.values():
-        cond = provider == F.lit(p.name)
-        val = gender.isin(*(p.female_labels + p.male_labels))
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return F.coalesce(expr.otherwise(F.lit(False)), F.lit(False))
+def _gendered_sql(provider: str = "provider", gender: str = "answer_gender") -> str:
+    whens = " ".join(
+        f"WHEN {provider} = '{p.name}' THEN {gender} IN ({sql_list(p.female_labels + p.male_labels)})"
+        for p in PROVIDERS.values())
+    return f"coalesce(CASE {whens} ELSE false END, false)"
+
+
+def _answer_facts(j: DataFrame, keep) -> DataFrame:
+    """Answer facts of keys joined to a per-key summary (n_rows, n_ok, body)."""
+    facts = j.selectExpr(
+        *[f"`{c}`" for c in keep],
+        "coalesce(query_name <> '', false) AND coalesce(n_ok > 0, false) AS answered",
+        "coalesce(query_name <> '', false) AND coalesce(n_rows > 0 AND n_ok = 0, false) AS failed",
+        "body AS _body",
+    )
+    return facts.selectExpr(
+        *[f"`{c}`" for c in keep], "answered", "failed",
+        "CASE WHEN answered THEN _body END AS body",
+        "CASE WHEN answered THEN get_json_object(_body, '$.gender') END AS answer_gender",
+    ).selectExpr("*", f"CASE WHEN answered THEN {_gendered_sql()} END AS gendered",
+                 f"CASE WHEN answered THEN {_evidence_sql()} END AS evidence")
 
 
 def keys_with_answers(keys: DataFrame, summary: DataFrame) -> DataFrame:
@@ -119,19 +135,7 @@ def keys_with_answers(keys: DataFrame, summary: DataFrame) -> DataFrame:
     ``answered``: the key has a successful row (an empty query name never
     has an answer); ``failed``: it has rows but none successful.
     """
-    j = keys.join(summary, list(KEY), "left")
-    has_name = F.coalesce(F.col("query_name") != F.lit(""), F.lit(False))
-    answered = has_name & F.coalesce(F.col("n_ok") > 0, F.lit(False))
-    failed = has_name & F.coalesce((F.col("n_rows") > 0) & (F.col("n_ok") == 0), F.lit(False))
-    gender = F.from_json(F.col("body"), "gender string").getField("gender")
-    return j.select(
-        *keys.columns,
-        answered.alias("answered"), failed.alias("failed"),
-        F.when(answered, F.col("body")).alias("body"),
-        F.when(answered, gender).alias("answer_gender"),
-        F.when(answered, _gendered(F.col("provider"), gender)).alias("gendered"),
-        F.when(answered, _evidence(F.col("provider"), F.col("body"))).alias("evidence"),
-    )
+    return _answer_facts(keys.join(summary, list(KEY), "left"), keys.columns)
 
 
 def resolve(keyed: DataFrame, carry=()) -> DataFrame:
@@ -265,18 +269,7 @@ def keyed_answers(people: DataFrame, responses: DataFrame, providers,
                     F.col(cutoff).alias("_cutoff"))
     joined = k.join(responses.select(*KEY, "body", "fetched_at"), list(KEY), "inner")
     summary = key_summary(joined, F.col("_cutoff"), ("record_id", "pos") + KEY)
-    j = keys.join(summary, ["record_id", "pos", *KEY], "left")
-    has_name = F.coalesce(F.col("query_name") != F.lit(""), F.lit(False))
-    answered = has_name & F.coalesce(F.col("n_ok") > 0, F.lit(False))
-    failed = has_name & F.coalesce((F.col("n_rows") > 0) & (F.col("n_ok") == 0), F.lit(False))
-    gender = F.from_json(F.col("body"), "gender string").getField("gender")
-    return j.select(
-        *keys.columns, answered.alias("answered"), failed.alias("failed"),
-        F.when(answered, F.col("body")).alias("body"),
-        F.when(answered, gender).alias("answer_gender"),
-        F.when(answered, _gendered(F.col("provider"), gender)).alias("gendered"),
-        F.when(answered, _evidence(F.col("provider"), F.col("body"))).alias("evidence"),
-    )
+    return _answer_facts(keys.join(summary, ["record_id", "pos", *KEY], "left"), keys.columns)
 
 
 def provider_of(name: str) -> Provider:

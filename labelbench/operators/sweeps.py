@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelbench.functions.labels import apply_thresholds
+from labelbench.functions.labels import abstains_sql
 from labelbench.functions.metrics import METRIC_CELLS, cell_counts, metric
 from labelbench.operators.joins import null_safe_join
 
@@ -90,19 +90,34 @@ def candidate_cells(rows: DataFrame, grid: DataFrame, group_cols=(), snap: bool
                     truth: str = "gender", label: str = "gender_infered") -> DataFrame:
     """The six metric cells per grid key, candidate and group.
 
-    The grid is broadcast; its size is bounded by the number of candidates,
-    never by the data.
+    A candidate only moves answered rows (label f or m) into ``u`` where all
+    its thresholds exceed the scores, so the cells are the untuned cells
+    minus the moved counts.  The (broadcast, bounded) grid is joined to the
+    compressed counts with the abstention test as join condition: only
+    moved rows are emitted and summed.
     """
     group_cols = list(group_cols)
     gkeys = [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
     counts = compressed_counts(rows, grid, group_cols, snap, truth, label)
+    base = counts.groupBy(*gkeys, *group_cols).agg(
+        *cell_counts("truth", "label", "n", METRIC_CELLS))
     g = F.broadcast(grid.select(*gkeys, "candidate_id", F.col("t1").alias("_t1"),
                                 F.col("t2").alias("_t2")))
-    pred = apply_thresholds(F.col("label"), F.col("s1"), F.col("s2"), F.col("_t1"), F.col("_t2"))
-    return (counts.join(g, gkeys)
-            .withColumn("pred", pred)
-            .groupBy(*gkeys, "candidate_id", *group_cols)
-            .agg(*cell_counts(F.col("truth"), F.col("pred"), F.col("n"), METRIC_CELLS)))
+    movable = counts.filter(F.col("label").isin("f", "m"))
+    cond = [movable[k] == g[k] for k in gkeys] + [F.expr(abstains_sql("s1", "s2", "_t1", "_t2"))]
+    moved = (movable.join(g, cond, "inner")
+             .groupBy(*[movable[k] for k in gkeys], "candidate_id", *group_cols)
+             .agg(*[F.expr(f"coalesce(sum(CASE WHEN truth = '{t}' AND label = '{lab}' THEN n END), 0)")
+                    .alias(f"_m{t}{lab}") for t in "fm" for lab in "fm"]))
+    keyed = base.join(F.broadcast(grid.select(*gkeys, "candidate_id")), gkeys)
+    full = keyed.join(moved, gkeys + ["candidate_id"] + group_cols, "left").fillna(
+        0, [f"_m{t}{lab}" for t in "fm" for lab in "fm"])
+    return full.select(
+        *gkeys, "candidate_id", *group_cols,
+        F.expr("ff - _mff").alias("ff"), F.expr("fm - _mfm").alias("fm"),
+        F.expr("fu + _mff + _mfm").alias("fu"),
+        F.expr("mf - _mmf").alias("mf"), F.expr("mm - _mmm").alias("mm"),
+        F.expr("mu + _mmf + _mmm").alias("mu"))
 
 
 def with_metric(cells: DataFrame, name_or_fn, alias: str, prefix: str = "") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labelbench.functions.names import BASE_COLUMNS, build_full_name as full_name_expr
 from labelbench.functions.names import clean_name_part as clean_expr
-from labelbench.functions.names import form_encode, path_encode
+from labelbench.functions.names import form_encode_sql, path_encode_sql
 from labelbench.operators import lookups as LK
 from labelbench.operators.evaluated import untuned_label
 from labelbench.providers import DICTIONARY, FULL, PROVIDERS, RESPONSE_PROVIDERS
@@ -64,16 +64,16 @@ def conform_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_name_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned first, middle and last name per labelled row."""
     p = _people(spark, data_dir)
-    return p.select("record_id", clean_expr(F.col("first_name")).alias("first_clean"),
-                    clean_expr(F.col("middle_name")).alias("middle_clean"),
-                    clean_expr(F.col("last_name")).alias("last_clean"))
+    return p.select("record_id", clean_expr("`first_name`").alias("first_clean"),
+                    clean_expr("`middle_name`").alias("middle_clean"),
+                    clean_expr("`last_name`").alias("last_clean"))
 
 
 def build_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full name rebuilt from cleaned parts, double spaces collapsed once."""
     p = _people(spark, data_dir)
-    return p.select("record_id", full_name_expr(F.col("first_name"), F.col("middle_name"),
-                                                F.col("last_name")).alias("built_full_name"))
+    return p.select("record_id", full_name_expr("`first_name`", "`middle_name`",
+                                                "`last_name`").alias("built_full_name"))
 
 
 def route_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +94,17 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- requests and responses ----------------------------------------------
 
-def _request_text(provider, name, surname):
-    name_api_body = F.to_json(F.struct(F.struct(
-        F.lit("NaturalInputPerson").alias("type"),
-        F.struct(F.array(F.struct(name.alias("string"), F.lit("FULLNAME").alias("fieldType")))
-                 .alias("nameFields")).alias("personName")).alias("inputPerson")))
-    return (F.when(provider.isin("gender_api", "genderize_io"), F.concat(F.lit("name="), form_encode(name)))
-            .when(provider == F.lit("gender_api_full"), F.concat(F.lit("split="), form_encode(name)))
-            .when(provider.isin("name_api", "name_api_full"), name_api_body)
-            .when(provider == F.lit("namsor"),
-                  F.concat(path_encode(name), F.lit("/"), path_encode(surname))))
+def _request_sql() -> str:
+    """The request text per provider for columns provider, query_name, query_surname."""
+    body = ("to_json(named_struct('inputPerson', named_struct('type', 'NaturalInputPerson', "
+            "'personName', named_struct('nameFields', array(named_struct('string', query_name, "
+            "'fieldType', 'FULLNAME'))))))")
+    return ("CASE "
+            f"WHEN provider IN ('gender_api', 'genderize_io') THEN concat('name=', {form_encode_sql('query_name')}) "
+            f"WHEN provider = 'gender_api_full' THEN concat('split=', {form_encode_sql('query_name')}) "
+            f"WHEN provider IN ('name_api', 'name_api_full') THEN {body} "
+            f"WHEN provider = 'namsor' THEN concat({path_encode_sql('query_name')}, '/', "
+            f"{path_encode_sql('query_surname')}) END")
 
 
 def request_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +115,7 @@ def request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = LK.lookup_keys(_people(spark, data_dir), RESPONSE_PROVIDERS).filter(
         (F.col("round") == 1) & F.col("query_name").isNotNull() & (F.col("query_name") != ""))
     distinct = keys.select(*RS.KEY).distinct()
-    return distinct.select(*RS.KEY, _request_text(F.col("provider"), F.col("query_name"),
-                                                  F.col("query_surname")).alias("request"))
+    return distinct.select(*RS.KEY, F.expr(_request_sql()).alias("request"))
 
 
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:

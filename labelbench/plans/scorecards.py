@@ -162,7 +162,7 @@ def custom_provider(spark: SparkSession, data_dir: str, provider: str = "gender_
     s1, s2 = p.scores()
     ev = _evaluations(spark, data_dir).filter(F.col("provider") == provider)
     return ev.select("record_id", "provider", "gender",
-                     p.translate(F.col("api_gender")).alias("gender_infered"),
+                     p.translate("api_gender").alias("gender_infered"),
                      s1.alias("score1"), s2.alias("score2"))
 
 

@@ -20,6 +20,7 @@ from labelbench.operators import grids as G
 from labelbench.operators import ranking as R
 from labelbench.operators import sweeps as SW
 from labelbench.providers import PROVIDER_NAMES
+from labelbench.session import materialize
 from labelbench.sources.tables import read_table
 
 K_FOLDS = 5
@@ -49,9 +50,14 @@ def _folded(spark, data_dir, k=K_FOLDS) -> DataFrame:
     return R.stratified_kfold(_prepared(spark, data_dir), k=k, seed=SHUFFLE_SEED)
 
 
-def _pool(evaluations: DataFrame) -> DataFrame:
+def _pool(scored: DataFrame) -> DataFrame:
     """Rows a grid is drawn from: answered (f/m) deduplicated rows, truth u kept."""
-    return E.scored_answers(evaluations).filter(F.col("gender_infered").isin("f", "m"))
+    return scored.filter(F.col("gender_infered").isin("f", "m"))
+
+
+def _scored_copy(spark, data_dir) -> DataFrame:
+    """Deduplicated scored rows, written once for jobs that read them repeatedly."""
+    return materialize(E.scored_answers(_evaluations(spark, data_dir)))
 
 
 # --- rows, order and folds -------------------------------------------------
@@ -87,16 +93,18 @@ def finalize_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         "provider", "candidate_id", "t1", "t2", "is_default")
 
 
-def drawn_grids(spark: SparkSession, evaluations: DataFrame, repetitions, n_iter: int,
+def drawn_grids(spark: SparkSession, scored: DataFrame, repetitions, n_iter: int,
                 method: str, providers=PROVIDER_NAMES) -> DataFrame:
+    """Grids drawn from deduplicated scored rows, one per provider and repetition."""
     draws = G.draw_counts(spark, providers, repetitions, n_iter, method)
-    return G.sample_thresholds(_pool(evaluations), draws)
+    return G.sample_thresholds(_pool(scored), draws)
 
 
 def provider_grids(spark: SparkSession, data_dir: str, n_iter: int = 20, method: str = G.SQUARE,
                    seed: int = 0) -> DataFrame:
     """One drawn, finalized grid per provider for one repetition seed."""
-    g = drawn_grids(spark, _evaluations(spark, data_dir), [seed], n_iter, method)
+    scored = E.scored_answers(_evaluations(spark, data_dir))
+    g = drawn_grids(spark, scored, [seed], n_iter, method)
     return g.select("provider", "candidate_id", "t1", "t2")
 
 
@@ -118,10 +126,10 @@ GRID_SETTINGS = {
 
 def grid_sizes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Candidates per provider for each sampling setting, after finalizing."""
-    ev = _evaluations(spark, data_dir)
+    scored = _scored_copy(spark, data_dir)
     out = None
     for setting, (method, n_iter) in GRID_SETTINGS.items():
-        g = drawn_grids(spark, ev, [seed], n_iter, method).groupBy("provider").agg(
+        g = drawn_grids(spark, scored, [seed], n_iter, method).groupBy("provider").agg(
             F.count(F.lit(1)).alias("candidates")).withColumn("setting", F.lit(setting))
         out = g if out is None else out.unionByName(g)
     return out.select("setting", "provider", "candidates")
@@ -138,8 +146,7 @@ def apply_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = F.broadcast(_grid(spark, data_dir))
     return rows.join(grid, "provider").select(
         "record_id", "provider", "candidate_id",
-        threshold_label(F.col("gender_infered"), F.col("s1"), F.col("s2"), F.col("t1"),
-                        F.col("t2")).alias("gender_infered"))
+        threshold_label("gender_infered", "s1", "s2", "t1", "t2").alias("gender_infered"))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, metric: str = "error_with_unknown") -> DataFrame:
@@ -196,9 +203,9 @@ def repeated_cv(spark: SparkSession, data_dir: str, objective: str = "error_with
 
     Folds are shared by all repetitions, so repetitions differ only in grid.
     """
-    ev = _evaluations(spark, data_dir)
-    folded = R.stratified_kfold(E.prepared_rows(ev), k=k, seed=SHUFFLE_SEED)
-    grids = drawn_grids(spark, ev, list(range(n_repeat)), n_iter, method).select(
+    scored = _scored_copy(spark, data_dir)
+    folded = R.stratified_kfold(E.drop_unknown(scored), k=k, seed=SHUFFLE_SEED)
+    grids = drawn_grids(spark, scored, list(range(n_repeat)), n_iter, method).select(
         "provider", "repetition", "candidate_id", "t1", "t2")
     cells = SW.fold_train_test_cells(folded, grids, k)
     out = SW.cross_validate(cells, objective, constraint, bound, k)
@@ -268,23 +275,21 @@ def final_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_final_models(_prepared(spark, data_dir), _grid(spark, data_dir))
 
 
-def tuned_rows(evaluations: DataFrame, models: DataFrame, *extra) -> DataFrame:
-    """Apply each feasible model's thresholds to all deduplicated rows of its
-    provider, unknown truth included.  Models are at most one per benchmark
-    and provider, so they are broadcast."""
-    rows = E.scored_answers(evaluations, *extra)
+def tuned_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Apply each feasible model's thresholds to all deduplicated scored rows
+    of its provider, unknown truth included.  Models are at most one per
+    benchmark and provider, so they are broadcast."""
     m = F.broadcast(models.filter(F.col("feasible")).select(
         "benchmark", "provider", F.col("t1").alias("_t1"), F.col("t2").alias("_t2")))
     return rows.join(m, "provider").withColumn(
         "gender_infered",
-        threshold_label(F.col("gender_infered"), F.col("s1"), F.col("s2"), F.col("_t1"),
-                        F.col("_t2"))).drop("_t1", "_t2")
+        threshold_label("gender_infered", "s1", "s2", "_t1", "_t2")).drop("_t1", "_t2")
 
 
 def _applied(spark, data_dir, *extra) -> DataFrame:
-    ev = _evaluations(spark, data_dir)
-    models = fit_final_models(E.prepared_rows(ev), _grid(spark, data_dir))
-    return tuned_rows(ev, models, *extra)
+    rows = materialize(E.scored_answers(_evaluations(spark, data_dir), *extra))
+    models = fit_final_models(E.drop_unknown(rows), _grid(spark, data_dir))
+    return tuned_rows(rows, models)
 
 
 def apply_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,45 +22,47 @@ FIRST_LAST = "first_last"
 DICTIONARY = "dictionary"
 
 
-def _as_double(name: str) -> Column:
-    """Read a stored column as a double; '' and unparseable text give null."""
-    return F.col(name).cast("string").try_cast("double")
+def sql_list(values) -> str:
+    """Quoted SQL literals for an IN list."""
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-def _numeric_scores() -> tuple[Column, Column]:
+def _as_double(name: str) -> str:
+    """A stored column read as a double; '' and unparseable text give null."""
+    return f"try_cast(CAST(`{name}` AS STRING) AS DOUBLE)"
+
+
+NULL_DOUBLE = "CAST(NULL AS DOUBLE)"
+
+
+def _numeric_scores() -> tuple[str, str]:
     # Accuracy and sample counts are integers in storage; thresholds compare
     # them as doubles so nothing is truncated.
     return _as_double("api_accuracy"), _as_double("api_samples")
 
 
-def _confidence_score() -> tuple[Column, Column]:
-    return _as_double("api_confidence"), F.lit(None).cast("double")
+def _confidence_score() -> tuple[str, str]:
+    return _as_double("api_confidence"), NULL_DOUBLE
 
 
-def _absolute_scale() -> tuple[Column, Column]:
+def _absolute_scale() -> tuple[str, str]:
     # The signed scale runs from -1 (male) to +1 (female); thresholds apply to
     # its magnitude.
-    return F.abs(_as_double("api_scale")), F.lit(None).cast("double")
+    return f"abs({_as_double('api_scale')})", NULL_DOUBLE
 
 
-def _label_confidence() -> tuple[Column, Column]:
+def _label_confidence() -> tuple[str, str]:
     # The offline dictionary returns no number: a clear label counts as full
     # confidence, a "mostly_" label as 0.75, anything else as none.
-    g = F.col("api_gender")
-    s1 = (
-        F.when(g.isin("male", "female"), F.lit(1.0))
-        .when(g.isin("mostly_male", "mostly_female"), F.lit(0.75))
-        .otherwise(F.lit(0.0))
-    )
-    return s1, F.lit(None).cast("double")
+    return ("CASE WHEN `api_gender` IN ('male', 'female') THEN 1.0D"
+            " WHEN `api_gender` IN ('mostly_male', 'mostly_female') THEN 0.75D ELSE 0.0D END",
+            NULL_DOUBLE)
 
 
-def _filled_scores() -> tuple[Column, Column]:
+def _filled_scores() -> tuple[str, str]:
     # A missing probability or count counts as full confidence.
-    return (
-        F.coalesce(_as_double("api_probability"), F.lit(1.0)),
-        F.coalesce(_as_double("api_count"), F.lit(1.0)),
-    )
+    return (f"coalesce({_as_double('api_probability')}, 1.0D)",
+            f"coalesce({_as_double('api_count')}, 1.0D)")
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ class Provider:
     female_labels: tuple[str, ...]
     male_labels: tuple[str, ...]
     score_columns: tuple[str, ...]
-    prepare: Callable[[], tuple[Column, Column]] = field(compare=False, repr=False)
+    prepare: Callable[[], tuple[str, str]] = field(compare=False, repr=False)
     variant_rule: str = "none"
     evidence_field: str | None = None
     title_case_query: bool = False
@@ -85,25 +87,30 @@ class Provider:
     def uses_responses(self) -> bool:
         return self.lookup_mode != DICTIONARY
 
-    def translate(self, api_gender: Column) -> Column:
+    def translate_sql(self, api_gender: str = "api_gender") -> str:
         """Untuned prediction: ``f``/``m`` from the label lists, else ``u``."""
-        return (
-            F.when(api_gender.isin(*self.female_labels), F.lit("f"))
-            .when(api_gender.isin(*self.male_labels), F.lit("m"))
-            .when(api_gender.isin("f", "m"), api_gender)
-            .otherwise(F.lit("u"))
-        )
+        g = f"`{api_gender}`"
+        fem = f"WHEN {g} IN ({sql_list(self.female_labels)}) THEN 'f' " if self.female_labels else ""
+        mal = f"WHEN {g} IN ({sql_list(self.male_labels)}) THEN 'm' " if self.male_labels else ""
+        return f"CASE {fem}{mal}WHEN {g} IN ('f', 'm') THEN {g} ELSE 'u' END"
 
-    def scores(self) -> tuple[Column, Column]:
-        """Prepared scores ``(s1, s2)`` over an evaluated row; s2 may be null."""
+    def translate(self, api_gender: str = "api_gender") -> Column:
+        return F.expr(self.translate_sql(api_gender))
+
+    def scores_sql(self) -> tuple[str, str]:
+        """Prepared scores ``(s1, s2)`` of an evaluated row as SQL; s2 may be null."""
         return self.prepare()
 
+    def scores(self) -> tuple[Column, Column]:
+        s1, s2 = self.prepare()
+        return F.expr(s1), F.expr(s2)
+
     def raw_scores(self) -> tuple[Column, Column]:
         """The listed score columns read as doubles, without preparation."""
         cols = [_as_double(c) for c in self.score_columns[:2]]
         while len(cols) < 2:
-            cols.append(F.lit(None).cast("double"))
-        return cols[0], cols[1]
+            cols.append(NULL_DOUBLE)
+        return F.expr(cols[0]), F.expr(cols[1])
 
 
 def provider_from_spec(
@@ -122,10 +129,10 @@ def provider_from_spec(
     """
     scols = tuple(score_columns or ())
 
-    def prepare() -> tuple[Column, Column]:
+    def prepare() -> tuple[str, str]:
         cols = [_as_double(c) for c in scols[:2]]
         while len(cols) < 2:
-            cols.append(F.lit(None).cast("double"))
+            cols.append(NULL_DOUBLE)
         return cols[0], cols[1]
 
     return Provider(
@@ -173,15 +180,9 @@ RESPONSE_PROVIDERS: tuple[str, ...] = tuple(p.name for p in PROVIDERS.values() i
 TWO_SCORE_PROVIDERS: tuple[str, ...] = tuple(p.name for p in PROVIDERS.values() if p.n_scores == 2)
 
 
-def by_provider(provider_col: Column, pick: Callable[[Provider], Column],
-                providers: dict[str, Provider] | None = None,
-                default: Column | None = None) -> Column:
-    """One CASE over the provider column choosing a per-provider expression."""
+def by_provider_sql(pick: Callable[[Provider], str], providers: dict[str, Provider] | None = None,
+                    default: str = "NULL", provider: str = "provider") -> str:
+    """One CASE over the provider column choosing a per-provider SQL expression."""
     providers = providers or PROVIDERS
-    expr = None
-    for p in providers.values():
-        cond = provider_col == F.lit(p.name)
-        expr = F.when(cond, pick(p)) if expr is None else expr.when(cond, pick(p))
-    if default is None:
-        default = F.lit(None)
-    return expr.otherwise(default)
+    whens = " ".join(f"WHEN `{provider}` = '{p.name}' THEN {pick(p)}" for p in providers.values())
+    return f"CASE {whens} ELSE {default} END"

@@ -46,3 +46,14 @@ def shared_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(conf)
     got = sc.getCheckpointDir() or conf
     return got.rstrip("/")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan: each branch
+    then reads the written copy instead of recomputing it, and the lineage is
+    cut, so a lost executor re-reads the copy rather than redoing the work.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

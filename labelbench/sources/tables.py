@@ -73,13 +73,25 @@ def require_columns(columns, required, what: str = "table") -> None:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+_STORED_COLUMNS: dict[tuple[str, str], tuple[str, ...]] = {}
+
+
+def stored_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names stored at ``path`` (read from the Parquet footers once per
+    application and path)."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _STORED_COLUMNS:
+        _STORED_COLUMNS[key] = tuple(spark.read.parquet(path).columns)
+    return _STORED_COLUMNS[key]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                check: bool = True) -> DataFrame:
     """Read one audit table under its explicit schema, columns bound by name."""
     path = table_path(data_dir, name)
     schema = SCHEMAS[name]
     if check:
-        stored = spark.read.parquet(path).columns
+        stored = stored_columns(spark, path)
         require_columns(stored, REQUIRED.get(name, ()), f"{name} at {path}")
         present = [f for f in schema.fields if f.name in stored]
         schema = T.StructType(present)

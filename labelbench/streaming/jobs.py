@@ -48,7 +48,7 @@ def start_scorecard_stream(spark: SparkSession, source_dir: str, checkpoint: str
     ev = read_stream(spark, source_dir, "evaluations", file_glob, max_files_per_trigger)
     rows = ev.select("record_id", "provider", "gender", untuned_label().alias("gender_infered"))
     cells = rows.dropDuplicates(["record_id", "provider"]).groupBy("provider").agg(
-        *cell_counts(F.col("gender"), F.col("gender_infered")))
+        *cell_counts("gender", "gender_infered"))
     table = VersionedTable(spark, output, CELLS_SCHEMA)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
