@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelbench.functions.labels import translate_labels
+from labelbench.session import spread
 from labelbench.providers import NULL_DOUBLE, PROVIDERS, Provider, by_provider_sql
 
 KEY = ("record_id", "provider")
@@ -37,7 +38,8 @@ def distinct_answers(evaluations: DataFrame, *columns) -> DataFrame:
     aggregate that combines map-side, with no sort and a small shuffle.
     """
     cols = [c if isinstance(c, Column) else F.col(c) for c in columns]
-    return evaluations.select(*[F.col(k) for k in KEY], *cols).distinct()
+    projected = evaluations.select(*[F.col(k) for k in KEY], *cols)
+    return spread(projected, *KEY).distinct()
 
 
 def labelled_answers(evaluations: DataFrame, *extra, providers=None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from labelbench.functions.names import clean_name_part_sql, title_case_sql
 from labelbench.providers import DICTIONARY, FIRST_LAST, FULL, PROVIDERS, Provider, sql_list
+from labelbench.session import spread
 from labelbench.sources.responses import KEY, key_summary
 
 POS_SPACE, POS_HYPHEN, POS_FIRST, POS_FULL = 0, 1, 2, -1
@@ -262,7 +263,8 @@ def keyed_answers(people: DataFrame, responses: DataFrame, providers,
     lookup); the rows are joined to the raw log and summarised per row and
     key.
     """
-    keys = lookup_keys(people, providers)
+    keys = lookup_keys(spread(people, "record_id"), providers)
+    responses = spread(responses, *KEY)
     if cutoff is None:
         return keys_with_answers(keys, key_summary(responses))
     k = keys.select("record_id", "provider", "pos", *[c for c in KEY if c != "provider"],

@@ -57,3 +57,19 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df, *keys):
+    """Hash-partition ``df`` by ``keys`` when it has fewer partitions than the
+    cluster has cores.
+
+    Small inputs stored as one file scan as one task; spreading them lets
+    the per-row work that follows (JSON parsing, name cleaning) use every
+    core, and partitioning by the key of the next aggregation lets that
+    aggregation reuse it.  Large inputs already have many partitions and are
+    left alone, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
