@@ -39,10 +39,6 @@ def bin_of(v: Column, lo: Column, hi: Column, bins: int) -> Column:
     return b
 
 
-def _bins_table(spark, bins: int, name: str = "bin") -> DataFrame:
-    return spark.range(bins).select(F.col("id").cast("int").alias(name))
-
-
 def histogram(df: DataFrame, group_cols, value: str, bins: int = DEFAULT_BINS) -> DataFrame:
     """``group_cols, bin, lower, upper, count`` for every bin of every subset."""
     group_cols = list(group_cols)
@@ -51,7 +47,7 @@ def histogram(df: DataFrame, group_cols, value: str, bins: int = DEFAULT_BINS) -
     binned = rows.join(F.broadcast(rng), group_cols).select(
         *group_cols, bin_of(F.col(value), F.col("lo"), F.col("hi"), bins).alias("bin"))
     counts = binned.groupBy(*group_cols, "bin").agg(F.count(F.lit(1)).alias("count"))
-    dense = rng.crossJoin(F.broadcast(_bins_table(df.sparkSession, bins)))
+    dense = rng.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = dense.join(counts, group_cols + ["bin"], "left")
     upper = F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(
         edge(F.col("lo"), F.col("hi"), F.col("bin") + 1, bins))
@@ -73,16 +69,16 @@ def joint_histogram(df: DataFrame, group_cols, v1: str, v2: str,
         bin_of(F.col(v1), F.col("a_lo"), F.col("a_hi"), bins).alias("bin1"),
         bin_of(F.col(v2), F.col("b_lo"), F.col("b_hi"), bins).alias("bin2"))
     cells = binned.groupBy(*group_cols, "bin1", "bin2").agg(F.count(F.lit(1)).alias("count"))
-    spark = df.sparkSession
-    b1 = _bins_table(spark, bins, "bin1")
-    b2 = _bins_table(spark, bins, "bin2")
+    def bins_of(name):
+        return F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias(name)
+
     keys = rng.select(*group_cols)
-    joint = keys.crossJoin(F.broadcast(b1)).crossJoin(F.broadcast(b2)).join(
-        cells, group_cols + ["bin1", "bin2"], "left")
-    m1 = keys.crossJoin(F.broadcast(b1)).join(
+    b1 = keys.select("*", bins_of("bin1"))
+    joint = b1.select("*", bins_of("bin2")).join(cells, group_cols + ["bin1", "bin2"], "left")
+    m1 = b1.join(
         cells.groupBy(*group_cols, "bin1").agg(F.sum("count").alias("count")),
         group_cols + ["bin1"], "left").withColumn("bin2", F.lit(None).cast("int"))
-    m2 = keys.crossJoin(F.broadcast(b2)).join(
+    m2 = keys.select("*", bins_of("bin2")).join(
         cells.groupBy(*group_cols, "bin2").agg(F.sum("count").alias("count")),
         group_cols + ["bin2"], "left").withColumn("bin1", F.lit(None).cast("int"))
     out = joint.unionByName(m1).unionByName(m2)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from labelbench.functions.labels import abstains_sql
 from labelbench.functions.metrics import METRIC_CELLS, cell_counts, metric
 from labelbench.operators.joins import null_safe_join
+from labelbench.session import materialize
 
 NEG_INF = float("-inf")
 
@@ -47,7 +48,20 @@ def _snap_map(values: DataFrame, levels: DataFrame, keys, col: str) -> DataFrame
     )
 
 
-def compressed_counts(rows: DataFrame, grid: DataFrame, group_cols=(), snap: bool = True,
+# Candidate evaluations (count rows x candidates) above which scores are
+# snapped to the grid's thresholds before candidates are applied.
+SNAP_LIMIT = 50_000_000
+
+
+def candidate_evaluations(counts: DataFrame, grid: DataFrame) -> int:
+    """Sum over providers of count rows times grid candidates (a 7-row result)."""
+    per_counts = counts.groupBy("provider").agg(F.count(F.lit(1)).alias("_rows"))
+    per_grid = grid.groupBy("provider").agg(F.count(F.lit(1)).alias("_cands"))
+    total = per_counts.join(per_grid, "provider").agg(F.sum(F.col("_rows") * F.col("_cands"))).first()[0]
+    return int(total or 0)
+
+
+def compressed_counts(rows: DataFrame, grid: DataFrame, group_cols=(), snap="auto",
                       truth: str = "gender", label: str = "gender_infered") -> DataFrame:
     """Counts ``n`` by grid key, groups, truth, label and (snapped) scores.
 
@@ -66,6 +80,9 @@ def compressed_counts(rows: DataFrame, grid: DataFrame, group_cols=(), snap: boo
                     F.when(movable, F.col("s2")).alias("s2"))
             .groupBy("provider", *group_cols, "truth", "label", "s1", "s2")
             .agg(F.count(F.lit(1)).alias("n")))
+    if snap == "auto":
+        base = materialize(base)
+        snap = candidate_evaluations(base, grid) > SNAP_LIMIT
     if not snap:
         return base.join(F.broadcast(grid.select(*gkeys).distinct()), "provider")
     keys = gkeys
@@ -86,7 +103,7 @@ def compressed_counts(rows: DataFrame, grid: DataFrame, group_cols=(), snap: boo
         F.sum("n").alias("n"))
 
 
-def candidate_cells(rows: DataFrame, grid: DataFrame, group_cols=(), snap: bool = True,
+def candidate_cells(rows: DataFrame, grid: DataFrame, group_cols=(), snap="auto",
                     truth: str = "gender", label: str = "gender_infered") -> DataFrame:
     """The six metric cells per grid key, candidate and group.
 
@@ -177,7 +194,7 @@ def prefixed(cells: DataFrame, prefix: str, keys) -> DataFrame:
 
 
 def subset_train_test_cells(rows: DataFrame, grid: DataFrame, is_train: Column, is_test: Column,
-                            snap: bool = True) -> DataFrame:
+                            snap="auto") -> DataFrame:
     """Train and test cells per candidate for two row subsets that may overlap."""
     flagged = rows.withColumn("_train", F.coalesce(is_train, F.lit(False))).withColumn(
         "_test", F.coalesce(is_test, F.lit(False))).filter(F.col("_train") | F.col("_test"))
@@ -195,15 +212,14 @@ def subset_train_test_cells(rows: DataFrame, grid: DataFrame, is_train: Column,
     return full
 
 
-def fold_train_test_cells(rows: DataFrame, grid: DataFrame, k: int, snap: bool = True) -> DataFrame:
+def fold_train_test_cells(rows: DataFrame, grid: DataFrame, k: int, snap="auto") -> DataFrame:
     """Per candidate and fold: test cells are the fold's, train cells are the
     total over folds minus the fold's.  Every fold 0..k-1 is present."""
     gkeys = [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
     keys = gkeys + ["candidate_id"]
     cells = candidate_cells(rows, grid, ["fold"], snap)
-    spark = rows.sparkSession
-    folds = spark.range(k).select(F.col("id").cast("int").alias("fold"))
-    dense = (grid.select(*keys, "t1", "t2").crossJoin(F.broadcast(folds))
+    dense = (grid.select(*keys, "t1", "t2",
+                         F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
              .join(cells, keys + ["fold"], "left").fillna(0, list(METRIC_CELLS)))
     w = Window.partitionBy(*keys)
     return dense.select(

@@ -24,6 +24,7 @@ from labelbench.sources import store as ST
 from labelbench.sources.tables import SCHEMAS, conform_names as conform, read_table
 
 DICTIONARY_BROADCAST_ROWS = 1_000_000
+SPEC_ROWS = 1_000
 
 ENRICHED_COLUMNS = ("record_id", "provider", "origin", "first_name", "middle_name", "last_name",
                     "full_name", "gender", "api_gender", "api_body", "answered", "gender_infered")
@@ -80,10 +81,16 @@ def route_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lookup applies per labelled row and provider."""
     p = LK.cleaned(_people(spark, data_dir))
     specs = read_table(spark, data_dir, "provider_specs").select("provider", "lookup_mode")
-    specs = bounded_broadcast(specs, 10_000)
-    route = F.when(F.col("lookup_mode") == F.lit(FULL), F.lit("full")).when(
+    if specs.count() > SPEC_ROWS:
+        raise ValueError(f"provider_specs holds more than {SPEC_ROWS} rows")
+    # The spec table is a small, fixed reference: each labelled row is
+    # expanded over it as a literal array instead of a join.
+    listed = F.array(*[F.struct(F.lit(r.provider).alias("provider"), F.lit(r.lookup_mode).alias("mode"))
+                       for r in specs.collect()])
+    route = F.when(F.col("s.mode") == F.lit(FULL), F.lit("full")).when(
         F.col("middle_clean") == F.lit(""), F.lit("first_only")).otherwise(F.lit("first_mid"))
-    return p.crossJoin(specs).select("record_id", "provider", route.alias("route"))
+    return p.select("record_id", "middle_clean", F.explode(listed).alias("s")).select(
+        "record_id", F.col("s.provider").alias("provider"), route.alias("route"))
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
