@@ -174,3 +174,23 @@ def scan_evaluated(spark: SparkSession, data_dir: str, provider: str = "gender_a
     return ev.select("record_id", "provider", "origin", "first_name", "middle_name",
                      "last_name", "full_name", "gender", "api_gender",
                      s1.alias("score1"), s2.alias("score2"), "evaluated_at")
+
+
+def vendor_latency(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Vendor-reported lookup time per provider, from texts such as ``'23ms'``.
+
+    Count, mean, minimum and maximum are exact; the median is
+    ``percentile_approx`` (an exact median would gather a provider's values
+    in one task).  Rows without a parseable duration are not counted.
+    """
+    rows = E.distinct_answers(_evaluations(spark, data_dir),
+                              F.expr("try_cast(regexp_extract(api_duration, '^\\\\s*([0-9.]+)\\\\s*ms\\\\s*$', 1) AS DOUBLE)")
+                              .alias("ms"))
+    timed = rows.filter(F.col("ms").isNotNull())
+    return timed.groupBy("provider").agg(
+        F.count(F.lit(1)).alias("n_lookups"),
+        F.avg("ms").alias("mean_ms"),
+        F.percentile_approx("ms", 0.5, accuracy).alias("median_ms"),
+        F.min("ms").alias("min_ms"),
+        F.max("ms").alias("max_ms"),
+    )

@@ -189,6 +189,7 @@ def test_dictionary_hyphen_answer_is_final(spark):
 
 
 def test_failure_reasons(spark):
+    # made-up bodies, one deliberately truncated
     df = spark.createDataFrame([(None,), ("",), ('{"gender":"MA',), ("[1]",), ('{"errmsg":"x"}',), ('{"gender":null}',)],
                                "body string")
     got = [r[0] for r in df.select(RS.failure_reason(F.col("body"))).collect()]
@@ -226,3 +227,24 @@ def test_refresh_with_unknown_answer(spark):
     r = out[0]
     assert (r.previous_gender_infered, r.gender_infered, r.changed) == ("m", "u", True)
     assert r.requested_at == T0 + dt.timedelta(days=2)
+
+
+def test_vendor_latency_against_python(spark, small_dir):
+    from labelbench.plans import scorecards
+    from labelbench.sources.tables import read_table
+    got = {r.provider: r for r in scorecards.vendor_latency(spark, small_dir).collect()}
+    seen = {}
+    for r in read_table(spark, small_dir, "evaluations").collect():
+        d = (r.api_duration or "").strip()
+        if d.endswith("ms") and d[:-2].strip().replace(".", "", 1).isdigit():
+            seen[(r.record_id, r.provider)] = float(d[:-2])
+    by = {}
+    for (_, p), v in seen.items():
+        by.setdefault(p, []).append(v)
+    assert set(got) == set(by)
+    for p, vals in by.items():
+        assert got[p].n_lookups == len(vals)
+        assert got[p].mean_ms == pytest.approx(sum(vals) / len(vals))
+        assert (got[p].min_ms, got[p].max_ms) == (min(vals), max(vals))
+        srt = sorted(vals)
+        assert srt[0] <= got[p].median_ms <= srt[-1]
