@@ -19,7 +19,19 @@ from pyspark.sql import functions as F
 
 from labelbench.operators.joins import null_safe_join
 
-DEFAULT_BUCKET_BITS = 16
+# Rows a bucket should hold at most when the bucket count is chosen from
+# the data size; one task sorts one bucket.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKET_BITS = 24
+DEFAULT_BUCKET_BITS = None
+
+
+def bucket_bits_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Bits of hash to bucket by so that buckets hold about ``rows_per_bucket``."""
+    bits = 0
+    while (n_rows >> bits) > rows_per_bucket and bits < MAX_BUCKET_BITS:
+        bits += 1
+    return bits
 
 
 def shuffle_key(seed: int, *cols: str) -> Column:
@@ -51,13 +63,18 @@ def exact_positions(df: DataFrame, group_cols, bucket_cols, order_cols,
     return out.drop("_offset")
 
 
-def hashed_positions(df: DataFrame, group_cols, seed: int, bucket_bits: int = DEFAULT_BUCKET_BITS,
+def hashed_positions(df: DataFrame, group_cols, seed: int, bucket_bits: int | None = DEFAULT_BUCKET_BITS,
                      position: str = "position", size: str = "group_size") -> DataFrame:
     """Positions in the pseudo-random order of ``xxhash64(seed, record_id)``
     (ties by ``record_id``); buckets are the hash's top ``bucket_bits`` bits,
-    and an arithmetic shift keeps bucket order equal to hash order."""
-    keyed = df.withColumn("_key", shuffle_key(seed, "record_id")).withColumn(
-        "_bucket", F.shiftright(F.col("_key"), 64 - bucket_bits))
+    and an arithmetic shift keeps bucket order equal to hash order.  Without
+    ``bucket_bits`` the rows are counted first and the bits chosen so that a
+    bucket holds at most about :data:`ROWS_PER_BUCKET` rows."""
+    if bucket_bits is None:
+        bucket_bits = bucket_bits_for(df.count())
+    key = shuffle_key(seed, "record_id")
+    bucket = F.lit(0).cast("bigint") if bucket_bits == 0 else F.shiftright(key, 64 - bucket_bits)
+    keyed = df.withColumn("_key", key).withColumn("_bucket", bucket)
     out = exact_positions(keyed, group_cols, ["_bucket"], ["_key", "record_id"], position, size)
     return out.drop("_key", "_bucket")
 
@@ -89,7 +106,7 @@ def fold_of(position: Column, size: Column, k: int) -> Column:
 
 
 def seeded_shuffle(df: DataFrame, seed: int = 1, group_cols=("provider",),
-                   bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+                   bucket_bits: int | None = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Positions 0..n-1 per group in a pseudo-random order fixed by ``seed``.
 
     The order depends only on the seed and ``record_id``, never on how the
@@ -104,7 +121,7 @@ def _check_k(k: int) -> None:
 
 
 def kfold(df: DataFrame, k: int = 5, seed: int = 1, group_cols=("provider",),
-          bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+          bucket_bits: int | None = DEFAULT_BUCKET_BITS) -> DataFrame:
     """k contiguous folds of near-equal size over the seeded order, per group."""
     _check_k(k)
     out = hashed_positions(df, group_cols, seed, bucket_bits)
@@ -113,7 +130,7 @@ def kfold(df: DataFrame, k: int = 5, seed: int = 1, group_cols=("provider",),
 
 
 def stratified_kfold(df: DataFrame, k: int = 5, seed: int = 1, group_cols=("provider",),
-                     truth: str = "gender", bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+                     truth: str = "gender", bucket_bits: int | None = DEFAULT_BUCKET_BITS) -> DataFrame:
     """k folds that keep class proportions: each (group, truth) class is cut
     as in :func:`kfold` along the same seeded order.  Truth values compare
     exactly, so ``'F'`` and null are classes of their own."""
