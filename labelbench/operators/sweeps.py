@@ -137,10 +137,6 @@ def candidate_cells(rows: DataFrame, grid: DataFrame, group_cols=(), snap="auto"
         F.expr("mu + _mmf + _mmm").alias("mu"))
 
 
-def with_metric(cells: DataFrame, name_or_fn, alias: str, prefix: str = "") -> DataFrame:
-    return cells.withColumn(alias, metric(name_or_fn, prefix))
-
-
 def select_candidates(scored: DataFrame, partition_cols, objective: str = "objective",
                       feasible: str = "feasible") -> DataFrame:
     """Keep the best candidate per partition: feasible first, then the lowest
@@ -189,10 +185,6 @@ def tune(train_test_cells: DataFrame, partition_cols, objective, constraint=None
     )
 
 
-def prefixed(cells: DataFrame, prefix: str, keys) -> DataFrame:
-    return cells.select(*keys, *[F.col(c).alias(prefix + c) for c in METRIC_CELLS])
-
-
 def subset_train_test_cells(rows: DataFrame, grid: DataFrame, is_train: Column, is_test: Column,
                             snap="auto") -> DataFrame:
     """Train and test cells per candidate for two row subsets that may overlap."""

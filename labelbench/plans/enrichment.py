@@ -17,7 +17,7 @@ from labelbench.functions.names import clean_name_part as clean_expr
 from labelbench.functions.names import form_encode_sql, path_encode_sql
 from labelbench.operators import lookups as LK
 from labelbench.operators.evaluated import untuned_label
-from labelbench.providers import DICTIONARY, FULL, PROVIDERS, RESPONSE_PROVIDERS
+from labelbench.providers import DICTIONARY, FULL, RESPONSE_PROVIDERS
 from labelbench.session import shared_dir
 from labelbench.sources import responses as RS
 from labelbench.sources import store as ST

@@ -248,3 +248,11 @@ def test_vendor_latency_against_python(spark, small_dir):
         assert (got[p].min_ms, got[p].max_ms) == (min(vals), max(vals))
         srt = sorted(vals)
         assert srt[0] <= got[p].median_ms <= srt[-1]
+
+
+def test_three_row_matrix_view(spark):
+    from labelbench.operators.confusion import cells_view
+    names = ", ".join(f"{c} bigint" for c in M.CELLS)
+    cells = spark.createDataFrame([("p", 3, 1, 1, 2, 4, 1, 0, 5, 6)], "provider string, " + names)
+    got = {r.truth: (r.f_pred, r.m_pred, r.u_pred) for r in cells_view(cells).collect()}
+    assert got == {"f": (3, 1, 1), "m": (2, 4, 1), "u": (0, 5, 6)}
