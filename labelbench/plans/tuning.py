@@ -392,3 +392,43 @@ def grid_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFr
         "provider", "x.threshold", "x.v")
     h = histogram(long, ["provider", "threshold"], "v", bins)
     return h.select("provider", "threshold", "bin", "lower", "upper", "count")
+
+
+# --- benchmark tables --------------------------------------------------------
+
+# Display names of the five providers shown in reports, in report order.
+REPORT_SERVICES = {
+    "gender_api": "Gender API",
+    "gender_guesser": "gender-guesser",
+    "genderize_io": "genderize.io",
+    "name_api_full": "NameAPI",
+    "namsor": "NamSor",
+}
+AVERAGE_ROW = "average error"
+
+
+def benchmark_table(cv: DataFrame, providers=PROVIDER_NAMES) -> DataFrame:
+    """Repetition x provider CV errors with an ``average error`` row.
+
+    The pivot values are the known provider list, so Spark needs no extra
+    pass to find them; the table has one row per repetition plus one.
+    """
+    rows = cv.select(F.col("repetition").cast("string").alias("repetition"), "provider", "cv_error")
+    average = cv.groupBy("provider").agg(F.avg("cv_error").alias("cv_error")).select(
+        F.lit(AVERAGE_ROW).alias("repetition"), "provider", "cv_error")
+    return (rows.unionByName(average).groupBy("repetition")
+            .pivot("provider", list(providers)).agg(F.first("cv_error")))
+
+
+def benchmark_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bounded-mistakes benchmark as repetitions x providers, with the average."""
+    cv = repeated_cv(spark, data_dir)
+    return benchmark_table(cv).select("repetition", *PROVIDER_NAMES)
+
+
+def report_table(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """The benchmark table as published: five providers as display-named
+    columns (sorted by display name), values rounded half to even."""
+    table = benchmark_table(repeated_cv(spark, data_dir), list(REPORT_SERVICES))
+    shown = sorted(REPORT_SERVICES.items(), key=lambda kv: kv[1])
+    return table.select("repetition", *[F.bround(F.col(p), places).alias(name) for p, name in shown])

@@ -152,3 +152,11 @@ def test_threshold_sweep_zero_candidate_is_untuned_error(spark, small_dir):
     for g in grid:
         if g.t1 == 0 and (g.t2 is None or g.t2 == 0):
             assert sweep[(g.provider, g.candidate_id)] == pytest.approx(untuned[g.provider])
+
+
+def test_benchmark_table_has_average_row(spark):
+    cv = spark.createDataFrame([("a", 0, 0.1), ("a", 1, 0.3), ("b", 0, None), ("b", 1, 0.5)],
+                               "provider string, repetition int, cv_error double")
+    got = {r.repetition: (r.a, r.b) for r in tuning.benchmark_table(cv, ["a", "b"]).collect()}
+    assert got["0"] == (0.1, None) and got["1"] == (0.3, 0.5)
+    assert got["average error"][0] == pytest.approx(0.2) and got["average error"][1] == pytest.approx(0.5)
