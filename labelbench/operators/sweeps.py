@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from labelbench.functions.labels import abstains_sql
 from labelbench.functions.metrics import METRIC_CELLS, cell_counts, metric
 from labelbench.operators.joins import null_safe_join
-from labelbench.session import materialize
+from labelbench.session import materialize, spread
 
 NEG_INF = float("-inf")
 
@@ -81,7 +81,10 @@ def compressed_counts(rows: DataFrame, grid: DataFrame, group_cols=(), snap="aut
             .groupBy("provider", *group_cols, "truth", "label", "s1", "s2")
             .agg(F.count(F.lit(1)).alias("n")))
     if snap == "auto":
-        base = materialize(base)
+        # Counts are few in bytes but each meets every candidate; when the
+        # written copy has fewer partitions than there are cores, it is
+        # spread so the candidate work below uses every core.
+        base = spread(materialize(base), "provider", *group_cols, "s1", "s2")
         snap = candidate_evaluations(base, grid) > SNAP_LIMIT
     if not snap:
         return base.join(F.broadcast(grid.select(*gkeys).distinct()), "provider")
