@@ -114,20 +114,33 @@ def _gendered_sql(provider: str = "provider", gender: str = "answer_gender") ->
     return f"coalesce(CASE {whens} ELSE false END, false)"
 
 
+def with_answer_fields(summary: DataFrame) -> DataFrame:
+    """Add the current answer's gender and evidence to a per-key summary.
+
+    Parsing here, once per key, rather than after the join to the labelled
+    rows keeps a common name's answer from being parsed once per row.
+    """
+    return summary.selectExpr("*", "get_json_object(body, '$.gender') AS _gender",
+                              f"{_evidence_sql()} AS _evidence")
+
+
 def _answer_facts(j: DataFrame, keep) -> DataFrame:
-    """Answer facts of keys joined to a per-key summary (n_rows, n_ok, body)."""
+    """Answer facts of keys joined to a per-key summary with answer fields."""
+    keep = [f"`{c}`" for c in keep]
     facts = j.selectExpr(
-        *[f"`{c}`" for c in keep],
+        *keep,
         "coalesce(query_name <> '', false) AND coalesce(n_ok > 0, false) AS answered",
         "coalesce(query_name <> '', false) AND coalesce(n_rows > 0 AND n_ok = 0, false) AS failed",
-        "body AS _body",
-    )
-    return facts.selectExpr(
-        *[f"`{c}`" for c in keep], "answered", "failed",
+        "body AS _body", "_gender", "_evidence",
+    ).selectExpr(
+        *keep, "answered", "failed",
         "CASE WHEN answered THEN _body END AS body",
-        "CASE WHEN answered THEN get_json_object(_body, '$.gender') END AS answer_gender",
-    ).selectExpr("*", f"CASE WHEN answered THEN {_gendered_sql()} END AS gendered",
-                 f"CASE WHEN answered THEN {_evidence_sql()} END AS evidence")
+        "CASE WHEN answered THEN _gender END AS answer_gender",
+        "CASE WHEN answered THEN _evidence END AS evidence",
+    )
+    return facts.selectExpr(*keep, "answered", "failed", "body", "answer_gender",
+                            f"CASE WHEN answered THEN {_gendered_sql()} END AS gendered",
+                            "evidence")
 
 
 def keys_with_answers(keys: DataFrame, summary: DataFrame) -> DataFrame:
@@ -136,7 +149,7 @@ def keys_with_answers(keys: DataFrame, summary: DataFrame) -> DataFrame:
     ``answered``: the key has a successful row (an empty query name never
     has an answer); ``failed``: it has rows but none successful.
     """
-    return _answer_facts(keys.join(summary, list(KEY), "left"), keys.columns)
+    return _answer_facts(keys.join(with_answer_fields(summary), list(KEY), "left"), keys.columns)
 
 
 def resolve(keyed: DataFrame, carry=()) -> DataFrame:
@@ -271,7 +284,8 @@ def keyed_answers(people: DataFrame, responses: DataFrame, providers,
                     F.col(cutoff).alias("_cutoff"))
     joined = k.join(responses.select(*KEY, "body", "fetched_at"), list(KEY), "inner")
     summary = key_summary(joined, F.col("_cutoff"), ("record_id", "pos") + KEY)
-    return _answer_facts(keys.join(summary, ["record_id", "pos", *KEY], "left"), keys.columns)
+    return _answer_facts(keys.join(with_answer_fields(summary), ["record_id", "pos", *KEY], "left"),
+                         keys.columns)
 
 
 def provider_of(name: str) -> Provider:
