@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelbench.operators.joins import null_safe_join
+from labelbench.session import materialize
 
 # Rows a bucket should hold at most when the bucket count is chosen from
 # the data size; one task sorts one bucket.
@@ -68,9 +69,13 @@ def hashed_positions(df: DataFrame, group_cols, seed: int, bucket_bits: int | No
     """Positions in the pseudo-random order of ``xxhash64(seed, record_id)``
     (ties by ``record_id``); buckets are the hash's top ``bucket_bits`` bits,
     and an arithmetic shift keeps bucket order equal to hash order.  Without
-    ``bucket_bits`` the rows are counted first and the bits chosen so that a
-    bucket holds at most about :data:`ROWS_PER_BUCKET` rows."""
+    ``bucket_bits`` the rows are written once to the checkpoint folder and
+    counted, and the bits chosen so that a bucket holds at most about
+    :data:`ROWS_PER_BUCKET` rows."""
     if bucket_bits is None:
+        # The rows are read three times (count, bucket counts, positions);
+        # one written copy keeps their upstream work from running thrice.
+        df = materialize(df)
         bucket_bits = bucket_bits_for(df.count())
     key = shuffle_key(seed, "record_id")
     bucket = F.lit(0).cast("bigint") if bucket_bits == 0 else F.shiftright(key, 64 - bucket_bits)
