@@ -65,6 +65,14 @@ def finalize_grid(grid: DataFrame, group_cols=("provider",), order: str = "input
     return ranked.select(*group_cols, F.explode(rows).alias("_c")).select(*group_cols, "_c.*")
 
 
+def grid_row_bound(n_providers: int, n_repetitions: int, n_iter: int, method: str,
+                   max_scores: int = 2) -> int:
+    """Most rows drawn grids can have: every draw distinct, plus the
+    all-zero candidate, for each provider and repetition."""
+    per = (n_iter ** max_scores if method == SQUARE else n_iter) + 1
+    return n_providers * n_repetitions * per
+
+
 def draw_counts(spark: SparkSession, providers, repetitions, n_iter: int, method: str) -> DataFrame:
     """(provider, repetition, n_draws): ``n_iter ** d`` draws for ``square``
     with d scores, else ``n_iter``."""

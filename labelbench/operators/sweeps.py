@@ -12,8 +12,9 @@ everything after it is bounded by the grid size:
    collapse to at most ``(|T1|+1) x (|T2|+1)`` score cells per group.  The
    snap is an equi-join against a small map built from the distinct score
    values with one window per provider and grid.
-3. The (small, bounded) grid is broadcast against the compressed counts,
-   each candidate relabels them, and cells are summed per candidate.
+3. The grid - broadcast when a bound on its rows allows, else joined by a
+   salted shuffle - meets the compressed counts, each candidate relabels
+   them, and cells are summed per candidate.
 """
 
 from __future__ import annotations
@@ -106,30 +107,62 @@ def compressed_counts(rows: DataFrame, grid: DataFrame, group_cols=(), snap="aut
         F.sum("n").alias("n"))
 
 
+# Grids of up to this many candidates (over all grid keys) are broadcast to
+# the counts; larger ones are joined by a shuffle on the grid keys and a salt.
+GRID_BROADCAST_ROWS = 2_000_000
+
+
+def _moved_pairs(movable: DataFrame, grid: DataFrame, gkeys, grid_rows: int) -> DataFrame:
+    """Count rows joined to every candidate that moves them to ``u``.
+
+    A grid within :data:`GRID_BROADCAST_ROWS` is broadcast.  A larger one is
+    split into salt groups of about that size by candidate id; the counts
+    are copied once per salt and both sides are shuffled on the grid keys
+    and the salt, so no task holds all candidates of a key.
+    """
+    g = grid.select(*[F.col(k).alias("_g_" + k) for k in gkeys], "candidate_id",
+                    F.col("t1").alias("_t1"), F.col("t2").alias("_t2"))
+    test = F.expr(abstains_sql("s1", "s2", "_t1", "_t2"))
+    keys = list(gkeys)
+    if grid_rows <= GRID_BROADCAST_ROWS:
+        g = F.broadcast(g)
+        left = movable
+    else:
+        salts = -(-grid_rows // GRID_BROADCAST_ROWS)
+        g = g.withColumn("_g__salt", F.pmod(F.col("candidate_id"), F.lit(salts)))
+        left = movable.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        keys.append("_salt")
+    cond = [F.col(k) == F.col("_g_" + k) for k in keys] + [test]
+    return left.join(g, cond, "inner").drop(*["_g_" + k for k in keys], "_salt")
+
+
 def candidate_cells(rows: DataFrame, grid: DataFrame, group_cols=(), snap="auto",
-                    truth: str = "gender", label: str = "gender_infered") -> DataFrame:
+                    truth: str = "gender", label: str = "gender_infered",
+                    grid_rows: int | None = None) -> DataFrame:
     """The six metric cells per grid key, candidate and group.
 
     A candidate only moves answered rows (label f or m) into ``u`` where all
     its thresholds exceed the scores, so the cells are the untuned cells
-    minus the moved counts.  The (broadcast, bounded) grid is joined to the
-    compressed counts with the abstention test as join condition: only
-    moved rows are emitted and summed.
+    minus the moved counts.  The grid is joined to the compressed counts
+    with the abstention test as join condition: only moved rows are emitted
+    and summed.  ``grid_rows`` is an upper bound on the grid's rows (counted
+    when not given); it decides whether the grid is broadcast.
     """
     group_cols = list(group_cols)
     gkeys = [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
+    if grid_rows is None:
+        grid_rows = grid.count()
     counts = compressed_counts(rows, grid, group_cols, snap, truth, label)
     base = counts.groupBy(*gkeys, *group_cols).agg(
         *cell_counts("truth", "label", "n", METRIC_CELLS))
-    g = F.broadcast(grid.select(*gkeys, "candidate_id", F.col("t1").alias("_t1"),
-                                F.col("t2").alias("_t2")))
     movable = counts.filter(F.col("label").isin("f", "m"))
-    cond = [movable[k] == g[k] for k in gkeys] + [F.expr(abstains_sql("s1", "s2", "_t1", "_t2"))]
-    moved = (movable.join(g, cond, "inner")
-             .groupBy(*[movable[k] for k in gkeys], "candidate_id", *group_cols)
+    moved = (_moved_pairs(movable, grid, gkeys, grid_rows)
+             .groupBy(*gkeys, "candidate_id", *group_cols)
              .agg(*[F.expr(f"coalesce(sum(CASE WHEN truth = '{t}' AND label = '{lab}' THEN n END), 0)")
                     .alias(f"_m{t}{lab}") for t in "fm" for lab in "fm"]))
-    keyed = base.join(F.broadcast(grid.select(*gkeys, "candidate_id")), gkeys)
+    # The untuned cells have one row per grid key and group (groups are folds
+    # or subset flags), so they are the side broadcast to the candidates.
+    keyed = grid.select(*gkeys, "candidate_id").join(F.broadcast(base), gkeys)
     full = keyed.join(moved, gkeys + ["candidate_id"] + group_cols, "left").fillna(
         0, [f"_m{t}{lab}" for t in "fm" for lab in "fm"])
     return full.select(
@@ -189,11 +222,11 @@ def tune(train_test_cells: DataFrame, partition_cols, objective, constraint=None
 
 
 def subset_train_test_cells(rows: DataFrame, grid: DataFrame, is_train: Column, is_test: Column,
-                            snap="auto") -> DataFrame:
+                            snap="auto", grid_rows: int | None = None) -> DataFrame:
     """Train and test cells per candidate for two row subsets that may overlap."""
     flagged = rows.withColumn("_train", F.coalesce(is_train, F.lit(False))).withColumn(
         "_test", F.coalesce(is_test, F.lit(False))).filter(F.col("_train") | F.col("_test"))
-    cells = candidate_cells(flagged, grid, ["_train", "_test"], snap)
+    cells = candidate_cells(flagged, grid, ["_train", "_test"], snap, grid_rows=grid_rows)
     gkeys = [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
     keys = gkeys + ["candidate_id"]
     agg = cells.groupBy(*keys).agg(
@@ -207,12 +240,13 @@ def subset_train_test_cells(rows: DataFrame, grid: DataFrame, is_train: Column,
     return full
 
 
-def fold_train_test_cells(rows: DataFrame, grid: DataFrame, k: int, snap="auto") -> DataFrame:
+def fold_train_test_cells(rows: DataFrame, grid: DataFrame, k: int, snap="auto",
+                          grid_rows: int | None = None) -> DataFrame:
     """Per candidate and fold: test cells are the fold's, train cells are the
     total over folds minus the fold's.  Every fold 0..k-1 is present."""
     gkeys = [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
     keys = gkeys + ["candidate_id"]
-    cells = candidate_cells(rows, grid, ["fold"], snap)
+    cells = candidate_cells(rows, grid, ["fold"], snap, grid_rows=grid_rows)
     dense = (grid.select(*keys, "t1", "t2",
                          F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
              .join(cells, keys + ["fold"], "left").fillna(0, list(METRIC_CELLS)))

@@ -78,6 +78,22 @@ def test_candidate_cells_equal_brute_force_with_and_without_snapping(spark, rows
         assert got == want, snap
 
 
+@SETTINGS
+@given(rows=ROWS, grid=GRIDS)
+def test_salted_grid_join_equals_brute_force(spark, rows, grid):
+    """A grid above the broadcast bound is joined in salt groups; same cells."""
+    rows, grid, rdf, gdf = _frames(spark, rows, grid)
+    want = _brute_cells(rows, grid)
+    saved = SW.GRID_BROADCAST_ROWS
+    try:
+        SW.GRID_BROADCAST_ROWS = 2
+        got = {(r.provider, r.candidate_id): tuple(r[c] for c in M.METRIC_CELLS)
+               for r in SW.candidate_cells(rdf, gdf, snap=False).collect()}
+    finally:
+        SW.GRID_BROADCAST_ROWS = saved
+    assert got == want
+
+
 CELLS = st.lists(st.tuples(*[st.integers(0, 30)] * 6), min_size=1, max_size=25)
 
 
