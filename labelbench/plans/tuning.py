@@ -140,11 +140,21 @@ def grid_sizes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 def apply_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deduplicated row relabelled under every candidate of its grid.
 
-    The output is rows x candidates by definition; the grid is broadcast.
+    The output is rows x candidates by definition.  The grid is broadcast
+    when its row count is within the sweep's broadcast bound.
     """
     rows = E.scored_answers(_evaluations(spark, data_dir))
-    grid = F.broadcast(_grid(spark, data_dir))
-    return rows.join(grid, "provider").select(
+    grid = _grid(spark, data_dir)
+    if grid.count() <= SW.GRID_BROADCAST_ROWS:
+        pairs = rows.join(F.broadcast(grid), "provider")
+    else:
+        # A large grid is copied once per salt and each provider's rows are
+        # split over the salts, so no task holds a provider's rows whole.
+        salts = spark.sparkContext.defaultParallelism
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64("record_id"), F.lit(salts)))
+        copies = grid.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        pairs = salted.join(copies, ["provider", "_salt"])
+    return pairs.select(
         "record_id", "provider", "candidate_id",
         threshold_label("gender_infered", "s1", "s2", "t1", "t2").alias("gender_infered"))
 
