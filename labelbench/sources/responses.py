@@ -78,8 +78,10 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 def key_summary(responses: DataFrame, cutoff: Column | None = None,
                 group_cols=KEY) -> DataFrame:
     """Per key: number of rows, number of successful rows and the current
-    successful ``(fetched_at, body)``.  One hash aggregate; map-side
-    partial aggregation keeps a hot key from landing in one task whole.
+    successful ``(fetched_at, body)``.  One aggregation (sort-based, as the
+    kept answer is text, so it spills rather than failing on a large
+    partition); map-side partial aggregation keeps a hot key from landing in
+    one task whole.
 
     With ``cutoff`` only rows fetched strictly before it are considered.
     """
