@@ -7,10 +7,12 @@ joins; choices among name variants are one aggregation per record.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from labelbench.functions.names import BASE_COLUMNS, build_full_name as full_name_expr
 from labelbench.functions.names import clean_name_part as clean_expr
@@ -251,8 +253,15 @@ def read_or_enrich_at(spark: SparkSession, data_dir: str, provider: str, locatio
 
 def read_or_enrich(spark: SparkSession, data_dir: str, provider: str = "gender_api",
                    location: str | None = None) -> DataFrame:
-    """Read-or-enrich with the store kept under the session's shared folder."""
-    location = location or f"{shared_dir(spark)}/evaluated"
+    """Read-or-enrich with the store kept under the session's shared folder.
+
+    The default location is named after the input folder, so a session that
+    enriches several inputs never returns one input's stored result for
+    another.
+    """
+    if location is None:
+        source = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+        location = f"{shared_dir(spark)}/evaluated-{source}"
     return read_or_enrich_at(spark, data_dir, provider, location)
 
 
@@ -340,5 +349,5 @@ def write_evaluated(spark: SparkSession, data_dir: str, location: str | None = N
     labelled = ev.withColumn("gender_infered", untuned_label())
     location = location or f"{shared_dir(spark)}/evaluated-{uuid.uuid4().hex}"
     ST.write_evaluated(labelled, location)
-    schema = SCHEMAS["evaluations"].add("gender_infered", "string")
+    schema = StructType([*SCHEMAS["evaluations"].fields, StructField("gender_infered", StringType())])
     return ST.read_evaluated(spark, location, schema, [f.name for f in schema.fields])

@@ -71,3 +71,14 @@ def test_stored_result_that_cannot_be_read_raises(spark, scratch):
                 fh.write(b"not parquet")  # made-up corruption for the test
     with pytest.raises(Exception):
         ST.read_stored_provider(spark, scratch + "/s", "gender_api", EN._enriched_schema()).collect()
+
+
+def test_write_evaluated_twice_in_one_session(spark, small_dir):
+    """Each call stores and reads back its own table with one prediction column."""
+    from labelbench.plans import enrichment
+
+    first = enrichment.write_evaluated(spark, small_dir)
+    second = enrichment.write_evaluated(spark, small_dir)
+    assert first.columns == second.columns
+    assert first.columns.count("gender_infered") == 1
+    assert first.count() == second.count()
