@@ -13,6 +13,7 @@ from labelbench.llm.mixing import mix_sources
 from labelbench.llm.near_duplicates import link_similar
 from labelbench.llm.packing import pack_documents
 from labelbench.llm.quality import score_quality
+from labelbench.llm.repeated_lines import drop_repeated_lines
 from labelbench.llm.secret_spans import find_secrets
 from labelbench.llm.token_files import read_token_files, write_token_files
 from labelbench.llm.toxicity import score_toxicity
@@ -86,3 +87,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document, of its edited text, and their likeness."""
     return compare_fingerprints(documents(spark, data_dir))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier in the corpus."""
+    return drop_repeated_lines(documents(spark, data_dir))
