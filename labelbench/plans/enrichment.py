@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,12 @@ from labelbench.functions.names import form_encode_sql, path_encode_sql
 from labelbench.operators import lookups as LK
 from labelbench.operators.evaluated import untuned_label
 from labelbench.providers import DICTIONARY, FULL, RESPONSE_PROVIDERS
-from labelbench.session import shared_dir
+from labelbench.session import materialize, shared_dir
 from labelbench.sources import responses as RS
 from labelbench.sources import store as ST
 from labelbench.sources.tables import SCHEMAS, conform_names as conform, read_table
 
 DICTIONARY_BROADCAST_ROWS = 1_000_000
-SPEC_ROWS = 1_000
 
 ENRICHED_COLUMNS = ("record_id", "provider", "origin", "first_name", "middle_name", "last_name",
                     "full_name", "gender", "api_gender", "api_body", "answered", "gender_infered")
@@ -45,9 +45,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def _dictionary(spark, data_dir) -> DataFrame:
+def _dictionary(spark, data_dir, provider: str = "gender_guesser") -> DataFrame:
+    """The name list; its size is checked only for a provider that uses it."""
     d = read_table(spark, data_dir, "dictionary")
-    return bounded_broadcast(d, DICTIONARY_BROADCAST_ROWS)
+    return bounded_broadcast(d, DICTIONARY_BROADCAST_ROWS) if LK.provider_of(provider).lookup_mode == DICTIONARY else d
 
 
 # --- name parts -----------------------------------------------------------
@@ -83,12 +84,8 @@ def route_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lookup applies per labelled row and provider."""
     p = LK.cleaned(_people(spark, data_dir))
     specs = read_table(spark, data_dir, "provider_specs").select("provider", "lookup_mode")
-    if specs.count() > SPEC_ROWS:
-        raise ValueError(f"provider_specs holds more than {SPEC_ROWS} rows")
-    # The spec table is a small, fixed reference: each labelled row is
-    # expanded over it as a literal array instead of a join.
-    listed = F.array(*[F.struct(F.lit(r.provider).alias("provider"), F.lit(r.lookup_mode).alias("mode"))
-                       for r in specs.collect()])
+    # Every labelled row is expanded over the specs, which a subquery gathers.
+    listed = specs.agg(F.collect_list(F.struct("provider", F.col("lookup_mode").alias("mode")))).scalar()
     route = F.when(F.col("s.mode") == F.lit(FULL), F.lit("full")).when(
         F.col("middle_clean") == F.lit(""), F.lit("first_only")).otherwise(F.lit("first_mid"))
     return p.select("record_id", "middle_clean", F.explode(listed).alias("s")).select(
@@ -205,15 +202,40 @@ def enrich(people: DataFrame, responses: DataFrame, dictionary: DataFrame, provi
     return out.withColumn("gender_infered", untuned_label()).select(*ENRICHED_COLUMNS)
 
 
-def enrich_dataset(spark: SparkSession, data_dir: str, provider: str = "gender_api") -> DataFrame:
+def enriched_people(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     """One provider's enriched rows for every labelled person."""
     return enrich(_people(spark, data_dir), _responses(spark, data_dir),
-                  _dictionary(spark, data_dir), provider)
+                  _dictionary(spark, data_dir, provider), provider)
+
+
+def unanswered_keys(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
+    """The distinct lookup keys that ``provider`` still has to answer."""
+    keyed = LK.keyed_answers(_people(spark, data_dir), _responses(spark, data_dir), [provider])
+    return LK.pending_keys(LK.resolve(keyed)).select(*RS.KEY, "round")
+
+
+def enrich_dataset(spark: SparkSession, data_dir: str, provider: str = "gender_api",
+                   location: str | None = None) -> DataFrame:
+    """One provider's enriched rows for every labelled person, stored once complete.
+
+    The rows are stored under ``location`` (default: a fresh folder under the
+    shared one) only if each has an answer.  Otherwise the keys that are
+    still unanswered are written to its ``unanswered`` folder, and a warning
+    tells how many rows wait for them.
+    """
+    location = location or f"{shared_dir(spark)}/enriched-{uuid.uuid4().hex}"
+    rows = materialize(enriched_people(spark, data_dir, provider))
+    if not ST.store_if_complete(rows, location, provider):
+        report = f"{location}/unanswered/{provider}-{uuid.uuid4().hex}"
+        unanswered_keys(spark, data_dir, provider).write.parquet(report)
+        warnings.warn(f"{provider} has not answered {rows.filter(~F.col('answered')).count()} rows; "
+                      f"their keys are listed in {report}", stacklevel=2)
+    return rows
 
 
 def attach_responses(spark: SparkSession, data_dir: str, provider: str = "gender_api") -> DataFrame:
     """Labelled rows with the chosen answer's decoded response columns."""
-    e = enrich_dataset(spark, data_dir, provider)
+    e = enriched_people(spark, data_dir, provider)
     decoded = RS.decoded_fields(F.col("api_body"), F.col("answered"))
     by_name = dict(zip([a for _, a, _ in RS.FIELDS], decoded))
     if LK.provider_of(provider).lookup_mode == DICTIONARY:
@@ -245,7 +267,7 @@ def read_or_enrich_at(spark: SparkSession, data_dir: str, provider: str, locatio
     stored = ST.read_stored_provider(spark, location, provider, _enriched_schema())
     if stored is not None:
         return stored
-    enriched = enrich_dataset(spark, data_dir, provider)
+    enriched = materialize(enriched_people(spark, data_dir, provider))
     if ST.store_if_complete(enriched, location, provider):
         return ST.read_stored_provider(spark, location, provider, _enriched_schema())
     return enriched
@@ -326,11 +348,19 @@ def replace_records(evaluated: DataFrame, refreshed_rows: DataFrame, out_path: s
     ST.write_evaluated(out, out_path)
 
 
-def refresh_records(spark: SparkSession, data_dir: str, provider: str = "gender_api") -> DataFrame:
-    """Requested records re-resolved: previous and refreshed answer and prediction."""
-    r = refreshed(_people(spark, data_dir), _responses(spark, data_dir),
-                  _dictionary(spark, data_dir), read_table(spark, data_dir, "refresh_requests"),
-                  provider)
+def refresh_records(spark: SparkSession, data_dir: str, provider: str = "gender_api",
+                    location: str | None = None) -> DataFrame:
+    """Requested records re-resolved: previous and refreshed answer and prediction.
+
+    The provider's whole evaluated table, with these records' responses and
+    predictions replaced, is written to ``location`` (default: a fresh folder
+    under the shared one).
+    """
+    r = materialize(refreshed(_people(spark, data_dir), _responses(spark, data_dir),
+                              _dictionary(spark, data_dir, provider),
+                              read_table(spark, data_dir, "refresh_requests"), provider))
+    replace_records(enriched_people(spark, data_dir, provider), r,
+                    location or f"{shared_dir(spark)}/refreshed-{uuid.uuid4().hex}")
     return r.drop("api_body")
 
 

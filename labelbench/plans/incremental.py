@@ -32,8 +32,8 @@ def response_stream_ingest(spark: SparkSession, data_dir: str, location: str | N
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the response log as a stream into the store; return decoded answers."""
     root = _root(spark, "response-stream", location)
-    q = J.start_response_ingest(spark, data_dir, root + "/checkpoint", root + "/store",
-                                file_glob="responses*.parquet",
+    source, only = J.stream_source(spark, data_dir, "responses")
+    q = J.start_response_ingest(spark, source, root + "/checkpoint", root + "/store", file_glob=only,
                                 max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return J.decoded_store(ResponseStore(spark, root + "/store"))
@@ -43,8 +43,8 @@ def streaming_scorecard(spark: SparkSession, data_dir: str, location: str | None
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-provider scorecard kept current over the evaluated rows read as a stream."""
     root = _root(spark, "scorecard-stream", location)
-    q = J.start_scorecard_stream(spark, data_dir, root + "/checkpoint", root + "/cells",
-                                 file_glob="evaluations*.parquet",
+    source, only = J.stream_source(spark, data_dir, "evaluations")
+    q = J.start_scorecard_stream(spark, source, root + "/checkpoint", root + "/cells", file_glob=only,
                                  max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return J.scorecard_from_output(spark, root + "/cells")

@@ -217,8 +217,8 @@ def repeated_cv(spark: SparkSession, data_dir: str, objective: str = "error_with
     folded = R.stratified_kfold(E.drop_unknown(scored), k=k, seed=SHUFFLE_SEED)
     grids = drawn_grids(spark, scored, list(range(n_repeat)), n_iter, method).select(
         "provider", "repetition", "candidate_id", "t1", "t2")
-    bound = G.grid_row_bound(len(PROVIDER_NAMES), n_repeat, n_iter, method)
-    cells = SW.fold_train_test_cells(folded, grids, k, grid_rows=bound)
+    grid_rows = G.grid_row_bound(len(PROVIDER_NAMES), n_repeat, n_iter, method)
+    cells = SW.fold_train_test_cells(folded, grids, k, grid_rows=grid_rows)
     out = SW.cross_validate(cells, objective, constraint, bound, k)
     return out.select("provider", F.col("repetition").cast("int"), "cv_error")
 

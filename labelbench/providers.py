@@ -27,9 +27,23 @@ def sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
+_NUMBER = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
 def _as_double(name: str) -> str:
-    """A stored column read as a double; '' and unparseable text give null."""
-    return f"try_cast(CAST(`{name}` AS STRING) AS DOUBLE)"
+    """A stored column read as a double; text that is no plain number gives null.
+
+    The pattern keeps out what a cast would accept: ``nan``, ``Infinity``, ``5d``.
+    """
+    text = f"CAST(`{name}` AS STRING)"
+    return f"CASE WHEN {text} RLIKE '{_NUMBER}' THEN try_cast({text} AS DOUBLE) END"
+
+
+def _at_most_two(score_columns) -> tuple[str, ...]:
+    columns = tuple(score_columns or ())
+    if len(columns) > 2:
+        raise ValueError(f"a provider has at most two scores, not {len(columns)}: {', '.join(columns)}")
+    return columns
 
 
 NULL_DOUBLE = "CAST(NULL AS DOUBLE)"
@@ -107,7 +121,7 @@ class Provider:
 
     def raw_scores(self) -> tuple[Column, Column]:
         """The listed score columns read as doubles, without preparation."""
-        cols = [_as_double(c) for c in self.score_columns[:2]]
+        cols = [_as_double(c) for c in _at_most_two(self.score_columns)]
         while len(cols) < 2:
             cols.append(NULL_DOUBLE)
         return F.expr(cols[0]), F.expr(cols[1])
@@ -127,10 +141,10 @@ def provider_from_spec(
 
     Scores are the listed columns read as doubles with no further preparation.
     """
-    scols = tuple(score_columns or ())
+    scols = _at_most_two(score_columns)
 
     def prepare() -> tuple[str, str]:
-        cols = [_as_double(c) for c in scols[:2]]
+        cols = [_as_double(c) for c in scols]
         while len(cols) < 2:
             cols.append(NULL_DOUBLE)
         return cols[0], cols[1]

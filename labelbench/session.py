@@ -32,8 +32,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder jobs may write intermediate tables and state to.
 
     This is the cluster's checkpoint directory (``spark.checkpoint.dir``).
-    Where none is configured, a folder under the SQL warehouse directory is
-    used and registered as the checkpoint directory.
+    Where none is configured, a local session uses a folder under the SQL
+    warehouse directory and registers it as the checkpoint directory.  On a
+    cluster that folder may be local to one machine, so a missing setting is
+    an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         conf = warehouse.rstrip("/") + "/labelbench-checkpoints"
     sc.setCheckpointDir(conf)
@@ -67,9 +71,14 @@ def spread(df, *keys):
     the per-row work that follows (JSON parsing, name cleaning) use every
     core, and partitioning by the key of the next aggregation lets that
     aggregation reuse it.  Large inputs already have many partitions and are
-    left alone, so this never adds a shuffle at scale.
+    left alone, so this never adds a shuffle at scale.  The planner's size
+    estimate decides, so no job runs.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    per_task = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    if size >= target * per_task:
         return df
     return df.repartition(target, *keys)

@@ -36,7 +36,10 @@ _TEXT_SCHEMA = ", ".join(f"`{name}` string" for name, _, _ in FIELDS)
 
 def failure_reason(body: Column) -> Column:
     """'null', 'empty', 'malformed' (not a JSON object), 'errmsg', or null if ok."""
-    keys = F.json_object_keys(body)
+    # The parser stops after the first value and accepts single quotes; a body
+    # must be one object from start to end, in double quotes.
+    keys = F.when((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+                  & F.try_parse_json(body).isNotNull(), F.json_object_keys(body))
     return (
         F.when(body.isNull(), F.lit("null"))
         .when(body == F.lit(""), F.lit("empty"))

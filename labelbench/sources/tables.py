@@ -98,11 +98,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return spark.read.schema(schema).parquet(path)
 
 
-def read_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table without a declared schema (shared tables)."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def conform_names(df: DataFrame) -> DataFrame:
     """Require the five base columns and replace their nulls with ''.
 

@@ -15,11 +15,26 @@ from pyspark.sql import types as T
 from labelbench.functions.metrics import CELLS, all_metric_columns, cell_counts
 from labelbench.operators.evaluated import untuned_label
 from labelbench.sources.responses import FIELDS, KEY, decoded_fields
-from labelbench.sources.tables import SCHEMAS
+from labelbench.sources.tables import SCHEMAS, table_path
 from labelbench.streaming.response_store import ResponseStore
 from labelbench.streaming.versioned import VersionedTable
 
 
+def stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """The folder to stream a stored table from, and the file name to keep to.
+
+    A table stored as a folder is streamed from that folder.  One stored as a
+    single file is streamed from its parent, by its exact name, so tables
+    beside it are not read.
+    """
+    path = table_path(data_dir, table)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(target).isDirectory():
+        return path, None
+    return data_dir, target.getName()
+
+
 def read_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])

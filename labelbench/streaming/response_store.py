@@ -4,8 +4,10 @@ For every key the store keeps the number of log rows, the number of failed
 rows and the best successful ``(fetched_at, body)``.  Counts add up and the
 best answer is a maximum, so merging batches in any split or order gives
 the same store as one pass over the whole log, and a failure never
-replaces a success.  Each merge records its batch id; a batch id already
-applied is skipped, so a replayed batch is never counted twice.
+replaces a success.  Each merge ends by recording its batch id and the
+folders it wrote; readers use recorded folders only, so a merge that stopped
+halfway leaves no trace.  A batch id already applied is skipped, so a
+replayed batch is never counted twice.
 Failed rows are kept in a quarantine table with their reason.
 """
 
@@ -24,7 +26,10 @@ STATE_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType()), T.StructField("n_rows", T.LongType()),
     T.StructField("n_failed", T.LongType()),
 ])
-APPLIED_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
+APPLIED_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType()), T.StructField("version", T.LongType()),
+    T.StructField("state_path", T.StringType()), T.StructField("quarantine_path", T.StringType()),
+])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("provider", T.StringType()), T.StructField("query_name", T.StringType()),
     T.StructField("query_surname", T.StringType()), T.StructField("body", T.StringType()),
@@ -45,16 +50,20 @@ class ResponseStore:
         # The applied-batch table is written last, so it marks the commit.
         return self.applied.latest_version()
 
+    def _merges(self) -> list:
+        """The recorded merges, oldest first: one narrow row per merged batch."""
+        return self.applied.read(self.version()).orderBy("version").collect()
+
     def state_rows(self) -> DataFrame:
         """Every key seen, including keys with only failed rows."""
-        return self.state.read(self.version())
+        return self.state.read_paths([m.state_path for m in self._merges()[-1:]])
 
     def current(self) -> DataFrame:
         """One row per key with at least one successful response."""
         return self.state_rows().filter(F.col("body").isNotNull())
 
     def quarantined(self) -> DataFrame:
-        return self.quarantine_log.read_all(self.version())
+        return self.quarantine_log.read_paths([m.quarantine_path for m in self._merges()])
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of log rows; returns False if it was already applied."""
@@ -67,7 +76,7 @@ class ResponseStore:
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(~ok).alias("n_failed"),
             F.max(F.when(ok, F.struct("fetched_at", "body"))).alias("_best"))
-        old = self.state.read(v).select(
+        old = self.state_rows().select(
             *KEY, "n_rows", "n_failed",
             F.when(F.col("body").isNotNull(), F.struct("fetched_at", "body")).alias("_best"))
         merged = old.unionByName(part).groupBy(*KEY).agg(
@@ -78,8 +87,6 @@ class ResponseStore:
         reason = failure_reason(F.col("body"))
         failed = batch.filter(reason.isNotNull()).select(
             *KEY, "body", "fetched_at", reason.alias("reason"), F.lit(batch_id).alias("batch_id"))
-        self.state.write(merged, v + 1)
-        self.quarantine_log.write(failed, v + 1)
-        self.applied.write(applied.unionByName(
-            self.spark.createDataFrame([(batch_id,)], APPLIED_SCHEMA)), v + 1)
+        record = (batch_id, v + 1, self.state.write(merged, v + 1), self.quarantine_log.write(failed, v + 1))
+        self.applied.write(applied.unionByName(self.spark.createDataFrame([record], APPLIED_SCHEMA)), v + 1)
         return True

@@ -62,10 +62,8 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(c[version])
 
-    def read_all(self, upto: int | None = None) -> DataFrame:
-        """Union of one committed attempt per version (for append-style logs)."""
-        c = self.committed()
-        paths = [p for v, p in sorted(c.items()) if upto is None or v <= upto]
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """Rows of exactly these written folders."""
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -1,6 +1,7 @@
 """Store-only-when-complete, reuse, refresh writes, and load errors."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -36,7 +37,7 @@ def test_store_only_complete_and_reuse(spark, scratch):
     back = ST.read_stored_provider(spark, scratch + "/store", "gender_api", EN._enriched_schema())
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, enriched.collect()))
     # the stored layout is partitioned by provider and origin
-    assert os.path.isdir(scratch + "/store/provider=gender_api/origin=made_up")
+    assert glob.glob(scratch + "/store/provider=gender_api/run-*/origin_folder=made_up")
 
     people, responses, dictionary = _tables(spark, answered_all=False)
     partial = EN.enrich(people, responses, dictionary, "gender_api")
@@ -64,7 +65,7 @@ def test_stored_result_that_cannot_be_read_raises(spark, scratch):
     people, responses, dictionary = _tables(spark)
     enriched = EN.enrich(people, responses, dictionary, "gender_api")
     ST.store_if_complete(enriched, scratch + "/s", "gender_api")
-    bad = scratch + "/s/provider=gender_api/origin=made_up"
+    [bad] = glob.glob(scratch + "/s/provider=gender_api/run-*/origin_folder=made_up")
     for f in os.listdir(bad):
         if f.endswith(".parquet"):
             with open(os.path.join(bad, f), "wb") as fh:
