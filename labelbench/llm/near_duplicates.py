@@ -25,7 +25,7 @@ PIECES = 3
 #: Shingles of one group that a task compares at once; larger groups are compared block by block.
 GROUP_SHINGLES = 3_000_000
 #: Cells of a set's histogram, and smallest element hashes kept of it.
-CELLS, MINIMA = 64, 32
+CELLS, MINIMA = 256, 32
 #: Equal minima, of MINIMA, that put two sets in one group to compare.
 ALIKE = 10
 
@@ -110,7 +110,7 @@ def _describe(size: int):
                 np.add.at(total, rows, mix(values + np.uint64(salt)))
                 keys.append(pa.array(total.view(np.int64)))
             cells = np.bincount(rows * CELLS + (values & np.uint64(CELLS - 1)).astype(np.int64), minlength=n * CELLS)
-            cells = np.minimum(cells, 65535).astype(np.uint16).reshape(n, CELLS)
+            cells = np.minimum(cells, 255).astype(np.uint8).reshape(n, CELLS)
             minima = _minima(values, rows, n)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.bincount(rows, minlength=n)), *keys,
@@ -226,20 +226,31 @@ def _compare(size: int, near: Similarity):
 
 
 def _possible(near: Similarity):
-    """Pairs from different groups that share a signature and whose histograms allow similarity."""
+    """Links between groups of which members share a signature and may be similar.
+
+    Two sets differ in at least as many elements as their histograms do, so
+    most pairs are ruled out by sizes and histograms.  The rest join their
+    groups; links that would join them again are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in groups_of(batches, ["signature"]):
             ids, group, sizes = (bucket.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles"))
-            cells = np.frombuffer(b"".join(bucket.column("cells").to_pylist()), np.uint16).reshape(-1, CELLS).astype(np.int32)
-            _, kind, many = np.unique(group, return_inverse=True, return_counts=True)
-            order = np.argsort(many[kind], kind="stable")
-            for at, x in enumerate(order[:len(order) - int(many.max())]):
-                rest = order[at + 1:]
-                rest = rest[group[rest] != group[x]]
-                apart = np.abs(cells[rest] - cells[x]).sum(axis=1)
-                rest = rest[apart <= near.most_apart(sizes[rest] + sizes[x])]
-                if len(rest):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rest), ids[x])), pa.array(ids[rest])], ["a", "b"])
+            order = np.argsort(sizes, kind="stable")
+            ids, group, sizes = ids[order], group[order].copy(), sizes[order]
+            cells = np.frombuffer(b"".join(bucket.column("cells").to_pylist()), np.uint8).reshape(-1, CELLS)[order].astype(np.int16)
+            last = np.searchsorted(near.percent * sizes, 100 * sizes, side="right")
+            links = []
+            for x in range(len(ids) - 1):
+                others = np.arange(x + 1, last[x])
+                others = others[group[others] != group[x]]
+                if len(others):
+                    apart = np.abs(cells[others] - cells[x]).sum(axis=1)
+                    for y in others[apart <= near.most_apart(sizes[others] + sizes[x])].tolist():
+                        if group[y] != group[x]:
+                            links.append((ids[x], ids[y]))
+                            group[group == group[y]] = group[x]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(c)) for c in zip(*links, strict=True)], ["a", "b"])
     return run
 
 
@@ -259,10 +270,11 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
     document with several texts; a row without an id links with nothing and
     has no component.
 
-    Texts that share a signature and look alike by a sketch form groups, each
-    compared within one task, or block by block where a group is large.  The
-    few remaining pairs that share a signature across groups are compared
-    unless their histograms rule it out.  No step lists all pairs of a group.
+    Texts that share a signature and look alike by a sketch form groups.
+    Groups whose members share a signature too are joined, unless histograms
+    rule out that those are similar.  Each group is then compared within one
+    task, or block by block where it is large.  No step lists all pairs of a
+    group.
     """
     near = Similarity(percent)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -289,6 +301,7 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
                  .join(sketch.select("doc_id", "minima"), "doc_id")
                  .join(sketch.select(F.col("doc_id").alias("leader"), F.col("minima").alias("other")), "leader")
                  .where(F.expr(equal) >= ALIKE).select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+        alike = stage(alike, "alike")
         group = stage(components(alike), "groups")
         placed = (shared.select("signature", "doc_id").join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id"))
@@ -297,6 +310,8 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
         pairs = stage(placed.join(sketch.select("doc_id", "n_shingles", "cells"), "doc_id")
                       .repartition("signature").sortWithinPartitions("signature")
                       .mapInArrow(_possible(near), "a long, b long").distinct(), "pairs")
+        if not pairs.isEmpty():
+            group = stage(components(alike.unionByName(pairs)), "groups")
         # A copy needs no comparison of its own: its first stands for it.
         members = (group.join(copies.select(F.col("doc_id").alias("node")).distinct(), "node", "left_anti")
                    .join(sketch.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
@@ -307,9 +322,7 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
                  .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                  .select(F.col("node").alias("doc_id"), F.col("component").alias("group"),
                          F.least("mine", "other").alias("block1"), F.greatest("mine", "other").alias("block2")))
-        single = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), F.least("a", "b").alias("group"),
-                              (-1 - F.greatest("a", "b")).alias("block1"), F.lit(-1).cast("long").alias("block2"))
-        tasks = stage(tasks.unionByName(single), "tasks")
+        tasks = stage(tasks, "tasks")
         compared = (known.join(if_small(tasks), "doc_id").select("group", "block1", "block2", "doc_id", "text")
                     .repartition("group", "block1", "block2").sortWithinPartitions("group", "block1", "block2")
                     .mapInArrow(_compare(words_each, near), "a long, b long"))
