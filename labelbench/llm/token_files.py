@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,20 @@ from labelbench.session import shared_dir
 
 LONGEST_CODE = 16
 CHECKPOINT = 256
+#: Blocks, of a few MB each, that Spark hands to a Python task at a time.
+BLOCKS_AT_ONCE = 8
+
+
+@contextmanager
+def _few_blocks_at_once(spark: SparkSession):
+    """Bound the memory of jobs started within: a batch has a number of rows, however large they are."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BLOCKS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def code_lengths(counts: np.ndarray) -> np.ndarray:
@@ -179,13 +194,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     (in_id_order(docs, doc_id, text).mapInArrow(_tokenize(tokenizer, end_id), f"{schema}, ids binary")
      .write.option("compression", "zstd").parquet(plain))
     ids = spark.read.schema(f"{schema}, ids binary").parquet(plain)
-    counted = ids.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    with _few_blocks_at_once(spark):
+        counted = ids.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r.id for r in counted), default=0) + 1, np.int64)
     for r in counted:
         counts[r.id] = r.n
     lengths = code_lengths(counts)
-    (ids.mapInArrow(_encode(lengths), f"{schema}, codes binary, checkpoints array<long>")
-     .write.option("compression", "none").parquet(f"{path}/blocks"))
+    with _few_blocks_at_once(spark):
+        (ids.mapInArrow(_encode(lengths), f"{schema}, codes binary, checkpoints array<long>")
+         .write.option("compression", "none").parquet(f"{path}/blocks"))
     spark.createDataFrame([(lengths.tobytes(),)], "code_lengths binary").write.parquet(f"{path}/code")
 
 
@@ -200,6 +217,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     order = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = stage(blocks.groupBy("bucket").agg(F.sum(F.aggregate("tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
                    .select("bucket", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before")), "starts")
-    return (blocks.mapInArrow(_decode(lengths), "bucket long, doc_id long, start long, n_tokens long, ids_crc32 long")
-            .join(if_small(before), "bucket")
+    with _few_blocks_at_once(spark):
+        decoded = stage(blocks.mapInArrow(_decode(lengths), "bucket long, doc_id long, start long, n_tokens long, ids_crc32 long"),
+                        "decoded")
+    return (decoded.join(if_small(before), "bucket")
             .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))
