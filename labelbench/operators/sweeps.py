@@ -263,11 +263,12 @@ def cross_validate(fold_cells: DataFrame, objective, constraint=None, bound=None
     """Tune on each fold and average the fold test errors, unweighted.
 
     An infeasible fold contributes 1.0; any null fold error makes the mean
-    null.  Returns grid keys + ``cv_error``.
+    null.  Returns grid keys, ``cv_error`` and ``infeasible_folds``.
     """
     gkeys = [c for c in fold_cells.columns
              if c not in ("candidate_id", "t1", "t2", "fold") and not c.startswith(("train_", "test_"))]
     per_fold = tune(fold_cells, gkeys + ["fold"], objective, constraint, bound, constraint_on)
     return per_fold.groupBy(*gkeys).agg(
         F.when((F.count("test_error") == F.count(F.lit(1))) & (F.count(F.lit(1)) == F.lit(k)),
-               F.avg("test_error")).alias("cv_error"))
+               F.avg("test_error")).alias("cv_error"),
+        F.count_if(~F.col("feasible")).cast("int").alias("infeasible_folds"))

@@ -205,6 +205,32 @@ def cv_score(spark: SparkSession, data_dir: str, objective: str = "error_with_un
     return SW.cross_validate(cells, objective, constraint, bound, k).select("provider", "cv_error")
 
 
+def cv_settings(spark: SparkSession, data_dir: str, objective: str = "error_without_unknown",
+                constraint: str | None = "error_unknown", bound: float | None = 0.25,
+                k: int = K_FOLDS) -> DataFrame:
+    """CV error per provider under plain and stratified folds, with the
+    constraint checked on training or on test rows; both share their folds."""
+    rows, out = materialize(_prepared(spark, data_dir)), None
+    for split, cut in (("plain", R.kfold), ("stratified", R.stratified_kfold)):
+        cells = materialize(SW.fold_train_test_cells(cut(rows, k=k, seed=SHUFFLE_SEED), _grid(spark, data_dir), k))
+        for rows_checked in ("train", "test"):
+            cv = SW.cross_validate(cells, objective, constraint, bound, k, rows_checked).select(
+                "provider", F.lit(split).alias("split"), F.lit(rows_checked).alias("constraint_on"),
+                "cv_error", "infeasible_folds")
+            out = cv if out is None else out.unionByName(cv)
+    return out
+
+
+def _repeated_cells(spark, data_dir, n_repeat, n_iter, method, k) -> DataFrame:
+    """Train and test cells per provider, repetition, fold and drawn candidate."""
+    scored = _scored_copy(spark, data_dir)
+    folded = R.stratified_kfold(E.drop_unknown(scored), k=k, seed=SHUFFLE_SEED)
+    grids = drawn_grids(spark, scored, list(range(n_repeat)), n_iter, method).select(
+        "provider", "repetition", "candidate_id", "t1", "t2")
+    grid_rows = G.grid_row_bound(len(PROVIDER_NAMES), n_repeat, n_iter, method)
+    return SW.fold_train_test_cells(folded, grids, k, grid_rows=grid_rows)
+
+
 def repeated_cv(spark: SparkSession, data_dir: str, objective: str = "error_with_unknown",
                 constraint: str | None = "error_without_unknown", bound: float | None = 0.05,
                 n_repeat: int = 10, n_iter: int = 40, method: str = G.CONSTANT,
@@ -213,12 +239,7 @@ def repeated_cv(spark: SparkSession, data_dir: str, objective: str = "error_with
 
     Folds are shared by all repetitions, so repetitions differ only in grid.
     """
-    scored = _scored_copy(spark, data_dir)
-    folded = R.stratified_kfold(E.drop_unknown(scored), k=k, seed=SHUFFLE_SEED)
-    grids = drawn_grids(spark, scored, list(range(n_repeat)), n_iter, method).select(
-        "provider", "repetition", "candidate_id", "t1", "t2")
-    grid_rows = G.grid_row_bound(len(PROVIDER_NAMES), n_repeat, n_iter, method)
-    cells = SW.fold_train_test_cells(folded, grids, k, grid_rows=grid_rows)
+    cells = _repeated_cells(spark, data_dir, n_repeat, n_iter, method, k)
     out = SW.cross_validate(cells, objective, constraint, bound, k)
     return out.select("provider", F.col("repetition").cast("int"), "cv_error")
 
@@ -263,6 +284,21 @@ def podium_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("times")).select("place", "provider", "times"))
 
 
+def benchmark_overview(spark: SparkSession, data_dir: str, n_repeat: int = 10, n_iter: int = 40) -> DataFrame:
+    """Average error, average place and wins of every provider in each benchmark.
+
+    The benchmarks share folds and drawn grids, so their cells are counted once.
+    """
+    cells, out = materialize(_repeated_cells(spark, data_dir, n_repeat, n_iter, G.CONSTANT, K_FOLDS)), None
+    for name, (objective, constraint, bound) in BENCHMARKS.items():
+        places = with_places(SW.cross_validate(cells, objective, constraint, bound, K_FOLDS))
+        summary = places.groupBy(F.lit(name).alias("benchmark"), "provider").agg(
+            F.avg("cv_error").alias("average_error"), F.avg("place").alias("average_place"),
+            F.count_if(F.col("place") == 1).alias("first_places"), F.count_if(F.col("place") == 2).alias("second_places"))
+        out = summary if out is None else out.unionByName(summary)
+    return out
+
+
 # --- final models ----------------------------------------------------------
 
 def fit_final_models(prepared: DataFrame, grid: DataFrame) -> DataFrame:
