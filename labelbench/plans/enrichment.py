@@ -24,6 +24,7 @@ from labelbench.providers import DICTIONARY, FULL, RESPONSE_PROVIDERS
 from labelbench.session import materialize, shared_dir
 from labelbench.sources import responses as RS
 from labelbench.sources import store as ST
+from labelbench.sources.csv_files import export_csv, load_exported
 from labelbench.sources.tables import SCHEMAS, conform_names as conform, read_table
 
 DICTIONARY_BROADCAST_ROWS = 1_000_000
@@ -373,11 +374,22 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.unionByName(ev, allowMissingColumns=True)
 
 
+EVALUATED_SCHEMA = StructType([*SCHEMAS["evaluations"].fields, StructField("gender_infered", StringType())])
+
+
+def _evaluated(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "evaluations").withColumn("gender_infered", untuned_label())
+
+
 def write_evaluated(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the evaluated table with its predictions and read it back."""
-    ev = read_table(spark, data_dir, "evaluations")
-    labelled = ev.withColumn("gender_infered", untuned_label())
     location = location or f"{shared_dir(spark)}/evaluated-{uuid.uuid4().hex}"
-    ST.write_evaluated(labelled, location)
-    schema = StructType([*SCHEMAS["evaluations"].fields, StructField("gender_infered", StringType())])
-    return ST.read_evaluated(spark, location, schema, [f.name for f in schema.fields])
+    ST.write_evaluated(_evaluated(spark, data_dir), location)
+    return ST.read_evaluated(spark, location, EVALUATED_SCHEMA, EVALUATED_SCHEMA.names)
+
+
+def csv_exchange(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Export the evaluated table with its predictions as CSV files and load them again."""
+    location = location or f"{shared_dir(spark)}/csv-{uuid.uuid4().hex}"
+    export_csv(_evaluated(spark, data_dir), location)
+    return load_exported(spark, location, EVALUATED_SCHEMA)
