@@ -36,7 +36,7 @@ def line_hashes(lines: list[str]) -> np.ndarray:
     if len(rows):
         first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
         place = np.arange(len(rows)) - np.repeat(first, np.diff(np.r_[first, len(rows)]))
-        np.add.at(out, rows, mix(hashes + place.astype(np.uint64)))
+        out[rows[first]] = np.add.reduceat(mix(hashes + place.astype(np.uint64)), first)
     return out
 
 
@@ -49,7 +49,7 @@ def winnow(grams: np.ndarray) -> np.ndarray:
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches, "text"):
-        cut = [[t[a:b] for a, b in line_spans(t)] for t in batch.column("text").fill_null("").to_pylist()]
+        cut = [[x for x in LINE.findall(t) if x and not x.isspace()] for t in batch.column("text").fill_null("").to_pylist()]
         hashes = line_hashes([x for lines in cut for x in lines])
         ends = np.cumsum([len(lines) for lines in cut])
         lines = [hashes[e - len(x):e] for e, x in zip(ends, cut, strict=True)]
@@ -117,15 +117,20 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     hashed = stage(docs.mapInArrow(_hash_lines, "doc_id long, key long, lines array<long>, grams array<long>, places array<long>"), "lines")
     marks = (hashed.select("doc_id", "key", F.explode(F.arrays_zip("grams", "places")).alias("m"))
              .select("m.grams", "doc_id", "key", "m.places"))
-    firsts = (marks.groupBy("grams").agg(F.min(F.struct("doc_id", "key", "places")).alias("first"),
-                                         F.max(F.struct("doc_id", "key", "places")).alias("last"))
-              .where("first != last").select("grams", F.col("first.key").alias("source_key"), F.col("first.places").alias("source_place")))
-    matches = stage(marks.join(firsts, "grams").where("key != source_key or places != source_place")
+    # Most fingerprints occur once; a count of plain numbers sets them aside before places are compared.
+    repeated = stage(marks.groupBy("grams").count().where("count > 1").select("grams"), "repeated")
+    marks = stage(marks.join(if_small(repeated), "grams"), "marks")
+    firsts = stage(marks.groupBy("grams").agg(F.min(F.struct("doc_id", "key", "places")).alias("first"))
+                   .select("grams", F.col("first.key").alias("source_key"), F.col("first.places").alias("source_place")), "firsts")
+    matches = stage(marks.join(if_small(firsts), "grams").where("key != source_key or places != source_place")
                     .groupBy("key", "source_key", (F.col("source_place") - F.col("places")).alias("shift"))
                     .agg(F.sort_array(F.collect_set("places")).alias("places")), "matches")
-    lines = hashed.select("key", "lines").dropDuplicates(["key"])
-    runs = (matches.join(lines, "key")
-            .join(lines.select(F.col("key").alias("source_key"), F.col("lines").alias("source")), "source_key")
+    lines = hashed.select("key", "lines")
+    used = stage(matches.select(F.col("source_key").alias("key")).distinct(), "used")
+    sources = stage(lines.join(if_small(used), "key", "left_semi").dropDuplicates(["key"])
+                    .select(F.col("key").alias("source_key"), F.col("lines").alias("source")), "sources")
+    # Repeated rows bring the same runs again, which the set merges.
+    runs = (matches.join(lines, "key").join(sources, "source_key")
             .mapInArrow(_extend, "key long, start long, end long")
             .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
     return (docs.join(if_small(stage(runs, "runs"), 500_000), "key", "left").select("doc_id", "text", "runs")
