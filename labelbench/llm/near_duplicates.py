@@ -318,7 +318,7 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
         weight = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("blocks"),
                                                   F.count("*").alias("n")).where("n > 1")
         mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
-        tasks = (members.join(weight, "component")
+        tasks = (members.join(if_small(stage(weight, "weights")), "component")
                  .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                  .select(F.col("node").alias("doc_id"), F.col("component").alias("group"),
                          F.least("mine", "other").alias("block1"), F.greatest("mine", "other").alias("block2")))
