@@ -1,10 +1,10 @@
-"""Runs of lines that occur earlier in the corpus, found by winnowing.
+"""Runs of lines that occur earlier in the corpus.
 
 Lines are cut further after each sentence, since shared passages often sit
-inside longer lines.  Every three neighbouring lines form a gram; of every two
-neighbouring grams the smaller hash is kept as a fingerprint.  Runs shorter
-than three lines are never matched; a repeated run of four or more always
-holds a fingerprint.
+inside longer lines.  A run counts from three lines or from fifty words on.
+The shortest runs that count are at most three lines long, and together those
+that begin or end at each line cover every longer run, so finding them finds
+every repeated run from end to end.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from labelbench.llm.staging import if_small, stage
 from labelbench.llm.text_arrays import mix, text_chunks, utf8, words
 
 LINE = re.compile(r"[^\n.!?]*(?:[.!?]+(?=\s|$)|\n|[.!?]+|$)[^\S\n]*\n?")
-#: Lines of a gram, and so the shortest run that is removed.
-LEAST_LINES = 3
+#: A run of fewer words counts only from three lines on.
+LEAST_WORDS = 50
 
 
 def line_spans(text: str) -> list[tuple[int, int]]:
@@ -29,55 +29,59 @@ def line_spans(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in LINE.finditer(text) if m[0].strip()]
 
 
-def line_hashes(lines: list[str]) -> np.ndarray:
-    """Equal for lines with equal words (A-Z read as a-z)."""
+def line_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, equal for lines with equal words (A-Z read as a-z), and how many words each line has."""
     hashes, rows = words(*utf8(pa.array(lines, pa.string())))
     out = np.zeros(len(lines), np.uint64)
     if len(rows):
         first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
         place = np.arange(len(rows)) - np.repeat(first, np.diff(np.r_[first, len(rows)]))
         out[rows[first]] = np.add.reduceat(mix(hashes + place.astype(np.uint64)), first)
-    return out
+    return out, np.bincount(rows, minlength=len(lines))
 
 
-def winnow(grams: np.ndarray) -> np.ndarray:
-    """Positions of the smaller of every two neighbouring grams; a single gram is kept."""
-    if len(grams) < 2:
-        return np.arange(len(grams))
-    return np.unique(np.arange(len(grams) - 1) + (grams[1:] < grams[:-1]))
+def shortest_runs(hashes: np.ndarray, counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, number of lines and hash of the shortest runs that count from each line on, forwards and backwards.
+
+    ``texts`` tells which text a line is in; no run goes beyond its text.
+    """
+    one = counts >= LEAST_WORDS
+    two = counts[:-1] + counts[1:] >= LEAST_WORDS
+    pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
+    firsts = [np.flatnonzero(one),
+              np.flatnonzero(two & ~(one[:-1] & one[1:]) & (texts[:-1] == texts[1:])),
+              np.flatnonzero(~(two[:-1] & two[1:]) & (texts[:-2] == texts[2:]))]
+    values = [mix(hashes[firsts[0]]), mix(pairs[firsts[1]]), mix(pairs[firsts[2]] + hashes[firsts[2] + 2])]
+    return np.concatenate(firsts), np.repeat([1, 2, 3], [len(x) for x in firsts]), np.concatenate(values)
 
 
-def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches, "text"):
         cut = [[x for x in LINE.findall(t) if x and not x.isspace()] for t in batch.column("text").fill_null("").to_pylist()]
-        hashes = line_hashes([x for lines in cut for x in lines])
-        ends = np.cumsum([len(lines) for lines in cut])
-        lines = [hashes[e - len(x):e] for e, x in zip(ends, cut, strict=True)]
-        grams = [mix(mix(h[:-2] * np.uint64(3) + h[1:-1]) + h[2:]) for h in lines]
-        kept = [winnow(g) for g in grams]
-        numbers = pa.list_(pa.int64())
+        sizes = np.array([len(lines) for lines in cut])
+        texts = np.repeat(np.arange(len(cut)), sizes)
+        first, lines, hashes = shortest_runs(*line_hashes([x for lines in cut for x in lines]), texts)
+        order = np.argsort(first, kind="stable")
+        first, text = first[order], pa.array(texts[first[order]])
+        start = first - (np.cumsum(sizes) - sizes)[texts[first]]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("key"), pa.array([h.view(np.int64) for h in lines], numbers),
-             pa.array([g[k].view(np.int64) for g, k in zip(grams, kept, strict=True)], numbers), pa.array(kept, numbers)],
-            ["doc_id", "key", "lines", "grams", "places"])
+            [pa.array(hashes[order].view(np.int64)), batch.column("doc_id").take(text), batch.column("key").take(text),
+             pa.array(start), pa.array(start + lines[order])], ["run", "doc_id", "key", "start", "end"])
 
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole run around each match: where it begins and ends in the later text."""
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the runs of each text that overlap or touch."""
     for batch in batches:
-        keys, starts, ends = [], [], []
-        for key, mine, theirs, shift, places in zip(*(batch.column(c) for c in ("key", "lines", "source", "shift", "places")), strict=True):
-            mine, theirs, shift = mine.values.to_numpy(), theirs.values.to_numpy(), shift.as_py()
-            low, high = max(0, -shift), min(len(mine), len(theirs) - shift)
-            same = mine[low:high] == theirs[low + shift:high + shift]
-            edges = np.flatnonzero(np.diff(np.r_[False, same, False].astype(np.int8)))
-            begin, end = edges[::2] + low, edges[1::2] + low
-            met = np.unique(np.searchsorted(begin, places.values.to_numpy(), side="right") - 1)
-            met = met[end[met] - begin[met] >= LEAST_LINES]
-            keys += [key.as_py()] * len(met)
-            starts += begin[met].tolist()
-            ends += end[met].tolist()
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (keys, starts, ends)], ["key", "start", "end"])
+        runs = batch.column("runs")
+        rows = np.repeat(np.arange(len(runs)) << 32, runs.value_lengths().to_numpy())
+        start, end = (rows + x.to_numpy() for x in runs.flatten().flatten())
+        order = np.argsort(start)
+        start, reach = start[order], np.maximum.accumulate(end[order])
+        opens = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]][:len(start)])
+        closes = np.r_[opens[1:], len(start)][:len(opens)] - 1
+        offsets = np.searchsorted(start[opens], np.arange(len(runs) + 1) << 32)
+        merged = pa.StructArray.from_arrays([pa.array(x & 0xFFFFFFFF) for x in (start[opens], reach[closes])], ["start", "end"])
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), merged)], ["key", "runs"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,36 +106,26 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, text, removed_lines``: texts without runs of lines that occur earlier.
 
-    A run of lines is removed where the same lines stand together earlier, in
-    a document with a smaller id or further up in the same text; its first
-    occurrence stays.  Runs of four or more lines are always found, up to one
-    line at either end; of three lines, those that hold a fingerprint.  Null text stays null; a text may
-    become empty.  Rows without an id come first; rows that repeat both id
-    and text are treated alike.
+    A run of three or more lines, or of fifty or more words, is removed where
+    the same lines stand together earlier, in a document with a smaller id or
+    further up in the same text; its first occurrence stays.  Null text stays
+    null; a text may become empty.  Rows without an id come first; rows that
+    repeat both id and text are treated alike.
 
-    Only hashes of lines are shuffled.  Each fingerprint is matched to its
-    first occurrence, a minimum that is combined before the shuffle, so a
-    line that a third of all documents share gives one match for each.
+    Only hashes are shuffled.  Each short run is compared with its first
+    occurrence, a minimum that is combined before the shuffle, so a passage
+    that a third of all documents share gives one match for each.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(doc_id, text).alias("key"))
-    hashed = stage(docs.mapInArrow(_hash_lines, "doc_id long, key long, lines array<long>, grams array<long>, places array<long>"), "lines")
-    marks = (hashed.select("doc_id", "key", F.explode(F.arrays_zip("grams", "places")).alias("m"))
-             .select("m.grams", "doc_id", "key", "m.places"))
-    # Most fingerprints occur once; a count of plain numbers sets them aside before places are compared.
-    repeated = stage(marks.groupBy("grams").count().where("count > 1").select("grams"), "repeated")
-    marks = stage(marks.join(if_small(repeated), "grams"), "marks")
-    firsts = stage(marks.groupBy("grams").agg(F.min(F.struct("doc_id", "key", "places")).alias("first"))
-                   .select("grams", F.col("first.key").alias("source_key"), F.col("first.places").alias("source_place")), "firsts")
-    matches = stage(marks.join(if_small(firsts), "grams").where("key != source_key or places != source_place")
-                    .groupBy("key", "source_key", (F.col("source_place") - F.col("places")).alias("shift"))
-                    .agg(F.sort_array(F.collect_set("places")).alias("places")), "matches")
-    lines = hashed.select("key", "lines")
-    used = stage(matches.select(F.col("source_key").alias("key")).distinct(), "used")
-    sources = stage(lines.join(if_small(used), "key", "left_semi").dropDuplicates(["key"])
-                    .select(F.col("key").alias("source_key"), F.col("lines").alias("source")), "sources")
+    found = stage(docs.mapInArrow(_runs, "run long, doc_id long, key long, start long, end long"), "runs")
+    # Most runs occur once; a count of plain numbers sets them aside before places are compared.
+    repeated = stage(found.groupBy("run").count().where("count > 1").select("run"), "repeated")
+    found = stage(found.join(if_small(repeated.hint("shuffle_hash"), 500_000), "run"), "found")
+    firsts = stage(found.groupBy("run").agg(F.min(F.struct("doc_id", "key", "start")).alias("first"))
+                   .select("run", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start")), "firsts")
     # Repeated rows bring the same runs again, which the set merges.
-    runs = (matches.join(lines, "key").join(sources, "source_key")
-            .mapInArrow(_extend, "key long, start long, end long")
-            .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
-    return (docs.join(if_small(stage(runs, "runs"), 500_000), "key", "left").select("doc_id", "text", "runs")
+    runs = (found.join(if_small(firsts.hint("shuffle_hash"), 500_000), "run").where("key != first_key or start != first_start")
+            .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+            .mapInArrow(_merge, "key long, runs array<struct<start:long,end:long>>"))
+    return (docs.join(if_small(stage(runs, "removed"), 500_000), "key", "left").select("doc_id", "text", "runs")
             .mapInArrow(_remove, "doc_id long, text string, removed_lines long"))
