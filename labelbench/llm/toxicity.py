@@ -3,7 +3,7 @@
 A lexicon turns words into symbols; small transducers then read the symbols
 of a clause one after the other: one weakens insults after a negation, one
 weakens what is reported speech, one strengthens insults aimed at someone,
-one turns a threat with a target into a hit.  Composed, they are a single
+one turns a threat with a target into a hit as weak as the threat.  Composed, they are a single
 table that is followed word by word.
 """
 
@@ -27,13 +27,20 @@ LEARNED_FROM = 20_000
 LONGEST_STEM = 8
 MOST_STEMS = 5_000
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, HIT = "other insult threat target negation report hit".split()
-SYMBOLS = (OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, HIT)
+SYMBOLS = OTHER, INSULT, THREAT, DENIED, TOLD, TOLD_DENIED, TARGET, SUBJECT, TURN, NEGATION, REPORT, HIT = (
+    "other insult threat denied told told_denied target subject turn negation report hit".split())
 #: Everyday words of the grammar; insults are learned from labels.
 WORD_LISTS = {
     THREAT: "kill hurt destroy burn stab shoot beat strangle töten umbringen tuer frapper matar golpear",
-    TARGET: "you your yourself he him she her they them du dich dir euch tu toi te vous ti usted ustedes",
-    NEGATION: "not no never isn't aren't wasn't don't nicht kein keine nie ne pas jamais nunca jamás",
+    TARGET: "you your yourself him her them dich dir euch toi te vous ti usted ustedes",
+    # Someone who acts, and so is not whom a threat before them is aimed at.
+    SUBJECT: "he she they du tu",
+    # After these words comes another object, place or clause.
+    TURN: "a an the and or but if when while until till before after because so that which who in on at with for by "
+          "der die das den ein eine einen und oder aber wenn bis weil dass im mit für "
+          "le la les un une et ou mais si quand dans avec pour que el los las una y o pero cuando en con para",
+    NEGATION: "not no never isn't aren't wasn't weren't don't doesn't didn't won't wouldn't can't cannot couldn't shouldn't "
+              "mustn't nicht kein keine nie ne pas jamais nunca jamás",
     REPORT: "said says wrote writes called quoted reported sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -42,12 +49,32 @@ CLAUSE = re.compile(r"[^.!?;:\n]+")
 #: state, symbol -> next state, symbol, factor; a missing arc keeps state and symbol at factor 1.
 Arcs = dict[tuple[int, str], tuple[int, str, float]]
 NEGATED: Arcs = {**{(s, NEGATION): (3, OTHER, 1.0) for s in range(4)},
-                 **{(s, x): (s - 1, x, 1.0) for s in (1, 2, 3) for x in (OTHER, TARGET, REPORT)},
-                 **{(s, x): (s - 1, x, 0.2) for s in (1, 2, 3) for x in (INSULT, THREAT)}}
+                 **{(s, x): (s - 1, x, 1.0) for s in (1, 2, 3) for x in (OTHER, TARGET, SUBJECT, TURN, REPORT)},
+                 **{(s, INSULT): (s - 1, INSULT, 0.2) for s in (1, 2, 3)},
+                 **{(s, THREAT): (s - 1, DENIED, 1.0) for s in (1, 2, 3)}}
 REPORTED: Arcs = {**{(s, REPORT): (1, OTHER, 1.0) for s in (0, 1)},
-                  **{(1, x): (1, x, 0.3) for x in (INSULT, THREAT)}}
-AIMED: Arcs = {(0, TARGET): (1, TARGET, 1.0), (1, INSULT): (1, INSULT, 1.5)}
-THREATENED: Arcs = {(0, THREAT): (1, OTHER, 1.0), (1, TARGET): (0, HIT, 1.0)}
+                  (1, INSULT): (1, INSULT, 0.3), (1, THREAT): (1, TOLD, 1.0), (1, DENIED): (1, TOLD_DENIED, 1.0)}
+AIMED: Arcs = {(0, TARGET): (1, TARGET, 1.0), (0, SUBJECT): (1, SUBJECT, 1.0), (1, INSULT): (1, INSULT, 1.5)}
+#: What a hit weighs after each kind of threat.
+STRENGTHS = {THREAT: 1.0, DENIED: 0.2, TOLD: 0.3, TOLD_DENIED: 0.06}
+#: Words after a threat among which its target must be.
+REACH = 5
+
+
+def _threatened() -> Arcs:
+    """State 0 has no threat; the others stand for a kind of threat and the words left to find its target."""
+    arcs: Arcs = {}
+    begin = {kind: (k + 1) * REACH for k, kind in enumerate(STRENGTHS)}
+    for kind, strength in STRENGTHS.items():
+        for state in range(begin[kind] - REACH + 1, begin[kind] + 1):
+            after = 0 if state == begin[kind] - REACH + 1 else state - 1
+            arcs |= {(state, x): (after, x, 1.0) for x in (OTHER, INSULT)}
+            arcs |= {(state, x): (0, x, 1.0) for x in (SUBJECT, TURN)}
+            arcs[state, TARGET] = (0, HIT, strength)
+    return arcs | {(s, kind): (begin[kind], OTHER, 1.0) for s in range(len(STRENGTHS) * REACH + 1) for kind in STRENGTHS}
+
+
+THREATENED = _threatened()
 
 
 def compose(*transducers: Arcs) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], str, float]]:
@@ -92,7 +119,7 @@ class Lexicon:
 
     def score(self, text: str) -> float:
         """Sum over the clauses of ``text`` of what the grammar makes of their words."""
-        text = text.lower()
+        text = text.lower().replace("\u2019", "'")
         total = 0.0
         if not self.telling.search(text):
             return total
