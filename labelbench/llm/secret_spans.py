@@ -15,13 +15,24 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 #: Characters of a window over a candidate string.
 WINDOW = 20
-#: Least bits a character in some window, by the characters the string is made of.
-LEAST_BITS = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.8, r"^.*$": 3.9}
+#: Least bits a character in some window, by the characters the string is made of; 999 of 1000 random keys of 20 characters have them.
+LEAST_BITS = {r"^[0-9a-f]+$|^[0-9A-F]+$": 2.7, r"^[a-z]+$|^[A-Z]+$": 3.0, r"^[a-z0-9]+$|^[A-Z0-9]+$": 3.1, r"^.*$": 3.4}
+#: With a digit and so many bits a string is random even if it holds words.
+SURE_BITS = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.8, r"^.*$": 3.9}
 
-#: Harmless strings: words and joined words, plain numbers and dates, UUIDs, ruled lines.
-ALLOWED = (r"^[+/_=-]*[A-Za-z]+([+/_=-]+[A-Za-z]+)*[+/_=-]*$",
-           r"^[0-9+/_=-]+$",
+#: Harmless strings: plain numbers and dates, ruled lines, UUIDs.
+ALLOWED = (r"^[0-9+/_=-]+$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
+#: Letter pairs that are common in English, German, French and Spanish words.
+PAIRS = (
+    " ab ac ad ae ai al am an ao ap ar as at au be bl bo ca ce ch ci ck cl co ct cu da de di do ds dt ea "
+    "eb ec ed ee ef eh ei el em en eo ep er es et eu ev ex fa fe fi fo fr ft ga ge gi ha hb he hh hi hl "
+    "hn ho hr hs ht ia ib ic id ie if ig il im in io ir is it iv ke kt la le li ll lo lt ly ma me mi mo "
+    "mp na nb nc nd ne ng nh ni nl nn no nr ns nt nv nw oc od of oi ol om on op or os ot ou ow pa pe pf "
+    "pi pl po pp pr pt qu ra rb rd re rh ri rl rm rn ro rr rs rt sa sc se sh si so sp ss st su ta te th "
+    "ti tl to tr ts tt tu tz ua ub uc ue ui ul um un up ur us ut ux va ve vi wh wi ze zu ")
+#: Pairs of a window that are common, or join words, wherever a string consists of words.
+LEAST_PAIRS = 12
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
@@ -71,11 +82,22 @@ def _highest_entropy(value: str) -> str:
           s -> s.best)"""
 
 
+def _like_words(value: str) -> str:
+    """SQL for whether every window of ``value`` has the letter pairs of words."""
+    pair = f"lower(substr({value}, i, 2))"
+    marks = f"array_join(transform(sequence(1, length({value}) - 1), i -> if({pair} rlike '[+/_=-]' or instr('{PAIRS}', {pair}) > 0, 'x', '')), ',')"
+    # Each mark is looked at with those that follow it in its window.
+    return f"""
+        element_at(transform(array(split({marks}, ',')), m -> forall(sequence(1, size(m) - {WINDOW - 2}),
+          i -> length(array_join(slice(m, i, {WINDOW - 1}), '')) >= {LEAST_PAIRS})), 1)"""
+
+
 def _random_looking(spans: str) -> Column:
-    """Candidates that no allowed pattern covers and with enough entropy for their characters."""
+    """Candidates with enough entropy for their characters that are neither allowed nor made of words."""
     allowed = " or ".join(f"x.match rlike '{p}'" for p in ALLOWED)
-    least = " ".join(f"when x.match rlike '{p}' then {bits}D" for p, bits in LEAST_BITS.items())
-    return F.expr(f"filter({spans}, x -> if({allowed}, false, {_highest_entropy('x.match')} >= case {least} end))")
+    least, sure = (" ".join(f"when x.match rlike '{p}' then {bits}D" for p, bits in limits.items()) for limits in (LEAST_BITS, SURE_BITS))
+    return F.expr(f"""filter({spans}, x -> if({allowed}, false, element_at(transform(array({_highest_entropy('x.match')}),
+        bits -> (x.match rlike '[0-9]' and bits >= case {sure} end) or (bits >= case {least} end and not {_like_words('x.match')})), 1)))""")
 
 
 def _listed(spans: Column) -> Column:
@@ -91,8 +113,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     assigned to a password, secret, token or API key; access key ids; long
     hexadecimal runs.  Further spans, of kind ``entropy``, are strings of key
     characters that look random: within a sliding window their characters
-    are spread as evenly as in generated keys.  Words, joined words, numbers
-    and UUIDs are allowed and never reported this way.
+    are spread as evenly as in generated keys, and their letters do not follow
+    each other as in words.  Numbers and UUIDs are never reported this way.
 
     Returns a row per input row: ``doc_id, n_assign, n_access, n_hex,
     base_sha256, spans``; a span is ``kind:start:end`` in code points, end
