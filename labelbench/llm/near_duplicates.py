@@ -254,6 +254,25 @@ def _possible(near: Similarity):
     return run
 
 
+def links_within(docs: DataFrame, members: DataFrame, words_each: int, near: Similarity) -> DataFrame:
+    """Links ``a, b`` that join the similar texts of each group, all compared in full.
+
+    ``members`` lists the groups: ``node``, ``component`` and ``n_shingles``.
+    A group of many shingles is compared block by block, in several tasks.
+    """
+    weight = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("blocks"),
+                                              F.count("*").alias("n")).where("n > 1")
+    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    tasks = (members.join(if_small(stage(weight, "weights")), "component")
+             .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select(F.col("node").alias("doc_id"), F.col("component").alias("group"),
+                     F.least("mine", "other").alias("block1"), F.greatest("mine", "other").alias("block2")))
+    tasks = stage(tasks, "tasks")
+    return (docs.join(if_small(tasks), "doc_id").select("group", "block1", "block2", "doc_id", "text")
+            .repartition("group", "block1", "block2").sortWithinPartitions("group", "block1", "block2")
+            .mapInArrow(_compare(words_each, near), "a long, b long"))
+
+
 def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """Components of texts linked by Jaccard similarity of their word shingles.
@@ -315,17 +334,7 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
         # A copy needs no comparison of its own: its first stands for it.
         members = (group.join(copies.select(F.col("doc_id").alias("node")).distinct(), "node", "left_anti")
                    .join(sketch.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
-        weight = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("blocks"),
-                                                  F.count("*").alias("n")).where("n > 1")
-        mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
-        tasks = (members.join(if_small(stage(weight, "weights")), "component")
-                 .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                 .select(F.col("node").alias("doc_id"), F.col("component").alias("group"),
-                         F.least("mine", "other").alias("block1"), F.greatest("mine", "other").alias("block2")))
-        tasks = stage(tasks, "tasks")
-        compared = (known.join(if_small(tasks), "doc_id").select("group", "block1", "block2", "doc_id", "text")
-                    .repartition("group", "block1", "block2").sortWithinPartitions("group", "block1", "block2")
-                    .mapInArrow(_compare(words_each, near), "a long, b long"))
+        compared = links_within(known, members, words_each, near)
         links = compared.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     # Copies of a text whose own component is larger are reached through its first.
     found = stage(components(links), "components")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from labelbench.llm.exact_duplicates import exact_copies
 from labelbench.llm.fingerprints import compare_fingerprints
+from labelbench.llm.lsh_forest import link_near_copies
 from labelbench.llm.mixing import mix_sources
 from labelbench.llm.near_duplicates import link_similar
 from labelbench.llm.packing import pack_documents
@@ -52,6 +53,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_similar(documents(spark, data_dir), words_each=3, percent=90)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays of each group sharing four in five of their word pairs."""
+    return link_near_copies(documents(spark, data_dir), words_each=2, percent=80)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels that are not held out."""
     return _scored(spark, data_dir, score_quality, 0.3)
