@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelbench.providers import PROVIDERS, TWO_SCORE_PROVIDERS
+from labelbench.session import materialize
 
 ROUND_PLACES = 6
 SQUARE = "square"
@@ -87,62 +88,61 @@ def draw_counts(spark: SparkSession, providers, repetitions, n_iter: int, method
     return spark.createDataFrame(rows, "provider string, repetition int, n_draws int")
 
 
-def sample_thresholds(pool: DataFrame, draws: DataFrame) -> DataFrame:
+def values_by_range(pool: DataFrame) -> DataFrame:
+    """How often each score value occurs, ``provider, score, v, n``, sorted by ``range`` over all tasks.
+
+    ``pool`` holds ``provider, s1, s2`` for the rows to draw from.
+    """
+    scores = pool.select("provider", F.explode(F.array(
+        F.struct(F.lit(1).alias("score"), F.col("s1").alias("v")),
+        F.struct(F.lit(2).alias("score"), F.col("s2").alias("v")))).alias("x")).select("provider", "x.score", "x.v")
+    return materialize(scores.filter(F.col("v").isNotNull()).groupBy("provider", "score", "v").agg(F.count(F.lit(1)).alias("n"))
+                       .repartitionByRange("provider", "score", "v").withColumn("range", F.spark_partition_id()))
+
+
+def sample_thresholds(values: DataFrame, draws: DataFrame) -> DataFrame:
     """Draw candidate thresholds from observed score values.
 
-    ``pool`` holds ``provider, s1, s2`` for the rows to draw from; ``draws``
-    holds ``provider, repetition, n_draws``.  Draw ``j`` of repetition ``r``
+    ``values`` are those of :func:`values_by_range`; ``draws`` holds
+    ``provider, repetition, n_draws``.  Draw ``j`` of repetition ``r``
     takes each score independently: a row index is hashed from
     ``(r, provider, score, j)`` into ``[0, n)`` over the rows whose score is
     not null, so every row's value is equally likely and common values are
-    drawn more often.  The value at an index is found by merging the draws
-    into the cumulative value counts with one window per score - no row is
-    ever collected, and work grows with distinct values, not rows.
+    drawn more often.
+
+    Counts per range, added up, tell in which range an index lies; its value is then looked up among
+    the values of that range alone, so no task holds all values of a score.
 
     Returns the finalized grid ``provider, repetition, candidate_id, t1, t2,
     is_default`` (ascending candidates, all-zero last).
     """
-    scores = pool.select(
-        "provider",
-        F.explode(F.array(
-            F.struct(F.lit(1).alias("score"), F.col("s1").alias("v")),
-            F.struct(F.lit(2).alias("score"), F.col("s2").alias("v")),
-        )).alias("x"),
-    ).select("provider", "x.score", "x.v").filter(F.col("v").isNotNull())
-    values = scores.groupBy("provider", "score", "v").agg(F.count(F.lit(1)).alias("n"))
-    scored_draws = draws.select(
-        "provider", "repetition",
-        F.explode(F.sequence(F.lit(0), F.col("n_draws") - 1)).alias("draw"),
-    ).filter(F.col("draw") >= 0).select(
-        "provider", "repetition", "draw",
-        F.explode(F.array(F.lit(1), F.lit(2))).alias("score"))
-    events = values.select("provider", "score", "v", "n",
-                           F.lit(None).cast("int").alias("repetition"),
-                           F.lit(None).cast("int").alias("draw")).unionByName(
-        scored_draws.select("provider", "score", F.lit(None).cast("double").alias("v"),
-                            F.lit(0).cast("bigint").alias("n"), "repetition", "draw"))
-    # Pass 1: each value's first row index and the pool size per score.
-    wv = Window.partitionBy("provider", "score")
-    events = events.select(
-        "*",
-        F.coalesce(F.sum("n").over(wv.orderBy(F.col("v").asc_nulls_last()).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-        F.sum("n").over(wv).alias("_total"),
-    )
-    is_draw = F.col("draw").isNotNull()
-    pos = F.when(is_draw, F.pmod(F.xxhash64(F.col("repetition"), F.col("provider"),
-                                            F.col("score"), F.col("draw")),
-                                 F.greatest(F.col("_total"), F.lit(1)))).otherwise(F.col("_start"))
-    # Pass 2 (same partitioning, no new shuffle): a draw takes the last value
-    # whose first row index is at or before the drawn index.
-    we = wv.orderBy("_pos", "_is_draw").rowsBetween(Window.unboundedPreceding, 0)
-    drawn = (events.withColumn("_pos", pos).withColumn("_is_draw", is_draw.cast("int"))
-             .withColumn("value", F.last("v", ignorenulls=True).over(we))
-             .filter(is_draw & (F.col("_total") > 0)))
+    key = ["provider", "score"]
+    by_range = Window.partitionBy(*key)
+    ranges = values.groupBy(*key, "range").agg(F.sum("n").alias("n")).select(
+        *key, "range", F.sum("n").over(by_range).alias("total"),
+        (F.sum("n").over(by_range.orderBy("range")) - F.col("n")).alias("index"))
+    totals = ranges.filter("index = 0").select(*key, "total")
+    indices = (draws.select("provider", "repetition", F.explode(F.sequence(F.lit(0), F.col("n_draws") - 1)).alias("draw"))
+               .filter(F.col("draw") >= 0)
+               .select("provider", "repetition", "draw", F.explode(F.array(F.lit(1), F.lit(2))).alias("score"))
+               .join(F.broadcast(totals), key)
+               .withColumn("index", F.pmod(F.xxhash64("repetition", "provider", "score", "draw"), F.col("total"))))
+
+    def last_before(marks: DataFrame, within, *columns: str) -> DataFrame:
+        """Give each draw the columns of the last mark at or before its index."""
+        both = marks.select(*within, "index", *columns).unionByName(
+            indices.select(*within, "index", "repetition", "draw"), allowMissingColumns=True)
+        order = Window.partitionBy(*within).orderBy("index", F.col("draw").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+        return both.select(*within, "index", "repetition", "draw", *[F.last(c, ignorenulls=True).over(order).alias(c) for c in columns]).filter(
+            "draw IS NOT NULL")
+
+    indices = last_before(ranges.withColumn("start", F.col("index")), key, "range", "start").withColumn(
+        "index", F.col("index") - F.col("start"))
+    inside = Window.partitionBy(*key, "range").orderBy("v")
+    drawn = last_before(values.withColumn("index", F.sum("n").over(inside) - F.col("n")), [*key, "range"], "v")
     candidates = drawn.groupBy("provider", "repetition", "draw").agg(
-        F.max(F.when(F.col("score") == 1, F.col("value"))).alias("t1"),
-        F.max(F.when(F.col("score") == 2, F.col("value"))).alias("t2"),
-    )
+        F.max(F.when(F.col("score") == 1, F.col("v"))).alias("t1"),
+        F.max(F.when(F.col("score") == 2, F.col("v"))).alias("t2"))
     one_score = ~_two_score(F.col("provider"))
     candidates = candidates.withColumn(
         "t2", F.when(one_score, F.lit(None).cast("double")).otherwise(F.col("t2"))

@@ -85,16 +85,24 @@ def hashed_positions(df: DataFrame, group_cols, seed: int, bucket_bits: int | No
 
 
 def ordered_positions(df: DataFrame, group_cols, score: Column, tiebreak: str = "record_id",
-                      id_bits: int = 20, position: str = "position") -> DataFrame:
+                      position: str = "position") -> DataFrame:
     """Positions by ``score`` descending (nulls last), ties by ``tiebreak``
-    ascending.  Buckets are the score value and the high bits of the id, so
-    even a score shared by most rows is split across tasks."""
-    keyed = (df.withColumn("_null", score.isNull())
-             .withColumn("_neg", -score)
-             .withColumn("_hi", F.shiftright(F.col(tiebreak), id_bits)))
-    out = exact_positions(keyed, group_cols, ["_null", "_neg", "_hi"],
-                          ["_null", "_neg", tiebreak], position)
-    return out.drop("_null", "_neg", "_hi", "group_size")
+    ascending.
+
+    The rows are sorted by range over all tasks, so neither a large group nor
+    a score shared by most rows gathers in one.  A row's position is its place
+    within its task and group plus the group's rows in earlier tasks.
+    """
+    group_cols = list(group_cols)
+    order = [*[F.col(c) for c in group_cols], F.col("_score").desc_nulls_last(), F.col(tiebreak)]
+    rows = materialize(df.withColumn("_score", score).repartitionByRange(*order).sortWithinPartitions(*order)
+                       .withColumn("_row", F.monotonically_increasing_id()).withColumn("_task", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row per task and group that begins or ends in it.
+    offsets = rows.groupBy(*group_cols, "_task").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        *group_cols, "_task", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return (null_safe_join(rows, offsets, [*group_cols, "_task"])
+            .withColumn(position, F.col("_row") + F.col("_offset")).drop("_score", "_row", "_task", "_offset"))
 
 
 def fold_of(position: Column, size: Column, k: int) -> Column:

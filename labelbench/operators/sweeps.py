@@ -1,20 +1,16 @@
 """Confusion cells for every candidate of a threshold grid, and selection.
 
-The work is split so that the expensive part runs once over the data and
-everything after it is bounded by the grid size:
-
-1. Rows are counted by ``(provider, groups, truth, label, s1, s2)``; a
-   hash aggregate with map-side combine.  Rows predicted ``u`` never change
-   under a threshold, so their scores are dropped before counting.
-2. Each score is snapped down to the largest grid threshold not above it
-   (``-inf`` if none).  A strict ``<`` against any grid threshold gives the
-   same answer for the snapped value as for the raw one, so the counts
-   collapse to at most ``(|T1|+1) x (|T2|+1)`` score cells per group.  The
-   snap is an equi-join against a small map built from the distinct score
-   values with one window per provider and grid.
-3. The grid - broadcast when a bound on its rows allows, else joined by a
-   salted shuffle - meets the compressed counts, each candidate relabels
-   them, and cells are summed per candidate.
+A candidate turns an answer into ``u`` where both scores lie below its
+thresholds.  Only the order of scores and thresholds matters, so the rows are
+read once and everything after that is bounded by the grid:
+
+1. Each score is replaced by the number of thresholds, of all its provider's
+   grids, that are not above it, found by binary search.  Rows are counted by
+   these numbers; a hash aggregate with map-side combine.
+2. The counts are placed into the cells of each single grid: ``r1`` and
+   ``r2`` are then the numbers of its own thresholds not above the scores.
+3. Running sums along ``r2``, then along ``r1``, give the counts below both
+   thresholds of every candidate at once.
 """
 
 from __future__ import annotations
@@ -22,155 +18,94 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelbench.functions.labels import abstains_sql
 from labelbench.functions.metrics import METRIC_CELLS, cell_counts, metric
-from labelbench.operators.joins import null_safe_join
-from labelbench.session import materialize, spread
-
-NEG_INF = float("-inf")
-
-
-def _snap_map(values: DataFrame, levels: DataFrame, keys, col: str) -> DataFrame:
-    """Map each distinct ``col`` value to the largest level not above it.
-
-    ``values``: keys + col (distinct, may hold null); ``levels``: keys + level.
-    """
-    v = values.select(*keys, F.col(col).alias("_v"), F.lit(1).alias("_is_value"),
-                      F.lit(None).cast("double").alias("_level"))
-    lv = levels.select(*keys, F.col("level").alias("_v"), F.lit(0).alias("_is_value"),
-                       F.col("level").alias("_level"))
-    w = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first(), "_is_value").rowsBetween(
-        Window.unboundedPreceding, 0)
-    merged = v.unionByName(lv).withColumn("_snap", F.last("_level", ignorenulls=True).over(w))
-    return merged.filter(F.col("_is_value") == 1).select(
-        *keys, F.col("_v").alias(col),
-        F.when(F.col("_v").isNull(), F.lit(None).cast("double"))
-        .otherwise(F.coalesce(F.col("_snap"), F.lit(NEG_INF))).alias("_snapped"),
-    )
-
-
-# Candidate evaluations (count rows x candidates) above which scores are
-# snapped to the grid's thresholds before candidates are applied.
-SNAP_LIMIT = 50_000_000
+from labelbench.session import materialize
 
+# Grids of up to this many candidates (over all grid keys) are broadcast to
+# the counts; for larger ones Spark chooses a join by size.
+GRID_BROADCAST_ROWS = 2_000_000
+# Cells that a threshold can move to ``u``, and those they are moved to.
+MOVABLE = {"ff": "fu", "fm": "fu", "mf": "mu", "mm": "mu"}
 
-def candidate_evaluations(counts: DataFrame, grid: DataFrame) -> int:
-    """Sum over providers of count rows times grid candidates (a 7-row result)."""
-    per_counts = counts.groupBy("provider").agg(F.count(F.lit(1)).alias("_rows"))
-    per_grid = grid.groupBy("provider").agg(F.count(F.lit(1)).alias("_cands"))
-    total = per_counts.join(per_grid, "provider").agg(F.sum(F.col("_rows") * F.col("_cands"))).first()[0]
-    return int(total or 0)
 
+def grid_keys(grid: DataFrame) -> list[str]:
+    """Columns that tell one grid from another: the provider, and others such as the repetition."""
+    return [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
 
-def compressed_counts(rows: DataFrame, grid: DataFrame, group_cols=(), snap="auto",
-                      truth: str = "gender", label: str = "gender_infered") -> DataFrame:
-    """Counts ``n`` by grid key, groups, truth, label and (snapped) scores.
 
-    ``rows``: provider, truth, label, s1, s2 and ``group_cols``.
-    ``grid``: provider, optional further key columns (such as repetition),
-    candidate_id, t1, t2.  Returns grid keys + groups + ``truth, label, s1,
-    s2, n``.  Only truth ``f``/``m`` rows are kept: no metric reads others.
-    """
-    group_cols = list(group_cols)
-    gkeys = [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
-    movable = F.col(label).isin("f", "m")
-    base = (rows.filter(F.col(truth).isin("f", "m"))
-            .select("provider", *group_cols, F.col(truth).alias("truth"),
-                    F.col(label).alias("label"),
-                    F.when(movable, F.col("s1")).alias("s1"),
-                    F.when(movable, F.col("s2")).alias("s2"))
-            .groupBy("provider", *group_cols, "truth", "label", "s1", "s2")
-            .agg(F.count(F.lit(1)).alias("n")))
-    if snap == "auto":
-        # Counts are few in bytes but each meets every candidate; when the
-        # written copy has fewer partitions than there are cores, it is
-        # spread so the candidate work below uses every core.
-        base = spread(materialize(base), "provider", *group_cols, "s1", "s2")
-        snap = candidate_evaluations(base, grid) > SNAP_LIMIT
-    if not snap:
-        return base.join(F.broadcast(grid.select(*gkeys).distinct()), "provider")
-    keys = gkeys
-    t1_levels = grid.select(*keys, F.col("t1").alias("level")).filter(
-        F.col("level").isNotNull()).distinct()
-    t2_levels = grid.select(*keys, F.col("t2").alias("level")).filter(
-        F.col("level").isNotNull()).distinct()
-    grid_keys = F.broadcast(grid.select(*keys).distinct())
-    v1 = base.select("provider", "s1").distinct().join(grid_keys, "provider")
-    v2 = base.select("provider", "s2").distinct().join(grid_keys, "provider")
-    m1 = _snap_map(v1, t1_levels, keys, "s1")
-    m2 = _snap_map(v2, t2_levels, keys, "s2")
-    j1 = null_safe_join(base, m1, ["provider", "s1"], ["s1"]).drop("s1").withColumnRenamed(
-        "_snapped", "s1")
-    j2 = null_safe_join(j1, m2, keys + ["s2"], ["s2"]).drop("s2").withColumnRenamed(
-        "_snapped", "s2")
-    return j2.groupBy(*keys, *group_cols, "truth", "label", "s1", "s2").agg(
-        F.sum("n").alias("n"))
+def _levels(grid: DataFrame, keys) -> DataFrame:
+    """``keys, l1, l2``: the distinct thresholds of each grid in ascending order."""
+    return grid.groupBy(*keys).agg(*[F.sort_array(F.collect_set(f"t{i}")).alias(f"l{i}") for i in (1, 2)])
 
 
-# Grids of up to this many candidates (over all grid keys) are broadcast to
-# the counts; larger ones are joined by a shuffle on the grid keys and a salt.
-GRID_BROADCAST_ROWS = 2_000_000
+def _rank_sql(levels: str, value: str) -> str:
+    """How many of the sorted ``levels`` are not above ``value``, by binary search; all of them for null."""
+    steps = f"transform(sequence(cast(ceil(log2(size({levels}) + 1)) as int), 0, -1), x -> shiftleft(1, x))"
+    return (f"CASE WHEN {value} IS NULL THEN size({levels}) ELSE aggregate({steps}, 0, (k, s) -> "
+            f"CASE WHEN get({levels}, k + s - 1) <= {value} THEN k + s ELSE k END) END")
 
 
-def _moved_pairs(movable: DataFrame, grid: DataFrame, gkeys, grid_rows: int) -> DataFrame:
-    """Count rows joined to every candidate that moves them to ``u``.
+def grid_cells(rows: DataFrame, grid: DataFrame, group_cols, small: bool, truth: str, label: str) -> DataFrame:
+    """The six metric cells by grid keys, groups, ``r1`` and ``r2``.
 
-    A grid within :data:`GRID_BROADCAST_ROWS` is broadcast.  A larger one is
-    split into salt groups of about that size by candidate id; the counts
-    are copied once per salt and both sides are shuffled on the grid keys
-    and the salt, so no task holds all candidates of a key.
+    Rows predicted ``u`` never change under a threshold, so their scores are
+    dropped.  Only truth ``f``/``m`` rows are kept: no metric reads others.
     """
-    g = grid.select(*[F.col(k).alias("_g_" + k) for k in gkeys], "candidate_id",
-                    F.col("t1").alias("_t1"), F.col("t2").alias("_t2"))
-    test = F.expr(abstains_sql("s1", "s2", "_t1", "_t2"))
-    keys = list(gkeys)
-    if grid_rows <= GRID_BROADCAST_ROWS:
-        g = F.broadcast(g)
-        left = movable
-    else:
-        salts = -(-grid_rows // GRID_BROADCAST_ROWS)
-        g = g.withColumn("_g__salt", F.pmod(F.col("candidate_id"), F.lit(salts)))
-        left = movable.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        keys.append("_salt")
-    cond = [F.col(k) == F.col("_g_" + k) for k in keys] + [test]
-    return left.join(g, cond, "inner").drop(*["_g_" + k for k in keys], "_salt")
-
-
-def candidate_cells(rows: DataFrame, grid: DataFrame, group_cols=(), snap="auto",
-                    truth: str = "gender", label: str = "gender_infered",
+    groups, keys = list(group_cols), grid_keys(grid)
+    every = _levels(grid, ["provider"])
+    ranked = (rows.filter(F.col(truth).isin("f", "m"))
+              .select("provider", *groups, F.col(truth).alias("truth"), F.col(label).alias("label"),
+                      *[F.when(F.col(label).isin("f", "m"), F.col(s)).alias(s) for s in ("s1", "s2")])
+              .join(F.broadcast(every) if small else every, "provider")
+              .select("provider", *groups, "truth", "label", *[F.expr(_rank_sql(f"l{i}", f"s{i}")).alias(f"r{i}") for i in (1, 2)]))
+    counted = ranked.groupBy("provider", *groups, "r1", "r2").agg(*cell_counts("truth", "label", cells=METRIC_CELLS))
+    # The place of each of the provider's thresholds in every single grid.
+    places = _levels(grid, keys).join(every.withColumnsRenamed({"l1": "u1", "l2": "u2"}), "provider").select(
+        *keys, *[F.expr(f"transform(u{i}, u -> {_rank_sql(f'l{i}', 'u')})").alias(f"m{i}") for i in (1, 2)])
+    return (counted.join(F.broadcast(places) if small else places, "provider")
+            .select(*keys, *groups, *METRIC_CELLS, *[F.expr(f"CASE WHEN r{i} = 0 THEN 0 ELSE get(m{i}, r{i} - 1) END").alias(f"r{i}") for i in (1, 2)])
+            .groupBy(*keys, *groups, "r1", "r2").agg(*[F.sum(c).alias(c) for c in METRIC_CELLS]))
+
+
+def _below(cells: DataFrame, marks: DataFrame, within, along: str) -> DataFrame:
+    """``marks`` with the sums of the movable cells whose ``along`` lies below theirs."""
+    columns = [*within, along, *[c for c in marks.columns if c not in (*within, along)]]
+    both = (cells.select(*within, along, *MOVABLE, F.lit(1).alias("_cell"))
+            .unionByName(marks.select(*columns, F.lit(0).alias("_cell")), allowMissingColumns=True))
+    before = Window.partitionBy(*within).orderBy(along, "_cell").rowsBetween(Window.unboundedPreceding, 0)
+    sums = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in MOVABLE]
+    return both.select(*columns, "_cell", *sums).filter("_cell = 0").drop("_cell")
+
+
+def candidate_cells(rows: DataFrame, grid: DataFrame, group_cols=(), truth: str = "gender", label: str = "gender_infered",
                     grid_rows: int | None = None) -> DataFrame:
     """The six metric cells per grid key, candidate and group.
 
-    A candidate only moves answered rows (label f or m) into ``u`` where all
-    its thresholds exceed the scores, so the cells are the untuned cells
-    minus the moved counts.  The grid is joined to the compressed counts
-    with the abstention test as join condition: only moved rows are emitted
-    and summed.  ``grid_rows`` is an upper bound on the grid's rows (counted
-    when not given); it decides whether the grid is broadcast.
+    ``rows``: provider, truth, label, s1, s2 and ``group_cols``.  ``grid``:
+    provider, optional further key columns (such as repetition),
+    candidate_id, t1, t2.  The cells are the untuned cells minus what lies
+    below the candidate's thresholds.  A missing threshold has every score
+    below it, missing scores too; with both missing nothing moves.
+    ``grid_rows`` is an upper bound on the grid's rows (counted when not
+    given); it decides whether its thresholds are broadcast.
     """
-    group_cols = list(group_cols)
-    gkeys = [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
-    if grid_rows is None:
-        grid_rows = grid.count()
-    counts = compressed_counts(rows, grid, group_cols, snap, truth, label)
-    base = counts.groupBy(*gkeys, *group_cols).agg(
-        *cell_counts("truth", "label", "n", METRIC_CELLS))
-    movable = counts.filter(F.col("label").isin("f", "m"))
-    moved = (_moved_pairs(movable, grid, gkeys, grid_rows)
-             .groupBy(*gkeys, "candidate_id", *group_cols)
-             .agg(*[F.expr(f"coalesce(sum(CASE WHEN truth = '{t}' AND label = '{lab}' THEN n END), 0)")
-                    .alias(f"_m{t}{lab}") for t in "fm" for lab in "fm"]))
-    # The untuned cells have one row per grid key and group (groups are folds
-    # or subset flags), so they are the side broadcast to the candidates.
-    keyed = grid.select(*gkeys, "candidate_id").join(F.broadcast(base), gkeys)
-    full = keyed.join(moved, gkeys + ["candidate_id"] + group_cols, "left").fillna(
-        0, [f"_m{t}{lab}" for t in "fm" for lab in "fm"])
-    return full.select(
-        *gkeys, "candidate_id", *group_cols,
-        F.expr("ff - _mff").alias("ff"), F.expr("fm - _mfm").alias("fm"),
-        F.expr("fu + _mff + _mfm").alias("fu"),
-        F.expr("mf - _mmf").alias("mf"), F.expr("mm - _mmm").alias("mm"),
-        F.expr("mu + _mmf + _mmm").alias("mu"))
+    groups, keys = list(group_cols), grid_keys(grid)
+    small = (grid.count() if grid_rows is None else grid_rows) <= GRID_BROADCAST_ROWS
+    # Small and read several times below.
+    cells = materialize(grid_cells(rows, grid, groups, small, truth, label))
+    untuned = cells.groupBy(*keys, *groups).agg(*[F.sum(c).alias("_" + c) for c in METRIC_CELLS])
+    place = "CASE WHEN t{0} IS NULL THEN size(l{0}) + 1 ELSE {1} END"
+    placed = (grid.join(_levels(grid, keys), keys)
+              .select(*keys, "candidate_id", *[F.expr(place.format(i, _rank_sql(f"l{i}", f"t{i}"))).alias(f"r{i}") for i in (1, 2)],
+                      F.expr("t1 IS NULL AND t2 IS NULL").alias("_never"))
+              .withColumn("r1", F.expr("CASE WHEN _never THEN 0 ELSE r1 END")).drop("_never"))
+    columns = cells.select(*keys, *groups, "r1").distinct().join(placed.select(*keys, "r2").distinct(), keys)
+    along_second = _below(cells, columns, [*keys, *groups, "r1"], "r2")
+    wanted = placed.join(untuned, keys)
+    moved = _below(along_second, wanted, [*keys, *groups, "r2"], "r1")
+    return moved.select(*keys, "candidate_id", *groups,
+                        *[F.expr(f"_{c} - {c}" if c in MOVABLE else "_" + c + "".join(f" + {m}" for m, to in MOVABLE.items() if to == c)).alias(c)
+                          for c in METRIC_CELLS])
 
 
 def select_candidates(scored: DataFrame, partition_cols, objective: str = "objective",
@@ -222,12 +157,12 @@ def tune(train_test_cells: DataFrame, partition_cols, objective, constraint=None
 
 
 def subset_train_test_cells(rows: DataFrame, grid: DataFrame, is_train: Column, is_test: Column,
-                            snap="auto", grid_rows: int | None = None) -> DataFrame:
+                            grid_rows: int | None = None) -> DataFrame:
     """Train and test cells per candidate for two row subsets that may overlap."""
     flagged = rows.withColumn("_train", F.coalesce(is_train, F.lit(False))).withColumn(
         "_test", F.coalesce(is_test, F.lit(False))).filter(F.col("_train") | F.col("_test"))
-    cells = candidate_cells(flagged, grid, ["_train", "_test"], snap, grid_rows=grid_rows)
-    gkeys = [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
+    cells = candidate_cells(flagged, grid, ["_train", "_test"], grid_rows=grid_rows)
+    gkeys = grid_keys(grid)
     keys = gkeys + ["candidate_id"]
     agg = cells.groupBy(*keys).agg(
         *[F.sum(F.when(F.col("_train"), F.col(c)).otherwise(0)).alias("train_" + c)
@@ -240,13 +175,13 @@ def subset_train_test_cells(rows: DataFrame, grid: DataFrame, is_train: Column,
     return full
 
 
-def fold_train_test_cells(rows: DataFrame, grid: DataFrame, k: int, snap="auto",
+def fold_train_test_cells(rows: DataFrame, grid: DataFrame, k: int,
                           grid_rows: int | None = None) -> DataFrame:
     """Per candidate and fold: test cells are the fold's, train cells are the
     total over folds minus the fold's.  Every fold 0..k-1 is present."""
-    gkeys = [c for c in grid.columns if c not in ("candidate_id", "t1", "t2", "is_default")]
+    gkeys = grid_keys(grid)
     keys = gkeys + ["candidate_id"]
-    cells = candidate_cells(rows, grid, ["fold"], snap, grid_rows=grid_rows)
+    cells = candidate_cells(rows, grid, ["fold"], grid_rows=grid_rows)
     dense = (grid.select(*keys, "t1", "t2",
                          F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
              .join(cells, keys + ["fold"], "left").fillna(0, list(METRIC_CELLS)))

@@ -97,7 +97,7 @@ def drawn_grids(spark: SparkSession, scored: DataFrame, repetitions, n_iter: int
                 method: str, providers=PROVIDER_NAMES) -> DataFrame:
     """Grids drawn from deduplicated scored rows, one per provider and repetition."""
     draws = G.draw_counts(spark, providers, repetitions, n_iter, method)
-    return G.sample_thresholds(_pool(scored), draws)
+    return G.sample_thresholds(G.values_by_range(_pool(scored)), draws)
 
 
 def provider_grids(spark: SparkSession, data_dir: str, n_iter: int = 20, method: str = G.SQUARE,
@@ -126,10 +126,9 @@ GRID_SETTINGS = {
 
 def grid_sizes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Candidates per provider for each sampling setting, after finalizing."""
-    scored = _scored_copy(spark, data_dir)
-    out = None
+    values, out = G.values_by_range(_pool(E.scored_answers(_evaluations(spark, data_dir)))), None
     for setting, (method, n_iter) in GRID_SETTINGS.items():
-        g = drawn_grids(spark, scored, [seed], n_iter, method).groupBy("provider").agg(
+        g = G.sample_thresholds(values, G.draw_counts(spark, PROVIDER_NAMES, [seed], n_iter, method)).groupBy("provider").agg(
             F.count(F.lit(1)).alias("candidates")).withColumn("setting", F.lit(setting))
         out = g if out is None else out.unionByName(g)
     return out.select("setting", "provider", "candidates")
@@ -224,7 +223,7 @@ def cv_settings(spark: SparkSession, data_dir: str, objective: str = "error_with
 def _repeated_cells(spark, data_dir, n_repeat, n_iter, method, k) -> DataFrame:
     """Train and test cells per provider, repetition, fold and drawn candidate."""
     scored = _scored_copy(spark, data_dir)
-    folded = R.stratified_kfold(E.drop_unknown(scored), k=k, seed=SHUFFLE_SEED)
+    folded = R.stratified_kfold(E.drop_unknown(scored), k=k, seed=SHUFFLE_SEED, bucket_bits=R.bucket_bits_for(scored.count()))
     grids = drawn_grids(spark, scored, list(range(n_repeat)), n_iter, method).select(
         "provider", "repetition", "candidate_id", "t1", "t2")
     grid_rows = G.grid_row_bound(len(PROVIDER_NAMES), n_repeat, n_iter, method)
@@ -364,7 +363,7 @@ def confident_errors(spark: SparkSession, data_dir: str, benchmark: str = "bound
     """Wrong answers of each tuned provider, most confident first.
 
     The rank is exact but never sorts a whole provider in one task: rows are
-    bucketed by score (and id within a score) and ranked bucket by bucket.
+    sorted by ranges of score and id.
     """
     rows = _applied(spark, data_dir, "first_name", "last_name", "full_name").filter(
         F.col("benchmark") == benchmark)

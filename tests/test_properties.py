@@ -1,6 +1,5 @@
-"""Property tests on small rows built here: the candidate sweep with and
-without snapping scores to the grid equals a brute-force count, and the
-error metrics obey their algebraic laws."""
+"""Property tests on small rows built here: the candidate sweep equals a
+brute-force count, and the error metrics obey their algebraic laws."""
 
 from collections import Counter
 
@@ -67,31 +66,34 @@ def _frames(spark, rows, grid):
     return rows, grid, spark.createDataFrame(rows, ROW_SCHEMA), spark.createDataFrame(grid, GRID_SCHEMA)
 
 
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 2])
 @SETTINGS
 @given(rows=ROWS, grid=GRIDS)
-def test_candidate_cells_equal_brute_force_with_and_without_snapping(spark, rows, grid):
+def test_candidate_cells_equal_brute_force(spark, broadcast_rows, rows, grid):
+    """Grids above the broadcast bound give the same cells."""
     rows, grid, rdf, gdf = _frames(spark, rows, grid)
-    want = _brute_cells(rows, grid)
-    for snap in (False, True):
-        got = {(r.provider, r.candidate_id): tuple(r[c] for c in M.METRIC_CELLS)
-               for r in SW.candidate_cells(rdf, gdf, snap=snap).collect()}
-        assert got == want, snap
-
-
-@SETTINGS
-@given(rows=ROWS, grid=GRIDS)
-def test_salted_grid_join_equals_brute_force(spark, rows, grid):
-    """A grid above the broadcast bound is joined in salt groups; same cells."""
-    rows, grid, rdf, gdf = _frames(spark, rows, grid)
-    want = _brute_cells(rows, grid)
     saved = SW.GRID_BROADCAST_ROWS
     try:
-        SW.GRID_BROADCAST_ROWS = 2
+        SW.GRID_BROADCAST_ROWS = broadcast_rows
         got = {(r.provider, r.candidate_id): tuple(r[c] for c in M.METRIC_CELLS)
-               for r in SW.candidate_cells(rdf, gdf, snap=False).collect()}
+               for r in SW.candidate_cells(rdf, gdf).collect()}
     finally:
         SW.GRID_BROADCAST_ROWS = saved
-    assert got == want
+    assert got == _brute_cells(rows, grid)
+
+
+@SETTINGS
+@given(rows=ROWS, grids=st.lists(GRIDS, min_size=2, max_size=3))
+def test_grids_of_several_repetitions_equal_brute_force(spark, rows, grids):
+    """Each repetition's cells follow from its own thresholds, fold by fold."""
+    rows = [(i, *r) for i, r in enumerate(rows)]
+    drawn = [(p, r, i, t1, t2) for r, grid in enumerate(grids) for i, (p, t1, t2) in enumerate(grid)]
+    gdf = spark.createDataFrame(drawn, "provider string, repetition int, candidate_id int, t1 double, t2 double")
+    rdf = spark.createDataFrame(rows, ROW_SCHEMA).selectExpr("*", "record_id % 2 AS fold")
+    got = {(r.repetition, r.fold, r.provider, r.candidate_id): tuple(r[c] for c in M.METRIC_CELLS)
+           for r in SW.candidate_cells(rdf, gdf, ["fold"]).collect()}
+    assert got == {(r, fold, *key): cells for r in range(len(grids)) for fold in (0, 1) for key, cells in _brute_cells(
+        [x for x in rows if x[0] % 2 == fold], [(p, i, t1, t2) for p, n, i, t1, t2 in drawn if n == r]).items()}
 
 
 CELLS = st.lists(st.tuples(*[st.integers(0, 30)] * 6), min_size=1, max_size=25)
@@ -127,26 +129,9 @@ def test_abstention_never_falls_as_a_threshold_rises(spark, rows, thresholds):
     grid = [("p1", t, None) for t in thresholds]
     rows = [("p1", *r[1:]) for r in rows]
     _, grid, rdf, gdf = _frames(spark, rows, grid)
-    cells = SW.candidate_cells(rdf, gdf, snap=True).select(
+    cells = SW.candidate_cells(rdf, gdf).select(
         "candidate_id", M.error_unknown().alias("eu")).collect()
     by_id = {r.candidate_id: r.eu for r in cells}
     seq = [by_id[cid] for _, cid, _, _ in grid if cid in by_id]
     seq = [x for x in seq if x is not None]
     assert seq == sorted(seq)
-
-
-def test_snapping_applies_when_work_is_large(spark):
-    """With the bound at zero every sweep snaps; results stay equal."""
-    rows = [(1, "p1", "f", "f", 0.4, None), (2, "p1", "m", "f", 0.6, None),
-            (3, "p1", "m", "m", None, None), (4, "p1", "f", "u", 0.1, None)]
-    grid = [("p1", 0.5, None), ("p1", 0.0, None)]
-    rows_t, grid_t, rdf, gdf = _frames(spark, [r[1:] for r in rows], grid)
-    want = _brute_cells(rows_t, grid_t)
-    saved = SW.SNAP_LIMIT
-    try:
-        SW.SNAP_LIMIT = 0
-        got = {(r.provider, r.candidate_id): tuple(r[c] for c in M.METRIC_CELLS)
-               for r in SW.candidate_cells(rdf, gdf).collect()}
-    finally:
-        SW.SNAP_LIMIT = saved
-    assert got == want
