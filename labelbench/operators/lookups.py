@@ -12,15 +12,17 @@ summary is pre-aggregated before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelbench.functions.names import clean_name_part_sql, title_case_sql
 from labelbench.providers import DICTIONARY, FIRST_LAST, FULL, PROVIDERS, Provider, sql_list
-from labelbench.session import spread
-from labelbench.sources.responses import KEY, key_summary
+from labelbench.session import materialize, spread
+from labelbench.sources.responses import KEY, is_success, key_summary
 
 POS_SPACE, POS_HYPHEN, POS_FIRST, POS_FULL = 0, 1, 2, -1
+# Keys with different latest answers at one time that may be broadcast.
+TIED_BROADCAST_ROWS = 1_000_000
 VARIANT_PROVIDERS = tuple(p.name for p in PROVIDERS.values()
                           if p.variant_rule == "best_evidence")
 
@@ -114,6 +116,56 @@ def _gendered_sql(provider: str = "provider", gender: str = "answer_gender") ->
     return f"coalesce(CASE {whens} ELSE false END, false)"
 
 
+def answer_facts(responses: DataFrame) -> DataFrame:
+    """A per-key summary with gender and evidence of the current answer, but no body.
+
+    Bodies are read where they lie; the shuffle carries a few numbers for each
+    key.  Only keys whose latest answers came at the same time with different
+    bodies need those bodies, since the greater one counts.
+    """
+    read = responses.select(*KEY, "fetched_at", "body", is_success(F.col("body")).alias("ok"))
+    facts = materialize(read.selectExpr(*KEY, "fetched_at", "ok", "xxhash64(body) AS mark", "get_json_object(body, '$.gender') AS _gender",
+                            f"{_evidence_sql()} AS _evidence").groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("ok").alias("n_ok"),
+        F.max(F.when(F.col("ok"), F.struct("fetched_at", "mark", "_gender", "_evidence"))).alias("best"),
+        F.max(F.when(F.col("ok"), F.struct("fetched_at", F.bitwise_not("mark").alias("mark")))).alias("other")))
+    tied = facts.filter("best.mark != ~other.mark").select(*KEY, F.col("best.fetched_at").alias("fetched_at"))
+    if tied.count() <= TIED_BROADCAST_ROWS:
+        tied = F.broadcast(tied)
+    greater = (read.filter("ok").join(tied, [*KEY, "fetched_at"]).groupBy(*KEY).agg(F.max("body").alias("body"))
+               .selectExpr(*KEY, "true AS _tied", "get_json_object(body, '$.gender') AS _g", f"{_evidence_sql()} AS _e"))
+    return facts.join(greater, list(KEY), "left").selectExpr(
+        *KEY, "n_rows", "n_ok", "CAST(NULL AS STRING) AS body", "CASE WHEN _tied THEN _g ELSE best._gender END AS _gender",
+        "CASE WHEN _tied THEN _e ELSE best._evidence END AS _evidence")
+
+
+def answers_as_of(keys: DataFrame, responses: DataFrame, cutoff: str) -> DataFrame:
+    """``keys`` with the summary of the responses fetched strictly before each row's ``cutoff``.
+
+    Questions and answers are merged in the order of key and time and sorted
+    by range over all tasks; running totals then pass over them once.  A key
+    that began in earlier tasks takes over their totals, one small row each,
+    so neither a popular key nor a long log multiplies the work.
+    """
+    ok = is_success(F.col("body"))
+    log = responses.select(*KEY, F.col("fetched_at").alias("_at"), F.lit(1).alias("_answer"), ok.alias("_ok"),
+                           F.when(ok, F.struct("fetched_at", "body")).alias("_best"))
+    asked = keys.withColumns({"_at": F.col(cutoff), "_answer": F.lit(0)})
+    merged = materialize(asked.unionByName(log, allowMissingColumns=True).repartitionByRange(*KEY, "_at", "_answer")
+                         .withColumn("_task", F.spark_partition_id()))
+    totals = {"n_rows": F.sum("_answer"), "n_ok": F.count_if("_ok"), "_best": F.max("_best")}
+    so_far = Window.partitionBy(*KEY, "_task").orderBy("_at", "_answer").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*KEY).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    # A task holds at most one key that began before it.
+    earlier = (merged.groupBy(*KEY, "_task").agg(*[t.alias(c) for c, t in totals.items()])
+               .select(*KEY, "_task", F.sum("n_rows").over(before).alias("_n_rows"), F.sum("n_ok").over(before).alias("_n_ok"),
+                       F.max("_best").over(before).alias("_earlier")).filter("_n_rows > 0"))
+    here = merged.select(*keys.columns, "_task", "_answer", *[t.over(so_far).alias("_b" if c == "_best" else c) for c, t in totals.items()])
+    return (here.filter("_answer = 0").join(F.broadcast(earlier), [*KEY, "_task"], "left")
+            .select(*keys.columns, (F.col("n_rows") + F.coalesce("_n_rows", F.lit(0))).alias("n_rows"),
+                    (F.col("n_ok") + F.coalesce("_n_ok", F.lit(0))).alias("n_ok"), F.greatest("_b", "_earlier")["body"].alias("body")))
+
+
 def with_answer_fields(summary: DataFrame) -> DataFrame:
     """Add the current answer's gender and evidence to a per-key summary.
 
@@ -216,11 +268,11 @@ def resolve(keyed: DataFrame, carry=()) -> DataFrame:
         (~answered & needed_failed).alias("failed"),
         fallback_branch.alias("needs_round2"),
         "k0", "k1", "k2", "kf",
-    )
+    ).withColumn("open_keys", open_keys()).drop("k0", "k1", "k2", "kf")
 
 
-def pending_keys(resolved: DataFrame) -> DataFrame:
-    """Distinct keys still needed and unanswered, with the round they belong to."""
+def open_keys() -> Column:
+    """The keys a resolved row still needs, each with the round it belongs to."""
     def key(k, rnd, cond=F.lit(True)):
         return F.when(cond & k.isNotNull() & ~F.coalesce(k.answered, F.lit(False)),
                       F.struct(k.query_name.alias("query_name"),
@@ -228,11 +280,13 @@ def pending_keys(resolved: DataFrame) -> DataFrame:
                                F.lit(rnd).alias("round")))
     k0, k1, k2, kf = (F.col(c) for c in ("k0", "k1", "k2", "kf"))
     has_mid = k0.isNotNull()
-    keys = F.array(key(kf, 1), key(k0, 1), key(k1, 1), key(k2, 1, ~has_mid),
-                   key(k2, 2, has_mid & F.col("needs_round2")))
-    exploded = resolved.select("provider", F.explode(keys).alias("k")).filter(
-        F.col("k").isNotNull()).select("provider", "k.*")
-    named = exploded.filter(F.col("query_name").isNotNull() & (F.col("query_name") != F.lit("")))
+    return F.array_compact(F.array(key(kf, 1), key(k0, 1), key(k1, 1), key(k2, 1, ~has_mid),
+                                   key(k2, 2, has_mid & F.col("needs_round2"))))
+
+
+def pending_keys(rows: DataFrame) -> DataFrame:
+    """Distinct keys of the ``open_keys`` of rows, with the round they belong to."""
+    named = rows.select("provider", F.explode("open_keys").alias("k")).select("provider", "k.*").filter("query_name <> ''")
     return named.groupBy(*KEY).agg(F.min("round").cast("int").alias("round"))
 
 
@@ -268,24 +322,21 @@ def lookup_dictionary(people: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def keyed_answers(people: DataFrame, responses: DataFrame, providers,
-                  cutoff: str | None = None) -> DataFrame:
+                  cutoff: str | None = None, bodies: bool = True) -> DataFrame:
     """Keys of ``people`` for ``providers`` with their answers.
 
     With ``cutoff`` naming a timestamp column of ``people``, each row only
-    sees responses fetched strictly before its own cutoff (an as-of
-    lookup); the rows are joined to the raw log and summarised per row and
-    key.
+    sees responses fetched strictly before its own cutoff (an as-of lookup).
+    Without ``bodies`` the answers' texts stay out of all shuffles and are
+    null.
     """
     keys = lookup_keys(spread(people, "record_id"), providers)
     responses = spread(responses, *KEY)
-    if cutoff is None:
-        return keys_with_answers(keys, key_summary(responses))
-    k = keys.select("record_id", "provider", "pos", *[c for c in KEY if c != "provider"],
-                    F.col(cutoff).alias("_cutoff"))
-    joined = k.join(responses.select(*KEY, "body", "fetched_at"), list(KEY), "inner")
-    summary = key_summary(joined, F.col("_cutoff"), ("record_id", "pos") + KEY)
-    return _answer_facts(keys.join(with_answer_fields(summary), ["record_id", "pos", *KEY], "left"),
-                         keys.columns)
+    if cutoff is not None:
+        return _answer_facts(with_answer_fields(answers_as_of(keys, responses, cutoff)), keys.columns)
+    if not bodies:
+        return _answer_facts(keys.join(answer_facts(responses), list(KEY), "left"), keys.columns)
+    return keys_with_answers(keys, key_summary(responses))
 
 
 def provider_of(name: str) -> Provider:

@@ -50,6 +50,8 @@ def compare_services(spark: SparkSession, data_dir: str) -> DataFrame:
                   records("true", "n_records"), records("a = truth AND b = truth", "both_right"),
                   records("a = truth AND b != truth", "only_a_right"), records("a != truth AND b = truth", "only_b_right"),
                   records("a != truth AND b != truth", "none_right"), records("a = b", "same_prediction")))
+    listed = spark.createDataFrame(list(combinations(sorted(PROVIDER_NAMES), 2)), "provider_a string, provider_b string")
+    totals = listed.join(totals, ["provider_a", "provider_b"], "left").fillna(0)
     difference = (F.col("only_a_right") - F.col("only_b_right")).cast("double")
     return totals.withColumn("statistic", F.try_divide(difference * difference, F.col("only_a_right") + F.col("only_b_right")))
 

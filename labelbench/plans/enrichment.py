@@ -181,26 +181,37 @@ def dictionary_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- enrichment -----------------------------------------------------------
 
-def enrich(people: DataFrame, responses: DataFrame, dictionary: DataFrame, provider: str,
-           cutoff: str | None = None) -> DataFrame:
-    """Enrich labelled rows with one provider's chosen answer and untuned prediction.
+NO_KEYS = "CAST(array() AS ARRAY<STRUCT<query_name: STRING, query_surname: STRING, round: INT>>)"
+
 
-    ``cutoff`` optionally names a timestamp column of ``people``; each row
-    then sees only responses fetched strictly before it.
+def enrich_all(people: DataFrame, responses: DataFrame, dictionary: DataFrame, providers,
+               cutoff: str | None = None) -> DataFrame:
+    """Labelled rows with each provider's chosen answer, untuned prediction and ``open_keys``.
+
+    One plan looks up the keys of all ``providers``.  ``cutoff`` optionally
+    names a timestamp column of ``people``; each row then sees only responses
+    fetched strictly before it.
     """
-    p = LK.provider_of(provider)
-    base = conform(people)
-    carry = ["origin", *BASE_COLUMNS]
-    if p.lookup_mode == DICTIONARY:
-        d = LK.lookup_dictionary(base, dictionary)
-        out = d.select("record_id", F.lit(provider).alias("provider"), *carry, "api_gender",
-                       F.to_json(F.struct(F.col("api_gender").alias("gender"))).alias("api_body"),
-                       F.lit(True).alias("answered"))
-    else:
-        keyed = LK.keyed_answers(base, responses, [p], cutoff)
-        out = LK.resolve(keyed, carry).select("record_id", "provider", *carry, "api_gender",
-                                               "api_body", "answered")
-    return out.withColumn("gender_infered", untuned_label()).select(*ENRICHED_COLUMNS)
+    asked = [LK.provider_of(p) for p in providers]
+    online = [p for p in asked if p.lookup_mode != DICTIONARY]
+    base, carry, parts = conform(people), ["origin", *BASE_COLUMNS], []
+    if online:
+        keyed = LK.keyed_answers(base, responses, online, cutoff)
+        parts.append(LK.resolve(keyed, carry).select("record_id", "provider", *carry, "api_gender", "api_body", "answered", "open_keys"))
+    for p in asked:
+        if p.lookup_mode == DICTIONARY:
+            parts.append(LK.lookup_dictionary(base, dictionary).select(
+                "record_id", F.lit(p.name).alias("provider"), *carry, "api_gender",
+                F.to_json(F.struct(F.col("api_gender").alias("gender"))).alias("api_body"),
+                F.lit(True).alias("answered"), F.expr(NO_KEYS).alias("open_keys")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.withColumn("gender_infered", untuned_label()).select(*ENRICHED_COLUMNS, "open_keys")
+
+
+def enrich(people: DataFrame, responses: DataFrame, dictionary: DataFrame, provider: str,
+           cutoff: str | None = None) -> DataFrame:
+    """Labelled rows with one provider's chosen answer and untuned prediction."""
+    return enrich_all(people, responses, dictionary, [provider], cutoff).select(*ENRICHED_COLUMNS)
 
 
 def enriched_people(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
@@ -209,12 +220,6 @@ def enriched_people(spark: SparkSession, data_dir: str, provider: str) -> DataFr
                   _dictionary(spark, data_dir, provider), provider)
 
 
-def unanswered_keys(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
-    """The distinct lookup keys that ``provider`` still has to answer."""
-    keyed = LK.keyed_answers(_people(spark, data_dir), _responses(spark, data_dir), [provider])
-    return LK.pending_keys(LK.resolve(keyed)).select(*RS.KEY, "round")
-
-
 def enrich_dataset(spark: SparkSession, data_dir: str, provider: str = "gender_api",
                    location: str | None = None) -> DataFrame:
     """One provider's enriched rows for every labelled person, stored once complete.
@@ -225,10 +230,12 @@ def enrich_dataset(spark: SparkSession, data_dir: str, provider: str = "gender_a
     tells how many rows wait for them.
     """
     location = location or f"{shared_dir(spark)}/enriched-{uuid.uuid4().hex}"
-    rows = materialize(enriched_people(spark, data_dir, provider))
+    found = materialize(enrich_all(_people(spark, data_dir), _responses(spark, data_dir),
+                                   _dictionary(spark, data_dir, provider), [provider]))
+    rows = found.select(*ENRICHED_COLUMNS)
     if not ST.store_if_complete(rows, location, provider):
         report = f"{location}/unanswered/{provider}-{uuid.uuid4().hex}"
-        unanswered_keys(spark, data_dir, provider).write.parquet(report)
+        LK.pending_keys(found).select(*RS.KEY, "round").write.parquet(report)
         warnings.warn(f"{provider} has not answered {rows.filter(~F.col('answered')).count()} rows; "
                       f"their keys are listed in {report}", stacklevel=2)
     return rows
@@ -291,14 +298,14 @@ def read_or_enrich(spark: SparkSession, data_dir: str, provider: str = "gender_a
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lookup keys each response provider still needs."""
     keyed = LK.keyed_answers(_people(spark, data_dir), _responses(spark, data_dir),
-                             RESPONSE_PROVIDERS)
+                             RESPONSE_PROVIDERS, bodies=False)
     return LK.pending_keys(LK.resolve(keyed)).select(*RS.KEY, "round")
 
 
 def enrichment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider: labelled rows answered, failed and missing, and completeness."""
     people = _people(spark, data_dir)
-    keyed = LK.keyed_answers(people, _responses(spark, data_dir), RESPONSE_PROVIDERS)
+    keyed = LK.keyed_answers(people, _responses(spark, data_dir), RESPONSE_PROVIDERS, bodies=False)
     resolved = LK.resolve(keyed)
     counts = resolved.groupBy("provider").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("answered")).alias("n_answered"),

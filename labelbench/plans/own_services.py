@@ -13,7 +13,7 @@ from labelbench.functions.labels import apply_thresholds
 from labelbench.functions.metrics import METRIC_CELLS, all_metric_columns, cell_counts, metric
 from labelbench.operators.lookups import POS_FIRST, keyed_answers
 from labelbench.operators.sweeps import candidate_cells, feasibility, select_candidates
-from labelbench.providers import sql_list
+from labelbench.providers import number_sql, sql_list
 from labelbench.session import materialize, shared_dir
 from labelbench.sources.tables import read_table
 
@@ -41,7 +41,7 @@ class Service:
     def score_sql(self, place: int) -> str:
         if place >= len(self.scores):
             return "CAST(NULL AS DOUBLE)"
-        value = f"try_cast(get_json_object(body, '$.{self.scores[place]}') AS DOUBLE)"
+        value = number_sql(f"get_json_object(body, '$.{self.scores[place]}')")
         return f"CASE WHEN answered THEN coalesce({value}, {float(self.missing)}D) END"
 
 

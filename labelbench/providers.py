@@ -30,15 +30,19 @@ def sql_list(values) -> str:
 _NUMBER = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
-def _as_double(name: str) -> str:
-    """A stored column read as a double; text that is no plain number gives null.
+def number_sql(text: str) -> str:
+    """Text read as a double; what is no plain number gives null.
 
     The pattern keeps out what a cast would accept: ``nan``, ``Infinity``, ``5d``.
     """
-    text = f"CAST(`{name}` AS STRING)"
     return f"CASE WHEN {text} RLIKE '{_NUMBER}' THEN try_cast({text} AS DOUBLE) END"
 
 
+def _as_double(name: str) -> str:
+    """A stored column read as a double."""
+    return number_sql(f"CAST(`{name}` AS STRING)")
+
+
 def _at_most_two(score_columns) -> tuple[str, ...]:
     columns = tuple(score_columns or ())
     if len(columns) > 2:

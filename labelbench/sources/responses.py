@@ -37,9 +37,10 @@ _TEXT_SCHEMA = ", ".join(f"`{name}` string" for name, _, _ in FIELDS)
 def failure_reason(body: Column) -> Column:
     """'null', 'empty', 'malformed' (not a JSON object), 'errmsg', or null if ok."""
     # The parser stops after the first value and accepts single quotes; a body
-    # must be one object from start to end, in double quotes.
+    # must be one object from start to end, in double quotes.  It may repeat a name.
+    strict = F.from_json(body, "`_broken` string", {"columnNameOfCorruptRecord": "_broken", "allowSingleQuotes": "false"})
     keys = F.when((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
-                  & F.try_parse_json(body).isNotNull(), F.json_object_keys(body))
+                  & strict["_broken"].isNull(), F.json_object_keys(body))
     return (
         F.when(body.isNull(), F.lit("null"))
         .when(body == F.lit(""), F.lit("empty"))
@@ -78,26 +79,20 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def key_summary(responses: DataFrame, cutoff: Column | None = None,
-                group_cols=KEY) -> DataFrame:
+def key_summary(responses: DataFrame) -> DataFrame:
     """Per key: number of rows, number of successful rows and the current
     successful ``(fetched_at, body)``.  One aggregation (sort-based, as the
     kept answer is text, so it spills rather than failing on a large
     partition); map-side partial aggregation keeps a hot key from landing in
     one task whole.
-
-    With ``cutoff`` only rows fetched strictly before it are considered.
     """
-    rows = responses
-    if cutoff is not None:
-        rows = rows.filter(F.col("fetched_at") < cutoff)
     ok = is_success(F.col("body"))
     best = F.max(F.when(ok, F.struct(F.col("fetched_at"), F.col("body"))))
-    return rows.groupBy(*group_cols).agg(
+    return responses.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(ok).alias("n_ok"),
         best.alias("_best"),
-    ).select(*group_cols, "n_rows", "n_ok",
+    ).select(*KEY, "n_rows", "n_ok",
              F.col("_best.body").alias("body"), F.col("_best.fetched_at").alias("fetched_at"))
 
 

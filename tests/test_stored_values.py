@@ -1,5 +1,6 @@
 """Values and stores that must survive odd input and interrupted runs."""
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from labelbench.streaming.response_store import ResponseStore
 def test_bodies_must_be_one_json_object(spark):
     # Deliberately broken bodies, made up for this test.
     bodies = ['{"gender":"male"}', ' {"gender":null} ', '{"gender":"male"} x', '{"gender":"male"}}', "{'gender':'male'}",
-              "[1]", "3", '{"gender":"ma', "", None, '{"errmsg":"limit"}', "{}"]
+              "[1]", "3", '{"gender":"ma', "", None, '{"errmsg":"limit"}', "{}",
+              '{"gender":"male","gender":"male"}', '{"gender":"male","errmsg":\'x\'}', '{"a":{"b":[1,"é"]},"gender":"x"}']
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = [r[0] for r in rows.orderBy("i").select(RS.failure_reason(F.col("body"))).collect()]
-    assert got == [None, None, *["malformed"] * 6, "empty", "null", "errmsg", None]
+    assert got == [None, None, *["malformed"] * 6, "empty", "null", "errmsg", None, None, "malformed", None]
 
 
 def test_only_plain_numbers_are_scores(spark):
@@ -71,7 +73,9 @@ def test_streams_read_folders_and_ignore_neighbours(spark, small_dir, scratch):
     for name in ("evaluations", "responses"):
         spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/folders/{name}.parquet")
     incremental_files = f"{scratch}/files"
-    shutil.copytree(small_dir, incremental_files, ignore=lambda _, names: [n for n in names if n.split(".")[0] not in ("evaluations", "responses")])
+    os.mkdir(incremental_files)
+    for name in ("evaluations", "responses"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{incremental_files}/{name}.parquet")
     shutil.copyfile(f"{small_dir}/responses.parquet", f"{incremental_files}/responses_old.parquet")
     shutil.copyfile(f"{small_dir}/evaluations.parquet", f"{incremental_files}/evaluations_old.parquet")
     want = sorted(scorecards.all_errors(spark, small_dir).collect())
