@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from labelbench.llm.staging import if_small, stage
+from labelbench.llm.staging import stage
 from labelbench.llm.text_arrays import mix, text_chunks, utf8, words
 
 LINE = re.compile(r"[^\n.!?]*(?:[.!?]+(?=\s|$)|\n|[.!?]+|$)[^\S\n]*\n?")
@@ -120,12 +120,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     found = stage(docs.mapInArrow(_runs, "run long, doc_id long, key long, start long, end long"), "runs")
     # Most runs occur once; a count of plain numbers sets them aside before places are compared.
     repeated = stage(found.groupBy("run").count().where("count > 1").select("run"), "repeated")
-    found = stage(found.join(if_small(repeated.hint("shuffle_hash"), 500_000), "run"), "found")
+    found = stage(found.join(repeated.hint("shuffle_hash"), "run"), "found")
     firsts = stage(found.groupBy("run").agg(F.min(F.struct("doc_id", "key", "start")).alias("first"))
                    .select("run", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start")), "firsts")
     # Repeated rows bring the same runs again, which the set merges.
-    runs = (found.join(if_small(firsts.hint("shuffle_hash"), 500_000), "run").where("key != first_key or start != first_start")
+    runs = (found.join(firsts.hint("shuffle_hash"), "run").where("key != first_key or start != first_start")
             .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
             .mapInArrow(_merge, "key long, runs array<struct<start:long,end:long>>"))
-    return (docs.join(if_small(stage(runs, "removed"), 500_000), "key", "left").select("doc_id", "text", "runs")
+    return (docs.join(stage(runs, "removed").hint("merge"), "key", "left").select("doc_id", "text", "runs")
             .mapInArrow(_remove, "doc_id long, text string, removed_lines long"))
