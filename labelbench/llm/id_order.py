@@ -44,7 +44,7 @@ def in_id_order(docs: DataFrame, doc_id: str, text: str, rows_per_bucket: int =
                      pa.array(ids[where]), packed.take(pa.array(where))], ["bucket", "tail", "doc_id", "packed"])
 
     return (rows.mapInArrow(deal, "bucket long, tail int, doc_id long, packed binary")
-            .repartition(buckets, "bucket").sortWithinPartitions("bucket", "tail", "doc_id", "packed"))
+            .repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "tail", "doc_id", "packed"))
 
 
 def unpacked(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iterator[tuple[int, list[int], list[int], list[str]]]:

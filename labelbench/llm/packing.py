@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from labelbench.llm.near_duplicates import groups_of
 from labelbench.llm.staging import stage
 from labelbench.llm.text_arrays import text_chunks
-from labelbench.llm.tokens import PieceTokenizer
+from labelbench.llm.tokens import TEXT_BYTES, PieceTokenizer
 
 #: Pieces that one task packs together.
 PIECES_PER_TASK = 200_000
@@ -84,7 +84,7 @@ def fill_windows(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
 def _cut(definition: str, window: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = PieceTokenizer.load(definition)
-        for batch in text_chunks(batches, "text"):
+        for batch in text_chunks(batches, "text", TEXT_BYTES):
             ids, starts = with_end(*tokenizer.encode(batch.column("text")), end_id)
             tokens = np.diff(starts)
             pieces = -(-tokens // window)

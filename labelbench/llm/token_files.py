@@ -1,6 +1,7 @@
 """Token ids stored as canonical Huffman codes, in blocks that decode on their own.
 
-A token file is a Parquet table of blocks in ascending id order.  A block
+A token file is a Parquet table of blocks; read in the order of their names,
+its parts hold the documents in ascending id order.  A block
 holds the ids of consecutive documents: ``doc_ids`` and ``tokens`` (ids per
 document), ``first`` (ids before the block within its ``bucket``), ``codes``
 (the bit stream, as big-endian 16-bit words) and ``checkpoints`` (the bit at
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from labelbench.llm.id_order import in_id_order, or_null, unpacked
 from labelbench.llm.packing import with_end
 from labelbench.llm.staging import if_small, stage
-from labelbench.llm.tokens import PieceTokenizer
+from labelbench.llm.tokens import TEXT_BYTES, PieceTokenizer
 from labelbench.session import shared_dir
 
 LONGEST_CODE = 16
@@ -52,6 +53,8 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     often an id is paid for, which is its code length.
     """
     used = np.flatnonzero(counts)
+    if len(used) > 1 << LONGEST_CODE:
+        raise ValueError(f"{len(used)} different ids do not fit codes of {LONGEST_CODE} bits")
     lengths = np.zeros(len(counts), np.uint8)
     if len(used) < 2:
         lengths[used] = 1
@@ -124,7 +127,7 @@ def _ids(planes: bytes) -> np.ndarray:
 def _tokenize(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, at, first = PieceTokenizer.load(definition), None, 0
-        for bucket, tails, doc_ids, texts in unpacked(batches):
+        for bucket, tails, doc_ids, texts in unpacked(batches, 2 * TEXT_BYTES):
             first = first if bucket == at else 0
             at, n = bucket, tails.index(1) if 1 in tails else len(tails)
             if n:
@@ -202,6 +205,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     lengths = code_lengths(counts)
     with _few_blocks_at_once(spark):
         (ids.mapInArrow(_encode(lengths), f"{schema}, codes binary, checkpoints array<long>")
+         .repartitionByRange("bucket", "first").sortWithinPartitions("bucket", "first")
          .write.option("compression", "none").parquet(f"{path}/blocks"))
     spark.createDataFrame([(lengths.tobytes(),)], "code_lengths binary").write.parquet(f"{path}/code")
 

@@ -18,6 +18,8 @@ from labelbench.llm.text_arrays import _Powers, mix, utf8
 
 #: Different pieces remembered by a process; beyond them it starts afresh.
 REMEMBERED = 1_000_000
+#: Bytes of text to encode at a time; the arrays behind them take some fifty times as much.
+TEXT_BYTES = 1 << 19
 LETTER, NUMBER, SPACE = 1, 2, 3
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: After an apostrophe that starts a piece, these endings belong to it.
@@ -53,7 +55,8 @@ class PieceTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes of known pieces in ascending order, and the number of each.
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.starts = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 17, np.uint32)
 
@@ -98,18 +101,19 @@ class PieceTokenizer:
         ends = np.r_[starts[1:], len(points)]
         hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
         different, where, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) + len(different) > REMEMBERED:
+        if len(self.hashes) + len(different) > REMEMBERED:
             self._forget()
-        known = self.known
-        places = [known.get(h, -1) for h in different.tolist()]
-        new = [i for i, p in enumerate(places) if p < 0]
-        if new:
+        at = np.searchsorted(self.hashes, different)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == different[known]
+        numbers = np.zeros(len(different), np.int64)
+        numbers[known] = self.numbers[at[known]]
+        new = np.flatnonzero(~known)
+        if len(new):
             self._learn([whole[a:b] for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist(), strict=True)])
-            first = len(known)
-            known.update(zip(different[new].tolist(), range(first, first + len(new)), strict=True))
-            for k, i in enumerate(new):
-                places[i] = first + k
-        place = np.array(places)[which]
+            numbers[new] = len(self.hashes) + np.arange(len(new))
+            self.hashes, self.numbers = np.insert(self.hashes, at[new], different[new]), np.insert(self.numbers, at[new], numbers[new])
+        place = numbers[which]
         begin, length = self.starts[place], self.starts[place + 1] - self.starts[place]
         total = np.cumsum(length)
         ids = self.ids[np.repeat(begin - (total - length), length) + np.arange(int(total[-1]))]
@@ -132,7 +136,7 @@ class PieceTokenizer:
         spaced_ids = np.concatenate([np.zeros(0, np.uint32), *many])
         lengths[~spaced] = [len(x) for x in found]
         lengths[spaced] = np.diff(np.r_[np.flatnonzero(self.begins_word[spaced_ids]), len(spaced_ids)])
-        first = len(self.known)
+        first = len(self.hashes)
         while len(self.starts) < first + len(pieces) + 1:
             self.starts = np.r_[self.starts, np.zeros_like(self.starts)]
         ends = self.starts[first] + np.cumsum(lengths)
