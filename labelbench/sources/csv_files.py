@@ -10,13 +10,14 @@ timestamps stay null.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelbench.functions.names import BASE_COLUMNS
-from labelbench.sources.store import PREDICTION, MissingPredictionError, folders_below
+from labelbench.sources.store import PREDICTION, MissingPredictionError
 from labelbench.sources.tables import require_columns
 
 #: How both sides write text.  A fixed line end keeps readers from guessing it.
@@ -55,20 +56,41 @@ def export_csv(evaluated: DataFrame, path: str) -> None:
      .write.partitionBy(*folders).options(**FORMAT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path))
 
 
-def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one folder (or file) of CSV files that share a header.
+def load_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read a folder, a file or a list of CSV files that share a header.
 
     Columns are found by their names in the header, whatever their order; one
     that the header lacks is null, but the base name columns must be there.
     A number or timestamp that cannot be read is an error.
     """
     text = spark.read.options(**FORMAT, multiLine=True).csv(path)
-    require_columns(text.columns, BASE_COLUMNS, f"CSV at {path}")
+    require_columns(text.columns, BASE_COLUMNS, f"CSV at {path if isinstance(path, str) else path[0]}")
     return text.select([_from_text(f, set(text.columns)) for f in schema.fields])
 
 
+def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below ``path``, together where their first lines are equal.
+
+    A header names the base columns, which hardly any other line does, so few
+    lines are compared.  Files without such a line form a group of their own.
+    """
+    lines = spark.read.text(path, lineSep=FORMAT["lineSep"], recursiveFileLookup=True)
+    likely = reduce(Column.__and__, (F.contains("value", F.lit(name)) for name in BASE_COLUMNS))
+    first = (lines.where(likely)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("line"), "value")
+             .groupBy("file").agg(F.min(F.struct("block", "line", "value")).alias("first")).collect())
+    headers = {unquote(row.file).split(":", 1)[1].lstrip("/"): row.first.value for row in first}
+    groups: dict[str | None, list[str]] = {}
+    for file in map(unquote, lines.inputFiles()):
+        groups.setdefault(headers.get(file.split(":", 1)[1].lstrip("/")), []).append(file)
+    return list(groups.values())
+
+
 def load_exported(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read all providers and origins below ``path``, each by its own header."""
-    parts = [load_csv(spark, origin, schema) for provider in folders_below(spark, path)
-             for origin in folders_below(spark, provider)]
+    """Read all providers and origins below ``path``, each file by its own header.
+
+    Files that share a header are read in one scan, however many folders they are in.
+    """
+    parts = [load_csv(spark, files, schema) for files in _by_header(spark, path)]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)

@@ -68,7 +68,8 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def write(self, df: DataFrame, version: int) -> str:
+    def write(self, df: DataFrame, version: int, *folders: str) -> str:
+        """Write ``df`` to a new folder, apart by the columns ``folders`` if given."""
         path = f"{self.location}/{version:010d}-{uuid.uuid4().hex}"
-        df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+        df.select(*[f.name for f in self.schema.fields], *folders).write.parquet(path, partitionBy=list(folders))
         return path

@@ -1,6 +1,7 @@
 """CSV exchange: text and numbers come back unchanged, headers are matched by name."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -49,6 +50,22 @@ def test_columns_are_found_by_name(spark, scratch):
         load_csv(spark, scratch + "/short.csv", SCHEMA)
 
 
+def test_folders_with_one_header_share_a_scan(spark, scratch):
+    export_csv(spark.createDataFrame(list(_rows()), SCHEMA), scratch + "/all")
+    folder = scratch + "/all/provider_folder=other/origin_folder=o"
+    os.makedirs(folder)
+    with open(folder + "/a.csv", "w", encoding="utf-8") as file:
+        file.write("gender,full_name,last_name,middle_name,first_name,record_id\nf,ann roe,roe,,ann,99\n")
+    got = load_exported(spark, scratch + "/all", SCHEMA)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2
+    assert sorted(r.record_id for r in got.collect()) == [*range(len(TEXTS)), 99]
+    assert got.where("record_id = 99").first().last_name == "roe"
+    with open(folder + "/b.csv", "w", encoding="utf-8") as file:
+        file.write("record_id,first_name\n7,ann\n")
+    with pytest.raises(MissingColumnsError):
+        load_exported(spark, scratch + "/all", SCHEMA)
+
+
 def test_export_needs_predictions_and_takes_empty_tables(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     with pytest.raises(MissingPredictionError):

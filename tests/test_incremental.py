@@ -26,6 +26,23 @@ def test_store_is_independent_of_batching_and_replays(spark, small_dir, scratch)
     assert split.quarantined().count() == whole.quarantined().count()
 
 
+def test_a_batch_rewrites_only_its_buckets(spark, small_dir, scratch):
+    log = read_table(spark, small_dir, "responses")
+    store = ResponseStore(spark, scratch + "/store", buckets=8)
+    store.merge(log, "all")
+    before = rows_of(store.state_rows())
+    assert not store.replaced_folders()
+    one = spark.createDataFrame(log.limit(1).collect(), log.schema)
+    store.merge(one, "one")
+    [replaced] = store.replaced_folders()
+    after = rows_of(store.state_rows())
+    assert len(after) == len(before) and len(set(after) - set(before)) == 1
+    # An existing store keeps its number of buckets, and an empty batch rewrites none.
+    again = ResponseStore(spark, scratch + "/store", buckets=3)
+    assert again.merge(log.limit(0), "none")
+    assert again.replaced_folders() == [replaced] and rows_of(again.state_rows()) == after
+
+
 def _deliver(df, dst, name):
     """Write ``df`` as one Parquet file named ``name`` inside ``dst``."""
     tmp = f"{dst}_staging/{name}"
