@@ -35,6 +35,8 @@ PAIRS = (
 LEAST_PAIRS = 12
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Slices of a long string that overlap, so that every window lies in one of them.
+SLICES = f"regexp_extract_all({{}}, '(?=(.{{{{{WINDOW},{255 + WINDOW}}}}})).{{{{1,256}}}}', 1)"
 _SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
 
 
@@ -93,11 +95,18 @@ def _like_words(value: str) -> str:
 
 
 def _random_looking(spans: str) -> Column:
-    """Candidates with enough entropy for their characters that are neither allowed nor made of words."""
+    """Candidates with enough entropy for their characters that are neither allowed nor made of words.
+
+    Reaching a character takes as long as the string before it, so strings are
+    looked at in slices and time grows with their length only.
+    """
+    slices = SLICES.format("x.match")
+    highest = f"array_max(transform({slices}, v -> {_highest_entropy('v')}))"
+    like_words = f"forall({slices}, v -> {_like_words('v')})"
     allowed = " or ".join(f"x.match rlike '{p}'" for p in ALLOWED)
     least, sure = (" ".join(f"when x.match rlike '{p}' then {bits}D" for p, bits in limits.items()) for limits in (LEAST_BITS, SURE_BITS))
-    return F.expr(f"""filter({spans}, x -> if({allowed}, false, element_at(transform(array({_highest_entropy('x.match')}),
-        bits -> (x.match rlike '[0-9]' and bits >= case {sure} end) or (bits >= case {least} end and not {_like_words('x.match')})), 1)))""")
+    return F.expr(f"""filter({spans}, x -> if({allowed}, false, element_at(transform(array({highest}),
+        bits -> (x.match rlike '[0-9]' and bits >= case {sure} end) or (bits >= case {least} end and not {like_words})), 1)))""")
 
 
 def _listed(spans: Column) -> Column:
