@@ -49,7 +49,11 @@ class CuckooIndex:
         return -1
 
     def change(self, digest: bytes, keep_id: int | None, keep_row: int, copies: int) -> None:
-        """Count ``copies`` more (or, if negative, fewer) rows with this digest."""
+        """Count ``copies`` more (or, if negative, fewer) rows with this digest.
+
+        When the row that stays is removed, the next one is not known here:
+        ``keep_id`` and ``keep_row`` become null until it is looked up.
+        """
         slot = self.find(digest)
         if slot < 0:
             if copies > 0:
@@ -59,6 +63,8 @@ class CuckooIndex:
         entry[3] += copies
         if entry[3] <= 0:
             self.marks[slot], self.stored[slot] = 0, None
+        elif entry[2] is None or (keep_row is None and copies > 0) or (copies < 0 and keep_id == entry[1]):
+            entry[1:3] = None, None
         elif copies > 0 and _rank(keep_id, keep_row) < _rank(entry[1], entry[2]):
             entry[1:3] = keep_id, keep_row
 
@@ -111,7 +117,8 @@ def index_digests(changes: DataFrame, rows: int) -> DataFrame:
 
     Pass a former result together with rows for added texts (``copies`` 1)
     and removed ones (``copies`` -1) to maintain an index; a digest leaves it
-    with its last copy.  ``rows`` is the number of changes and sets how many
+    with its last copy.  Where the row that stays was removed, ``keep_row`` is
+    null; ``name_keepers`` finds the next one.  ``rows`` is the number of changes and sets how many
     tasks share the index.  Each task first indexes the rows it reads, so a
     text copied millions of times reaches the shuffle once per task.
     """
@@ -124,6 +131,18 @@ def index_digests(changes: DataFrame, rows: int) -> DataFrame:
             .mapInArrow(_index_rows, ENTRY))
 
 
+def name_keepers(index: DataFrame, live: DataFrame) -> DataFrame:
+    """``index`` with the smallest live id of each digest that lost the row that stays.
+
+    ``live`` holds ``digest, keep_id, keep_row`` of all rows that are left.
+    """
+    lost = index.where("keep_row is null").select("digest", "copies")
+    least = F.min(F.struct(F.col("keep_id").isNull().alias("last"), "keep_id", "keep_row")).alias("least")
+    found = (live.join(lost.select("digest"), "digest", "left_semi").groupBy("digest").agg(least)
+             .select("digest", "least.keep_id", "least.keep_row").join(lost, "digest"))
+    return index.where("keep_row is not null").unionByName(found)
+
+
 def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of equal texts and the row of each that stays.
 
