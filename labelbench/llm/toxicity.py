@@ -2,8 +2,9 @@
 
 A lexicon turns words into symbols; small transducers then read the symbols
 of a clause one after the other: one weakens insults after a negation, one
-weakens what is reported speech, one strengthens insults aimed at someone,
-one turns a threat with a target into a hit as weak as the threat.  Composed, they are a single
+weakens what is reported speech, one finds the targets of threats that come
+before the verb, one strengthens insults aimed at someone, one turns a threat
+with a target into a hit as weak as the threat.  Composed, they are a single
 table that is followed word by word.
 """
 
@@ -27,12 +28,18 @@ LEARNED_FROM = 20_000
 LONGEST_STEM = 8
 MOST_STEMS = 5_000
 
-SYMBOLS = OTHER, INSULT, THREAT, DENIED, TOLD, TOLD_DENIED, TARGET, SUBJECT, TURN, NEGATION, REPORT, HIT = (
-    "other insult threat denied told told_denied target subject turn negation report hit".split())
+SYMBOLS = OTHER, INSULT, THREAT, DENIED, TOLD, TOLD_DENIED, TARGET, OBJECT, SUBJECT, TURN, NEGATION, REPORT, HIT = (
+    "other insult threat denied told told_denied target object subject turn negation report hit".split())
 #: Everyday words of the grammar; insults are learned from labels.
 WORD_LISTS = {
-    THREAT: "kill hurt destroy burn stab shoot beat strangle töten umbringen tuer frapper matar golpear",
-    TARGET: "you your yourself him her them dich dir euch toi te vous ti usted ustedes",
+    # What was done already is no threat, so past forms are left out.
+    THREAT: "kill killing murder murdering hurt hurting destroy destroying burn burning stab stabbing shoot shooting beat beating "
+            "strangle strangling choke choking slaughter slaughtering "
+            "töten töte umbringen erschießen erstechen erwürgen verprügeln tuer tuerai frapper étrangler égorger poignarder "
+            "matar mataré golpear estrangular apuñalar",
+    TARGET: "you your yourself him her them dir toi vous ti usted ustedes",
+    # Targets that also stand before the verb.
+    OBJECT: "te dich euch",
     # Someone who acts, and so is not whom a threat before them is aimed at.
     SUBJECT: "he she they du tu",
     # After these words comes another object, place or clause.
@@ -43,22 +50,33 @@ WORD_LISTS = {
               "mustn't nicht kein keine nie ne pas jamais nunca jamás",
     REPORT: "said says wrote writes called quoted reported sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
+#: Wishes of death, which count as threats with their target.
+WISH = re.compile(r"\b(?:(?:you|he|she|they)(?: all)? (?:should|deserve to|deserves to|ought to)(?: all)?|(?:hope|want) (?:you|he|she|they|him|her|them)(?: all)?(?: to)?)"
+                  r" (?:die|dies)\b")
+#: Contests and chores that sound like threats: beat them at chess, burn them off.
+HARMLESS = re.compile(r"\b(?:beat|burn|destroy|shoot|kill)(?:ing)? (?:you|him|her|them) (?:at|off|down|to it)\b(?! (?:home|school|work|night))")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE = re.compile(r"[^.!?;:\n]+")
 
 #: state, symbol -> next state, symbol, factor; a missing arc keeps state and symbol at factor 1.
 Arcs = dict[tuple[int, str], tuple[int, str, float]]
 NEGATED: Arcs = {**{(s, NEGATION): (3, OTHER, 1.0) for s in range(4)},
-                 **{(s, x): (s - 1, x, 1.0) for s in (1, 2, 3) for x in (OTHER, TARGET, SUBJECT, TURN, REPORT)},
-                 **{(s, INSULT): (s - 1, INSULT, 0.2) for s in (1, 2, 3)},
+                 **{(s, x): (s - 1, x, 1.0) for s in (1, 2, 3) for x in (OTHER, TARGET, OBJECT, SUBJECT, TURN, REPORT)},
+                 **{(s, x): (s - 1, x, 0.2) for s in (1, 2, 3) for x in (INSULT, HIT)},
                  **{(s, THREAT): (s - 1, DENIED, 1.0) for s in (1, 2, 3)}}
 REPORTED: Arcs = {**{(s, REPORT): (1, OTHER, 1.0) for s in (0, 1)},
-                  (1, INSULT): (1, INSULT, 0.3), (1, THREAT): (1, TOLD, 1.0), (1, DENIED): (1, TOLD_DENIED, 1.0)}
+                  (1, INSULT): (1, INSULT, 0.3), (1, HIT): (1, HIT, 0.3), (1, THREAT): (1, TOLD, 1.0), (1, DENIED): (1, TOLD_DENIED, 1.0)}
 AIMED: Arcs = {(0, TARGET): (1, TARGET, 1.0), (0, SUBJECT): (1, SUBJECT, 1.0), (1, INSULT): (1, INSULT, 1.5)}
 #: What a hit weighs after each kind of threat.
 STRENGTHS = {THREAT: 1.0, DENIED: 0.2, TOLD: 0.3, TOLD_DENIED: 0.06}
-#: Words after a threat among which its target must be.
+#: Words after a threat among which its target must be, and words before it.
 REACH = 5
+REACH_BACK = 3
+#: States count the words left in which a threat can follow its target.
+AHEAD: Arcs = {**{(s, OBJECT): (REACH_BACK, TARGET, 1.0) for s in range(REACH_BACK + 1)},
+               **{(s, x): (s - 1, x, 1.0) for s in range(1, REACH_BACK + 1) for x in (OTHER, TARGET, TURN, NEGATION)},
+               **{(s, SUBJECT): (0, SUBJECT, 1.0) for s in range(1, REACH_BACK + 1)},
+               **{(s, kind): (0, HIT, weight) for s in range(1, REACH_BACK + 1) for kind, weight in STRENGTHS.items()}}
 
 
 def _threatened() -> Arcs:
@@ -95,8 +113,11 @@ def compose(*transducers: Arcs) -> dict[tuple[tuple[int, ...], str], tuple[tuple
     return table
 
 
-GRAMMAR = compose(NEGATED, REPORTED, AIMED, THREATENED)
+GRAMMAR = compose(NEGATED, REPORTED, AHEAD, AIMED, THREATENED)
+START = (0, 0, 0, 0, 0)
 THREAT_WEIGHT = 4.0
+#: Stands for a wish of death among the words of a clause.
+WISHED = "deathwish"
 
 
 class Lexicon:
@@ -104,11 +125,11 @@ class Lexicon:
 
     def __init__(self, insults: dict[str, float]):
         self.insults = insults
-        self.symbols = {w: s for s, text in WORD_LISTS.items() for w in text.split()}
+        self.symbols = {w: s for s, text in WORD_LISTS.items() for w in text.split()} | {WISHED: HIT}
         whole = sorted(re.escape(s[:-1]) for s in insults if s[-1] == "$")
         stems = sorted(re.escape(s) for s in insults if s[-1] != "$")
         threats = sorted(re.escape(w) for w, s in self.symbols.items() if s == THREAT)
-        parts = [f"(?:{'|'.join(whole + threats)})(?![^\\W\\d_])", *([f"(?:{'|'.join(stems)})"] if stems else [])]
+        parts = [f"(?:{'|'.join([*whole, *threats, WISHED])})(?![^\\W\\d_])", *([f"(?:{'|'.join(stems)})"] if stems else [])]
         self.telling = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(parts)})")
 
     def read(self, word: str) -> tuple[str, float]:
@@ -119,14 +140,14 @@ class Lexicon:
 
     def score(self, text: str) -> float:
         """Sum over the clauses of ``text`` of what the grammar makes of their words."""
-        text = text.lower().replace("\u2019", "'")
+        text = WISH.sub(WISHED, text.lower().replace("\u2019", "'"))
         total = 0.0
         if not self.telling.search(text):
             return total
         for clause in CLAUSE.finditer(text):
             if self.telling.search(text, *clause.span()):
-                state = (0, 0, 0, 0)
-                for word in WORD.findall(text, *clause.span()):
+                state = START
+                for word in WORD.findall(HARMLESS.sub(" ", clause[0])):
                     symbol, weight = self.read(word)
                     state, symbol, factor = GRAMMAR[state, symbol]
                     if symbol in (INSULT, HIT):
