@@ -2,9 +2,12 @@
 
 Lines are cut further after each sentence, since shared passages often sit
 inside longer lines.  A run counts from three lines or from fifty words on.
-The shortest runs that count are at most three lines long, and together those
-that begin or end at each line cover every longer run, so finding them finds
-every repeated run from end to end.
+The shortest runs that count are at most three lines long and cover every
+longer run.  They are the windows of a winnowing: the line with the smallest
+hash in each is a fingerprint, so every repeated run that counts is certain to
+hold one in all its occurrences.  Where fingerprints meet, matches are extended
+both ways, first to the fingerprint's windows and then over all windows that
+overlap, which finds every repeated run from end to end.
 """
 
 from __future__ import annotations
@@ -55,18 +58,33 @@ def shortest_runs(hashes: np.ndarray, counts: np.ndarray, texts: np.ndarray) ->
     return np.concatenate(firsts), np.repeat([1, 2, 3], [len(x) for x in firsts]), np.concatenate(values)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def window_minima(hashes: np.ndarray, first: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """The line with the smallest hash of each window, the earliest of equal ones."""
+    least = first.copy()
+    for k in (1, 2):
+        at = np.minimum(first + k, len(hashes) - 1)
+        least = np.where((lines > k) & (hashes[at] < hashes[least]), at, least)
+    return least
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each line that is the minimum of some window, with those windows."""
     for batch in text_chunks(batches, "text"):
         cut = [[x for x in LINE.findall(t) if x and not x.isspace()] for t in batch.column("text").fill_null("").to_pylist()]
         sizes = np.array([len(lines) for lines in cut])
         texts = np.repeat(np.arange(len(cut)), sizes)
-        first, lines, hashes = shortest_runs(*line_hashes([x for lines in cut for x in lines]), texts)
-        order = np.argsort(first, kind="stable")
-        first, text = first[order], pa.array(texts[first[order]])
+        hashes, counts = line_hashes([x for lines in cut for x in lines])
+        first, lines, runs = shortest_runs(hashes, counts, texts)
+        least = window_minima(hashes, first, lines)
+        order = np.lexsort((first, least))
+        first, lines, runs, least = first[order], lines[order], runs[order], least[order]
+        opens = np.flatnonzero(np.r_[True, least[1:] != least[:-1]][:len(least)])
         start = first - (np.cumsum(sizes) - sizes)[texts[first]]
+        windows = pa.StructArray.from_arrays([pa.array(runs.view(np.int64)), pa.array(start), pa.array(start + lines)], ["run", "start", "end"])
+        text = pa.array(texts[least[opens]])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes[order].view(np.int64)), batch.column("doc_id").take(text), batch.column("key").take(text),
-             pa.array(start), pa.array(start + lines[order])], ["run", "doc_id", "key", "start", "end"])
+            [pa.array(hashes[least[opens]].view(np.int64)), batch.column("doc_id").take(text), batch.column("key").take(text),
+             pa.ListArray.from_arrays(pa.array(np.r_[opens, len(least)], pa.int32()), windows)], ["fingerprint", "doc_id", "key", "windows"])
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,24 +126,28 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     A run of three or more lines, or of fifty or more words, is removed where
     the same lines stand together earlier, in a document with a smaller id or
-    further up in the same text; its first occurrence stays.  Null text stays
-    null; a text may become empty.  Rows without an id come first; rows that
-    repeat both id and text are treated alike.
+    further up in the same text; its first occurrence stays, also where a
+    later one overlaps it.  Null text stays null; a text may become empty.
+    Rows without an id come first; rows that repeat both id and text are
+    treated alike.
 
-    Only hashes are shuffled.  Each short run is compared with its first
+    Only hashes are shuffled.  Each window is compared with its first
     occurrence, a minimum that is combined before the shuffle, so a passage
     that a third of all documents share gives one match for each.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(doc_id, text).alias("key"))
-    found = stage(docs.mapInArrow(_runs, "run long, doc_id long, key long, start long, end long"), "runs")
-    # Most runs occur once; a count of plain numbers sets them aside before places are compared.
-    repeated = stage(found.groupBy("run").count().where("count > 1").select("run"), "repeated")
-    found = stage(found.join(repeated.hint("shuffle_hash"), "run"), "found")
+    marks = stage(docs.mapInArrow(_fingerprints, "fingerprint long, doc_id long, key long, windows array<struct<run:long,start:long,end:long>>"),
+                  "fingerprints")
+    # Most fingerprints occur once; a count of plain numbers sets them aside before places are compared.
+    repeated = stage(marks.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "repeated")
+    # Lines around a fingerprint differ between its places, so each window looks for the first place that has it whole.
+    found = stage(marks.join(repeated.hint("shuffle_hash"), "fingerprint").select("doc_id", "key", F.inline("windows")), "found")
     firsts = stage(found.groupBy("run").agg(F.min(F.struct("doc_id", "key", "start")).alias("first"))
                    .select("run", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start")), "firsts")
+    begin = F.when(F.col("key") == F.col("first_key"), F.greatest("start", F.expr("first_start + end - start"))).otherwise(F.col("start"))
     # Repeated rows bring the same runs again, which the set merges.
     runs = (found.join(firsts.hint("shuffle_hash"), "run").where("key != first_key or start != first_start")
-            .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+            .groupBy("key").agg(F.collect_set(F.struct(begin.alias("start"), "end")).alias("runs"))
             .mapInArrow(_merge, "key long, runs array<struct<start:long,end:long>>"))
     return (docs.join(stage(runs, "removed").hint("merge"), "key", "left").select("doc_id", "text", "runs")
             .mapInArrow(_remove, "doc_id long, text string, removed_lines long"))
