@@ -24,6 +24,8 @@ from labelbench.llm.text_arrays import distinct, mix, shingles, text_chunks, utf
 PIECES = 3
 #: Shingles of one group that a task compares at once; larger groups are compared block by block.
 GROUP_SHINGLES = 3_000_000
+#: Texts with one signature that a task looks through at once; more of them are dealt out to blocks.
+BLOCK = 8192
 #: Cells of a set's histogram, and smallest element hashes kept of it.
 CELLS, MINIMA = 256, 32
 #: Equal minima, of MINIMA, that put two sets in one group to compare.
@@ -233,7 +235,7 @@ def _possible(near: Similarity):
     groups; links that would join them again are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in groups_of(batches, ["signature"]):
+        for bucket in groups_of(batches, ["signature", "block1", "block2"]):
             ids, group, sizes = (bucket.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles"))
             order = np.argsort(sizes, kind="stable")
             ids, group, sizes = ids[order], group[order].copy(), sizes[order]
@@ -254,6 +256,28 @@ def _possible(near: Similarity):
     return run
 
 
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Deal the texts of each signature to pairs of blocks in which all from different groups meet.
+
+    ``placed`` has ``signature, doc_id, component``.  The texts of a
+    signature's largest group lie in blocks of their own, which meet only the
+    blocks of the others: however many near copies share a signature, they
+    are not compared with each other here.  A signature with few texts has
+    one pair of blocks.
+    """
+    sizes = (placed.groupBy("signature", "component").count().groupBy("signature")
+             .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n"))
+             .where("n > most.count")
+             .selectExpr("signature", "most.component as largest", f"ceil((n - most.count) / {BLOCK}) as others",
+                         f"ceil(most.count / {BLOCK}) as own"))
+    return (placed.join(sizes, "signature").withColumn("hash", F.xxhash64("doc_id"))
+            .withColumn("mine", F.expr("if(component = largest, others + pmod(hash, own), pmod(hash, others))"))
+            .withColumn("other", F.explode(F.expr("if(component = largest, sequence(0L, others - 1), "
+                                                  "array_except(sequence(0L, others + own - 1), array(mine)))")))
+            .select("signature", F.least("mine", "other").alias("block1"), F.greatest("mine", "other").alias("block2"),
+                    "doc_id", "component"))
+
+
 def links_within(docs: DataFrame, members: DataFrame, words_each: int, near: Similarity) -> DataFrame:
     """Links ``a, b`` that join the similar texts of each group, all compared in full.
 
@@ -322,12 +346,11 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
                  .where(F.expr(equal) >= ALIKE).select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
         alike = stage(alike, "alike")
         group = stage(components(alike), "groups")
-        placed = (shared.select("signature", "doc_id").join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id"))
-                  .withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
-                  .where("low != high").select("signature", "doc_id", "component"))
-        pairs = stage(placed.join(sketch.select("doc_id", "n_shingles", "cells"), "doc_id")
-                      .repartition("signature").sortWithinPartitions("signature")
+        placed = stage(shared.select("signature", "doc_id").join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                       .withColumn("component", F.coalesce("component", "doc_id")), "placed")
+        key = ["signature", "block1", "block2"]
+        pairs = stage(_meetings(placed).join(sketch.select("doc_id", "n_shingles", "cells"), "doc_id")
+                      .repartition(*key).sortWithinPartitions(*key)
                       .mapInArrow(_possible(near), "a long, b long").distinct(), "pairs")
         if not pairs.isEmpty():
             group = stage(components(alike.unionByName(pairs)), "groups")

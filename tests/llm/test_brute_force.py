@@ -4,6 +4,9 @@ import random
 import string
 import time
 
+import pytest
+
+from labelbench.llm import near_duplicates
 from labelbench.llm.exact_duplicates import index_digests, name_keepers
 from labelbench.llm.repeated_lines import LEAST_WORDS, drop_repeated_lines
 from labelbench.llm.secret_spans import find_secrets
@@ -58,3 +61,29 @@ def test_removing_the_row_that_stays_names_the_next(spark):
     changed = index_digests(index.unionByName(spark.createDataFrame(gone, schema)), 6)
     named = name_keepers(changed, spark.createDataFrame(left, schema))
     assert sorted((bytes(r.digest)[:1], r.keep_id, r.copies) for r in named.collect()) == [(b"a", 4, 2), (b"b", 1, 1)]
+
+
+@pytest.mark.parametrize("block", [3, 8192])
+def test_similar_texts_equal_a_comparison_of_all(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    draw = random.Random(3)
+    texts = []
+    for _ in range(12):
+        base = draw.choices("a b c d e f g h".split(), k=draw.randint(1, 60))
+        for _ in range(draw.randint(1, 14)):
+            base = [draw.choice("xyz") if draw.random() < 0.02 else w for w in base]
+            texts.append(" ".join(base))
+    texts += ["", None, "A b", "a B"]
+    sets = []
+    for t in texts:
+        words = (t or "").lower().split()
+        sets.append({tuple(words[i:i + 2]) for i in range(max(len(words) - 1, 1))} if words else set())
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and 100 * len(a & b) >= 80 * len(a | b):
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = near_duplicates.link_similar(docs, words_each=2, percent=80)
+    assert sorted(got.collect()) == [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True))]
