@@ -23,7 +23,7 @@ from labelbench.llm.text_arrays import distinct, mix, shingles, text_chunks, utf
 
 PIECES = 3
 #: Shingles of one group that a task compares at once; larger groups are compared block by block.
-GROUP_SHINGLES = 3_000_000
+GROUP_SHINGLES = 1_000_000
 #: Texts with one signature that a task looks through at once; more of them are dealt out to blocks.
 BLOCK = 8192
 #: Cells of a set's histogram, and smallest element hashes kept of it.
@@ -176,13 +176,27 @@ def similar_links(values: np.ndarray, rows: np.ndarray, n_rows: int, near: Simil
     if not len(values):
         return root
     _, element, count = np.unique(values, return_inverse=True, return_counts=True)
-    order = np.lexsort((element, count[element], rows))
-    element = element[order]
+    element = element.astype(np.int32)
+    element = element[np.lexsort((element, count[element], rows))]
     sizes = np.bincount(rows, minlength=n_rows)
     first = np.cumsum(sizes) - sizes
     member = np.zeros(len(count), bool)
     seen: dict[int, list[int]] = {}
+    # The first set met at each element, and whether all sets met there are in its component.
+    earliest, joined = np.full(len(count), -1), np.ones(len(count), bool)
     common = count > 1
+
+    def link(x: int, others: np.ndarray) -> None:
+        """Join set ``x``, the one marked in ``member``, with those of ``others`` that are similar."""
+        n, m = sizes[x], sizes[others]
+        others = others[(100 * m >= near.percent * n) & (100 * n >= near.percent * m)]
+        while len(others := others[root[others] != root[x]]):
+            some, others = others[:16], others[16:]
+            both = np.array([np.count_nonzero(member[element[first[y]:first[y] + sizes[y]]]) for y in some])
+            for y in some[100 * both >= near.percent * (n + sizes[some] - both)]:
+                if root[y] != root[x]:
+                    root[root == max(root[x], root[y])] = min(root[x], root[y])
+
     # Sets with the fewest rare elements come first: others of their kind then meet them at once.
     rare = np.bincount(rows, weights=1.0 / count[element], minlength=n_rows) / np.maximum(sizes, 1)
     for x in np.argsort(rare, kind="stable").tolist():
@@ -191,21 +205,21 @@ def similar_links(values: np.ndarray, rows: np.ndarray, n_rows: int, near: Simil
             continue
         mine = element[first[x]:first[x] + n]
         prefix = mine[:n - -(-near.percent * n // 100) + 1]
-        prefix = prefix[common[prefix]].tolist()
-        met = [seen[e] for e in prefix if e in seen]
-        if met:
-            others = np.unique(np.concatenate([np.array(m) for m in met]))
-            m = sizes[others]
-            others = others[(100 * m >= near.percent * n) & (100 * n >= near.percent * m)]
+        prefix = prefix[common[prefix]]
+        met = prefix[earliest[prefix] >= 0]
+        if len(met):
             member[mine] = True
-            while len(others := others[root[others] != root[x]]):
-                some, others = others[:64], others[64:]
-                both = np.array([np.count_nonzero(member[element[first[y]:first[y] + sizes[y]]]) for y in some])
-                for y in some[100 * both >= near.percent * (n + sizes[some] - both)]:
-                    if root[y] != root[x]:
-                        root[root == max(root[x], root[y])] = min(root[x], root[y])
+            link(x, np.unique(earliest[met]))
+            # Near copies have joined by now; the rest is looked up only where another component may be met.
+            apart = met[~joined[met] | (root[earliest[met]] != root[x])].tolist()
+            if apart:
+                others = [np.array(seen[e]) for e in apart]
+                link(x, np.unique(np.concatenate(others)))
+                joined[apart] = [bool((root[y] == root[y[0]]).all()) for y in others]
             member[mine] = False
-        for e in prefix:
+            joined[met] &= root[earliest[met]] == root[x]
+        earliest[prefix[earliest[prefix] < 0]] = x
+        for e in prefix.tolist():
             seen.setdefault(e, []).append(x)
     return root
 
