@@ -6,6 +6,9 @@ import os
 
 from pyspark.sql import SparkSession
 
+#: Stored bytes that :func:`spread` deals to one task; sorted rows take about thirty times as much memory.
+BYTES_PER_TASK = 4 << 20
+
 
 def local_session(cores: int | str = "*", app: str = "labelbench", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -63,6 +66,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def spread_tasks(df) -> int | None:
+    """Tasks over which :func:`spread` deals ``df``; none if it is left alone."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    per_scan = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return None if size >= cores * per_scan else max(cores, -(-size // BYTES_PER_TASK))
+
+
 def spread(df, *keys):
     """Hash-partition ``df`` by ``keys`` when it has fewer partitions than the
     cluster has cores.
@@ -70,15 +83,11 @@ def spread(df, *keys):
     Small inputs stored as one file scan as one task; spreading them lets
     the per-row work that follows (JSON parsing, name cleaning) use every
     core, and partitioning by the key of the next aggregation lets that
-    aggregation reuse it.  Large inputs already have many partitions and are
-    left alone, so this never adds a shuffle at scale.  The planner's size
-    estimate decides, so no job runs.
+    aggregation reuse it.  Joins and aggregations keep this partitioning, so
+    there is one task for every :data:`BYTES_PER_TASK` at least, and what a
+    task sorts does not grow with the input.  Large inputs already have many
+    partitions and are left alone, so this never adds a shuffle at scale.
+    The planner's size estimate decides, so no job runs.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    per_task = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    if size >= target * per_task:
-        return df
-    return df.repartition(target, *keys)
+    tasks = spread_tasks(df)
+    return df if tasks is None else df.repartition(tasks, *keys)
