@@ -1,6 +1,7 @@
 """Tasks stay small when tables grow: how rows are dealt before they are sorted."""
 
 from labelbench import session
+from labelbench.operators import evaluated as E
 from labelbench.sources.tables import read_table
 
 
@@ -10,3 +11,9 @@ def test_larger_tables_are_spread_over_more_tasks(spark, small_dir, monkeypatch)
     assert session.spread(responses, "provider").rdd.getNumPartitions() == cores
     monkeypatch.setattr(session, "BYTES_PER_TASK", 1000)
     assert session.spread(responses, "provider").rdd.getNumPartitions() > 2 * cores
+
+
+def test_distinct_answers_of_larger_tables_use_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 1000)
+    rows = E.distinct_answers(read_table(spark, small_dir, "evaluations"), "gender", "full_name")
+    assert session.materialize(rows).rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
