@@ -331,7 +331,8 @@ def keyed_answers(people: DataFrame, responses: DataFrame, providers,
     null.
     """
     keys = lookup_keys(spread(people, "record_id"), providers)
-    responses = spread(responses, *KEY)
+    names = [p if isinstance(p, str) else p.name for p in providers]
+    responses = spread(responses.filter(F.col("provider").isin(names)), *KEY)
     if cutoff is not None:
         return _answer_facts(with_answer_fields(answers_as_of(keys, responses, cutoff)), keys.columns)
     if not bodies:

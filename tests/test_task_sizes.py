@@ -2,6 +2,7 @@
 
 from labelbench import session
 from labelbench.operators import evaluated as E
+from labelbench.operators import lookups as LK
 from labelbench.sources.tables import read_table
 
 
@@ -17,3 +18,8 @@ def test_distinct_answers_of_larger_tables_use_more_tasks(spark, small_dir, monk
     monkeypatch.setattr(session, "BYTES_PER_TASK", 1000)
     rows = E.distinct_answers(read_table(spark, small_dir, "evaluations"), "gender", "full_name")
     assert session.materialize(rows).rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_lookups_read_only_the_answers_of_their_providers(spark, small_dir):
+    found = LK.keyed_answers(read_table(spark, small_dir, "people"), read_table(spark, small_dir, "responses"), ["gender_api"])
+    assert "EqualTo(provider,gender_api)" in found._jdf.queryExecution().executedPlan().toString()
