@@ -1,11 +1,23 @@
 """Tasks stay small when tables grow: how rows are dealt before they are sorted."""
 
+import glob
+
+import pytest
+
 from labelbench import session
 from labelbench.operators import evaluated as E
 from labelbench.operators import lookups as LK
+from labelbench.sources.store import write_evaluated
 from labelbench.sources.tables import read_table
 
 
+@pytest.fixture()
+def evaluated(spark):
+    """Rows of two origins, dealt over eight tasks."""
+    return spark.range(800).repartition(8).selectExpr(
+        "id AS record_id", "'gender_api' AS provider", "CASE WHEN id % 2 = 0 THEN 'a' ELSE 'b' END AS origin", "'f' AS gender_infered")
+
+
 def test_larger_tables_are_spread_over_more_tasks(spark, small_dir, monkeypatch):
     responses = read_table(spark, small_dir, "responses")
     cores = spark.sparkContext.defaultParallelism
@@ -23,3 +35,8 @@ def test_distinct_answers_of_larger_tables_use_more_tasks(spark, small_dir, monk
 def test_lookups_read_only_the_answers_of_their_providers(spark, small_dir):
     found = LK.keyed_answers(read_table(spark, small_dir, "people"), read_table(spark, small_dir, "responses"), ["gender_api"])
     assert "EqualTo(provider,gender_api)" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_rows_are_gathered_by_folder(evaluated, scratch):
+    write_evaluated(evaluated, scratch + "/stored")
+    assert len(glob.glob(scratch + "/stored/*/*/*.parquet")) == 2
