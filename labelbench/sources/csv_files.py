@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelbench.functions.names import BASE_COLUMNS
-from labelbench.sources.store import PREDICTION, MissingPredictionError
+from labelbench.sources.store import PREDICTION, MissingPredictionError, by_folder
 from labelbench.sources.tables import require_columns
 
 #: How both sides write text.  A fixed line end keeps readers from guessing it.
@@ -52,7 +52,7 @@ def export_csv(evaluated: DataFrame, path: str) -> None:
     if PREDICTION not in evaluated.columns:
         raise MissingPredictionError(f"refusing to export an evaluated table without a {PREDICTION!r} column")
     folders = {"provider_folder": F.col("provider"), "origin_folder": F.col("origin")}
-    (evaluated.select([_as_text(f) for f in evaluated.schema.fields]).withColumns(folders)
+    (by_folder(evaluated.select([_as_text(f) for f in evaluated.schema.fields]).withColumns(folders), folders)
      .write.partitionBy(*folders).options(**FORMAT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path))
 
 

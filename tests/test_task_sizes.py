@@ -7,6 +7,7 @@ import pytest
 from labelbench import session
 from labelbench.operators import evaluated as E
 from labelbench.operators import lookups as LK
+from labelbench.sources.csv_files import export_csv
 from labelbench.sources.store import write_evaluated
 from labelbench.sources.tables import read_table
 
@@ -40,3 +41,8 @@ def test_lookups_read_only_the_answers_of_their_providers(spark, small_dir):
 def test_stored_rows_are_gathered_by_folder(evaluated, scratch):
     write_evaluated(evaluated, scratch + "/stored")
     assert len(glob.glob(scratch + "/stored/*/*/*.parquet")) == 2
+
+
+def test_exported_rows_are_gathered_by_folder(evaluated, scratch):
+    export_csv(evaluated, scratch + "/exported")
+    assert len(glob.glob(scratch + "/exported/*/*/*.csv")) == 2
