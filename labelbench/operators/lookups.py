@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from labelbench.functions.names import clean_name_part_sql, title_case_sql
 from labelbench.providers import DICTIONARY, FIRST_LAST, FULL, PROVIDERS, Provider, sql_list
-from labelbench.session import materialize, spread
+from labelbench.session import materialize, spread, spread_tasks
 from labelbench.sources.responses import KEY, is_success, key_summary
 
 POS_SPACE, POS_HYPHEN, POS_FIRST, POS_FULL = 0, 1, 2, -1
@@ -332,11 +332,15 @@ def keyed_answers(people: DataFrame, responses: DataFrame, providers,
     """
     keys = lookup_keys(spread(people, "record_id"), providers)
     names = [p if isinstance(p, str) else p.name for p in providers]
-    responses = spread(responses.filter(F.col("provider").isin(names)), *KEY)
+    log = responses.filter(F.col("provider").isin(names))
+    responses = spread(log, *KEY)
     if cutoff is not None:
         return _answer_facts(with_answer_fields(answers_as_of(keys, responses, cutoff)), keys.columns)
     if not bodies:
-        return _answer_facts(keys.join(answer_facts(responses), list(KEY), "left"), keys.columns)
+        facts, tasks = answer_facts(responses), spread_tasks(log)
+        if tasks is not None:  # else the join gathers both sides in few tasks again
+            keys, facts = keys.repartition(tasks, *KEY), facts.repartition(tasks, *KEY)
+        return _answer_facts(keys.join(facts, list(KEY), "left"), keys.columns)
     return keys_with_answers(keys, key_summary(responses))
 
 

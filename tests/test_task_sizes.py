@@ -33,6 +33,13 @@ def test_distinct_answers_of_larger_tables_use_more_tasks(spark, small_dir, monk
     assert session.materialize(rows).rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("bodies", [True, False])
+def test_lookups_in_larger_logs_use_more_tasks(spark, small_dir, monkeypatch, bodies):
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 1000)
+    found = LK.keyed_answers(read_table(spark, small_dir, "people"), read_table(spark, small_dir, "responses"), ["gender_api"], bodies=bodies)
+    assert session.materialize(found).rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+
+
 def test_lookups_read_only_the_answers_of_their_providers(spark, small_dir):
     found = LK.keyed_answers(read_table(spark, small_dir, "people"), read_table(spark, small_dir, "responses"), ["gender_api"])
     assert "EqualTo(provider,gender_api)" in found._jdf.queryExecution().executedPlan().toString()
