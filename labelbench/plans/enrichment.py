@@ -320,12 +320,17 @@ def enrichment_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refreshed(people: DataFrame, responses: DataFrame, dictionary: DataFrame,
-              requests: DataFrame, provider: str) -> DataFrame:
+              requests: DataFrame, provider: str, evaluated: DataFrame | None = None) -> DataFrame:
     """Requested records resolved twice: with the answers fetched before the
-    (latest) request and with all answers."""
+    (latest) request and with all answers.  ``evaluated`` gives the latter for
+    all ``people`` where they are resolved already."""
     latest = requests.groupBy("record_id").agg(F.max("requested_at").alias("requested_at"))
     targets = people.join(latest, "record_id", "inner")
-    now = enrich(targets, responses, dictionary, provider).select(
+    if evaluated is None:
+        now = enrich(targets, responses, dictionary, provider)
+    else:
+        now = evaluated.join(latest, "record_id", "left_semi")
+    now = now.select(
         "record_id", "provider", "api_gender", "gender_infered", "api_body")
     if LK.provider_of(provider).lookup_mode == DICTIONARY:
         before = now.select("record_id", F.col("api_gender").alias("previous_api_gender"),
@@ -364,10 +369,11 @@ def refresh_records(spark: SparkSession, data_dir: str, provider: str = "gender_
     predictions replaced, is written to ``location`` (default: a fresh folder
     under the shared one).
     """
+    evaluated = materialize(enriched_people(spark, data_dir, provider))
     r = materialize(refreshed(_people(spark, data_dir), _responses(spark, data_dir),
                               _dictionary(spark, data_dir, provider),
-                              read_table(spark, data_dir, "refresh_requests"), provider))
-    replace_records(enriched_people(spark, data_dir, provider), r,
+                              read_table(spark, data_dir, "refresh_requests"), provider, evaluated))
+    replace_records(evaluated, r,
                     location or f"{shared_dir(spark)}/refreshed-{uuid.uuid4().hex}")
     return r.drop("api_body")
 

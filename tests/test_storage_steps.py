@@ -83,3 +83,11 @@ def test_write_evaluated_twice_in_one_session(spark, small_dir):
     assert first.columns == second.columns
     assert first.columns.count("gender_infered") == 1
     assert first.count() == second.count()
+
+
+def test_refresh_looks_everyone_up_once(spark, small_dir, monkeypatch):
+    """Only the requested records are looked up again, as of their requests."""
+    cutoffs, real = [], EN.enrich_all
+    monkeypatch.setattr(EN, "enrich_all", lambda *tables: cutoffs.append(tables[-1]) or real(*tables))
+    EN.refresh_records(spark, small_dir)
+    assert cutoffs == [None, "requested_at"]
