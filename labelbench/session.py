@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-#: Stored bytes that :func:`spread` deals to one task; sorted rows take about thirty times as much memory.
+#: Stored bytes that :func:`spread` deals to one task; lookups sort up to a hundred times as much.
 BYTES_PER_TASK = 4 << 20
 
 
