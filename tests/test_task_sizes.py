@@ -35,6 +35,12 @@ def test_distinct_answers_of_larger_tables_use_more_tasks(spark, small_dir, monk
     assert session.materialize(rows).rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
 
 
+def test_repetitive_rows_are_spread_by_their_number(spark, scratch, monkeypatch):
+    spark.range(5000).selectExpr("id AS record_id", "'gender_api' AS provider").coalesce(1).write.parquet(scratch + "/rows")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    assert session.spread(spark.read.parquet(scratch + "/rows"), "record_id").rdd.getNumPartitions() == 50
+
+
 @pytest.mark.parametrize("bodies", [True, False])
 def test_lookups_in_larger_logs_use_more_tasks(spark, small_dir, monkeypatch, bodies):
     monkeypatch.setattr(session, "BYTES_PER_TASK", 1000)
