@@ -337,11 +337,12 @@ def lookup_dictionary(people: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def lookup_tasks(people: DataFrame, responses: DataFrame, providers) -> int:
     """Tasks for a lookup, in which every row of ``people`` is repeated for each provider."""
-    return tasks_for(people.sparkSession, stored_size(people) * len(providers) + stored_size(responses))
+    return tasks_for(people.sparkSession, stored_size(people) * len(providers) + stored_size(responses),
+                     people.count() * len(providers) + responses.count())
 
 
 def keyed_answers(people: DataFrame, responses: DataFrame, providers,
-                  cutoff: str | None = None, bodies: bool = True) -> DataFrame:
+                  cutoff: str | None = None, bodies: bool = True, tasks: int | None = None) -> DataFrame:
     """Keys of ``people`` for ``providers`` with their answers.
 
     ``answered``: the key has a successful row (an empty query name never
@@ -350,9 +351,9 @@ def keyed_answers(people: DataFrame, responses: DataFrame, providers,
     With ``cutoff`` naming a timestamp column of ``people``, each row only
     sees responses fetched strictly before its own cutoff (an as-of lookup).
     Without ``bodies`` the answers' texts stay out of all shuffles and are
-    null.
+    null.  ``tasks`` is what :func:`lookup_tasks` gives, if known already.
     """
-    tasks = lookup_tasks(people, responses, providers)
+    tasks = tasks or lookup_tasks(people, responses, providers)
     keys = lookup_keys(people.repartition(tasks, "record_id"), providers)
     names = [p if isinstance(p, str) else p.name for p in providers]
     responses = spread(responses.filter(F.col("provider").isin(names)), *KEY)
@@ -365,8 +366,9 @@ def keyed_answers(people: DataFrame, responses: DataFrame, providers,
 def chosen_answers(people: DataFrame, responses: DataFrame, providers, carry=(),
                    cutoff: str | None = None, bodies: bool = True) -> DataFrame:
     """The answer chosen for each row of ``people`` and provider, see :func:`keyed_answers` and :func:`resolve`."""
-    keyed = keyed_answers(people, responses, providers, cutoff, bodies)
-    return resolve(keyed.repartition(lookup_tasks(people, responses, providers), "record_id", "provider"), carry)
+    tasks = lookup_tasks(people, responses, providers)
+    keyed = keyed_answers(people, responses, providers, cutoff, bodies, tasks)
+    return resolve(keyed.repartition(tasks, "record_id", "provider"), carry)
 
 
 def provider_of(name: str) -> Provider:

@@ -41,6 +41,13 @@ def test_repetitive_rows_are_spread_by_their_number(spark, scratch, monkeypatch)
     assert session.spread(spark.read.parquet(scratch + "/rows"), "record_id").rdd.getNumPartitions() == 50
 
 
+def test_lookups_of_many_rows_use_more_tasks(spark, small_dir, monkeypatch):
+    people, responses = (read_table(spark, small_dir, name) for name in ("people", "responses"))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    rows = 2 * people.count() + responses.count()
+    assert LK.lookup_tasks(people, responses, ["gender_api", "namsor"]) == -(-rows // 100)
+
+
 @pytest.mark.parametrize("bodies", [True, False])
 def test_lookups_in_larger_logs_use_more_tasks(spark, small_dir, monkeypatch, bodies):
     monkeypatch.setattr(session, "BYTES_PER_TASK", 1000)
