@@ -13,8 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at a time; a longer text is handled alone.
-CHUNK_BYTES = 1 << 21
+#: Bytes of text handled at a time, with arrays of eight times the size; a longer text is handled alone.
+CHUNK_BYTES = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
@@ -96,7 +96,9 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     closes[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
     up, down = _Powers.to(n)
-    sums = np.cumsum(_BYTE[data] * up[:n])
+    sums = _BYTE[data]
+    sums *= up[:n]
+    sums = np.cumsum(sums, out=sums)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     hashes = mix((sums[ends] - before) * down[starts])
     return hashes, np.searchsorted(offsets, starts, side="right") - 1
