@@ -98,13 +98,18 @@ def encode_ids(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple
     return words.astype(">u2"), at[::CHECKPOINT]
 
 
-def decode_ids(words: np.ndarray, checkpoints: np.ndarray, count: int, lengths: np.ndarray) -> np.ndarray:
-    """The ids of a block.  Each step looks up the next id after every checkpoint."""
+def first_ids(lengths: np.ndarray) -> np.ndarray:
+    """The id whose code begins each run of LONGEST_CODE bits."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
     fill = np.left_shift(1, LONGEST_CODE - lengths[order].astype(np.int64))
     symbols = np.zeros(1 << LONGEST_CODE, np.uint32)
     symbols[:fill.sum()] = np.repeat(order, fill)
+    return symbols
+
+
+def decode_ids(words: np.ndarray, checkpoints: np.ndarray, count: int, lengths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The ids of a block, with ``symbols`` from ``first_ids``.  Each step looks up the next id after every checkpoint."""
     double = np.r_[words.astype(np.int64), 0, 0]
     double = double[:-1] << 16 | double[1:]
     at, out = checkpoints.astype(np.int64), np.zeros((CHECKPOINT, len(checkpoints)), np.uint32)
@@ -125,28 +130,42 @@ def _ids(planes: bytes) -> np.ndarray:
 
 
 def _tokenize(definition: str, end_id: int):
+    """Blocks of ids, and after them a row with ``counts``, how often the task met each id."""
+    names = ["bucket", "first", "doc_ids", "tokens", "ids", "counts"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, at, first = PieceTokenizer.load(definition), None, 0
-        for bucket, tails, doc_ids, texts in unpacked(batches, 2 * TEXT_BYTES):
+        tokenizer, at, first, total = PieceTokenizer.load(definition), None, 0, np.zeros(0, np.int64)
+        for bucket, tails, doc_ids, texts in unpacked(batches, TEXT_BYTES):
             first = first if bucket == at else 0
             at, n = bucket, tails.index(1) if 1 in tails else len(tails)
             if n:
                 ids, starts = with_end(*tokenizer.encode(pa.array(texts[:n], pa.string())), end_id)
+                total = _added(total, np.bincount(ids))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([bucket]), pa.array([first]), pa.array([or_null(doc_ids[:n]).to_pylist()], pa.list_(pa.int64())),
-                     pa.array([np.diff(starts).tolist()], pa.list_(pa.int64())), pa.array([_planes(ids)], pa.binary())],
-                    ["bucket", "first", "doc_ids", "tokens", "ids"])
+                     pa.array([np.diff(starts).tolist()], pa.list_(pa.int64())), pa.array([_planes(ids)], pa.binary()),
+                     pa.nulls(1, pa.binary())], names)
                 first += len(ids)
+        if len(total):
+            long, many = pa.int64(), pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in (long, long, many, many, pa.binary())),
+                                              pa.array([total.tobytes()], pa.binary())], names)
     return run
 
 
+def _added(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of two lists of counts; the shorter one goes on with zeros."""
+    a, b = (a, b) if len(a) > len(b) else (b, a)
+    out = a.astype(np.int64)
+    out[:len(b)] += b
+    return out
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1, np.int64)
+    total = np.zeros(0, np.int64)
     for batch in batches:
-        for planes in batch.column("ids"):
-            counts = np.bincount(_ids(planes.as_buffer()), minlength=len(total))
-            counts[:len(total)] += total
-            total = counts
+        for counts in batch.column("counts"):
+            total = _added(total, np.frombuffer(counts.as_buffer(), np.int64))
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -167,11 +186,12 @@ def _encode(lengths: np.ndarray):
 
 def _decode(lengths: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols = first_ids(lengths)
         for batch in batches:
             for row in range(batch.num_rows):
                 tokens = batch.column("tokens")[row].values.to_numpy()
                 ids = decode_ids(np.frombuffer(batch.column("codes")[row].as_buffer(), ">u2"),
-                                 batch.column("checkpoints")[row].values.to_numpy(), int(tokens.sum()), lengths)
+                                 batch.column("checkpoints")[row].values.to_numpy(), int(tokens.sum()), lengths, symbols)
                 data, ends = memoryview(ids.astype("<u4", copy=False)).cast("B"), np.cumsum(tokens)
                 sums = [zlib.crc32(data[4 * (b - n):4 * b]) for b, n in zip(ends.tolist(), tokens.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
@@ -189,23 +209,26 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     document's ids are followed by ``end_id``.  Null text is empty; rows
     without an id come first; rows that share one are ordered by content.
     Code lengths follow from the counts of all ids, so ids are kept once,
-    compressed, until they are counted.
+    compressed, until every text is encoded.
     """
     spark = docs.sparkSession
     plain = f"{shared_dir(spark)}/ids-{uuid.uuid4().hex}"
     schema = "bucket long, first long, doc_ids array<long>, tokens array<long>"
-    (in_id_order(docs, doc_id, text).mapInArrow(_tokenize(tokenizer, end_id), f"{schema}, ids binary")
+    (in_id_order(docs, doc_id, text).mapInArrow(_tokenize(tokenizer, end_id), f"{schema}, ids binary, counts binary")
      .write.option("compression", "zstd").parquet(plain))
-    ids = spark.read.schema(f"{schema}, ids binary").parquet(plain)
+    written = spark.read.schema(f"{schema}, ids binary, counts binary").parquet(plain)
     with _few_blocks_at_once(spark):
-        counted = ids.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+        counted = (written.select("counts").where("counts is not null").mapInArrow(_count, "id long, n long")
+                   .groupBy("id").agg(F.sum("n").alias("n")).collect())
+    ids = written.where("bucket is not null").drop("counts")
+    buckets = (ids.agg(F.max("bucket")).first()[0] or 0) + 1
     counts = np.zeros(max((r.id for r in counted), default=0) + 1, np.int64)
     for r in counted:
         counts[r.id] = r.n
     lengths = code_lengths(counts)
     with _few_blocks_at_once(spark):
         (ids.mapInArrow(_encode(lengths), f"{schema}, codes binary, checkpoints array<long>")
-         .repartitionByRange("bucket", "first").sortWithinPartitions("bucket", "first")
+         .repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "first")
          .write.option("compression", "none").parquet(f"{path}/blocks"))
     spark.createDataFrame([(lengths.tobytes(),)], "code_lengths binary").write.parquet(f"{path}/code")
 

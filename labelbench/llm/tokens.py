@@ -8,6 +8,7 @@ encodes each different piece once per process.
 
 from __future__ import annotations
 
+import os
 import unicodedata
 
 import numpy as np
@@ -18,6 +19,8 @@ from labelbench.llm.text_arrays import _Powers, mix, utf8
 
 #: Different pieces remembered by a process; beyond them it starts afresh.
 REMEMBERED = 1_000_000
+#: Pieces learned last, kept apart so that new ones are not inserted among all others each time.
+RECENT = 50_000
 #: Bytes of text to encode at a time; the arrays behind them take some fifty times as much.
 TEXT_BYTES = 1 << 19
 LETTER, NUMBER, SPACE = 1, 2, 3
@@ -33,6 +36,12 @@ def _character_classes() -> np.ndarray:
     return classes
 
 
+def _merged(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two lists of ascending hashes and their numbers as one."""
+    at = np.searchsorted(a[0], b[0])
+    return np.insert(a[0], at, b[0]), np.insert(a[1], at, b[1])
+
+
 class PieceTokenizer:
     """Token ids of texts under one byte-level tokenizer file."""
 
@@ -46,6 +55,8 @@ class PieceTokenizer:
         return cls._loaded[definition]
 
     def __init__(self, definition: str):
+        # Every core has a task of its own, so more threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.classes = _character_classes()
@@ -55,8 +66,9 @@ class PieceTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        # Hashes of known pieces in ascending order, and the number of each.
-        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        # Hashes of known pieces in ascending order, and the number of each: older pieces, then recent ones.
+        self.known = [(np.zeros(0, np.uint64), np.zeros(0, np.int32))] * 2
+        self.count = 0
         self.starts = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 17, np.uint32)
 
@@ -101,24 +113,30 @@ class PieceTokenizer:
         ends = np.r_[starts[1:], len(points)]
         hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
         different, where, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.hashes) + len(different) > REMEMBERED:
+        if self.count + len(different) > REMEMBERED:
             self._forget()
-        at = np.searchsorted(self.hashes, different)
-        known = at < len(self.hashes)
-        known[known] = self.hashes[at[known]] == different[known]
-        numbers = np.zeros(len(different), np.int64)
-        numbers[known] = self.numbers[at[known]]
-        new = np.flatnonzero(~known)
+        numbers = np.full(len(different), -1, np.int64)
+        for held, number in self.known:
+            if len(held):
+                at = np.minimum(np.searchsorted(held, different), len(held) - 1)
+                numbers = np.where(held[at] == different, number[at], numbers)
+        new = np.flatnonzero(numbers < 0)
         if len(new):
+            numbers[new] = self.count + np.arange(len(new))
             self._learn([whole[a:b] for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist(), strict=True)])
-            numbers[new] = len(self.hashes) + np.arange(len(new))
-            self.hashes, self.numbers = np.insert(self.hashes, at[new], different[new]), np.insert(self.numbers, at[new], numbers[new])
+            self._remember(different[new], numbers[new].astype(np.int32))
         place = numbers[which]
         begin, length = self.starts[place], self.starts[place + 1] - self.starts[place]
         total = np.cumsum(length)
         ids = self.ids[np.repeat(begin - (total - length), length) + np.arange(int(total[-1]))]
         return ids, np.r_[0, total][np.searchsorted(starts, firsts)]
 
+    def _remember(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        self.count += len(hashes)
+        older, recent = self.known
+        recent = _merged(recent, (hashes, numbers))
+        self.known = [older, recent] if len(recent[0]) <= RECENT else [_merged(older, recent), (hashes[:0], numbers[:0])]
+
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces and remember their ids.
 
@@ -130,13 +148,13 @@ class PieceTokenizer:
         lengths = np.ones(len(pieces), np.int64)
         alone = [p for p, s in zip(pieces, spaced.tolist(), strict=True) if not s]
         joined = [p for p, s in zip(pieces, spaced.tolist(), strict=True) if s]
-        found = [e.ids for e in self.tokenizer.encode_batch(alone, add_special_tokens=False)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
         texts = ["".join(joined[i:i + 2000]) for i in range(0, len(joined), 2000)]
-        many = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        many = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         spaced_ids = np.concatenate([np.zeros(0, np.uint32), *many])
         lengths[~spaced] = [len(x) for x in found]
         lengths[spaced] = np.diff(np.r_[np.flatnonzero(self.begins_word[spaced_ids]), len(spaced_ids)])
-        first = len(self.hashes)
+        first = self.count
         while len(self.starts) < first + len(pieces) + 1:
             self.starts = np.r_[self.starts, np.zeros_like(self.starts)]
         ends = self.starts[first] + np.cumsum(lengths)
