@@ -177,7 +177,7 @@ def link_near_copies(docs: DataFrame, words_each: int = 5, percent: int = 80, do
     group = stage(components(links), "groups")
     apart = stage(_still_apart(placed, group, forest), "apart")
     if not apart.isEmpty():
-        group = stage(components(links.unionByName(apart)), "groups")
+        group = stage(components(group.toDF("a", "b").unionByName(apart)), "groups")
     members = group.join(different.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     confirmed = links_within(docs.where("doc_id is not null"), members, words_each, near)
     found = stage(components(confirmed.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))), "components")
