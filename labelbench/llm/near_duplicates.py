@@ -28,8 +28,12 @@ GROUP_SHINGLES = 1_000_000
 BLOCK = 8192
 #: Cells of a set's histogram, and smallest element hashes kept of it.
 CELLS, MINIMA = 256, 32
+#: Sets of more elements have a finer histogram too: in few cells, large sets all look the same.
+LARGE, FINE_CELLS = 2048, 4096
 #: Equal minima, of MINIMA, that put two sets in one group to compare.
 ALIKE = 10
+#: Texts of a large group, on average, that each of its blocks is compared with first.
+GUIDES = 8
 
 
 class Similarity:
@@ -113,11 +117,15 @@ def _describe(size: int):
                 keys.append(pa.array(total.view(np.int64)))
             cells = np.bincount(rows * CELLS + (values & np.uint64(CELLS - 1)).astype(np.int64), minlength=n * CELLS)
             cells = np.minimum(cells, 255).astype(np.uint8).reshape(n, CELLS)
-            minima = _minima(values, rows, n)
+            minima, sizes = _minima(values, rows, n), np.bincount(rows, minlength=n)
+            ends = np.cumsum(sizes)
+            fine = [np.minimum(np.bincount((values[b - k:b] & np.uint64(FINE_CELLS - 1)).astype(np.int64), minlength=FINE_CELLS), 255)
+                    .astype(np.uint8).tobytes() if k > LARGE else b"" for b, k in zip(ends.tolist(), sizes.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.bincount(rows, minlength=n)), *keys,
-                 pa.array([x.tobytes() for x in cells], pa.binary()), pa.array([x.tobytes() for x in minima], pa.binary())],
-                ["doc_id", "n_shingles", "key1", "key2", "cells", "minima"])
+                [batch.column("doc_id"), pa.array(sizes), *keys,
+                 pa.array([x.tobytes() for x in cells], pa.binary()), pa.array([x.tobytes() for x in minima], pa.binary()),
+                 pa.array(fine, pa.binary())],
+                ["doc_id", "n_shingles", "key1", "key2", "cells", "minima", "fine"])
     return run
 
 
@@ -164,15 +172,19 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa
         yield pa.Table.from_batches(held)
 
 
-def similar_links(values: np.ndarray, rows: np.ndarray, n_rows: int, near: Similarity) -> np.ndarray:
+def similar_links(values: np.ndarray, rows: np.ndarray, known: np.ndarray, near: Similarity) -> np.ndarray:
     """For each set the first of its component within these sets.
 
+    Sets with one number in ``known`` are known to be in one component.
+
     Elements are ordered from rare to common.  Two similar sets share one of
     the first ``size - least overlap + 1`` elements of each in this order, so
     only sets met there are compared, and only while they are not yet in one
     component.
     """
-    root = np.arange(n_rows)
+    n_rows = len(known)
+    _, first, which = np.unique(known, return_index=True, return_inverse=True)
+    root = first[which]
     if not len(values):
         return root
     _, element, count = np.unique(values, return_inverse=True, return_counts=True)
@@ -235,7 +247,7 @@ def _compare(size: int, near: Similarity):
                 rows.append(r + done)
                 done += part.num_rows
             ids = group.column("doc_id").to_numpy()
-            root = similar_links(np.concatenate(values), np.concatenate(rows), done, near)
+            root = similar_links(np.concatenate(values), np.concatenate(rows), group.column("part").to_numpy(), near)
             linked = root != np.arange(done)
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
     return run
@@ -254,6 +266,8 @@ def _possible(near: Similarity):
             order = np.argsort(sizes, kind="stable")
             ids, group, sizes = ids[order], group[order].copy(), sizes[order]
             cells = np.frombuffer(b"".join(bucket.column("cells").to_pylist()), np.uint8).reshape(-1, CELLS)[order].astype(np.int16)
+            finer = bucket.column("fine").to_pylist()
+            finer = [np.frombuffer(finer[i], np.uint8).astype(np.int16) for i in order.tolist()]
             last = np.searchsorted(near.percent * sizes, 100 * sizes, side="right")
             links = []
             for x in range(len(ids) - 1):
@@ -262,7 +276,8 @@ def _possible(near: Similarity):
                 if len(others):
                     apart = np.abs(cells[others] - cells[x]).sum(axis=1)
                     for y in others[apart <= near.most_apart(sizes[others] + sizes[x])].tolist():
-                        if group[y] != group[x]:
+                        if group[y] != group[x] and not (len(finer[x]) and len(finer[y]) and np.abs(finer[x] - finer[y]).sum()
+                                                         > near.most_apart(sizes[x] + sizes[y])):
                             links.append((ids[x], ids[y]))
                             group[group == group[y]] = group[x]
             if links:
@@ -284,29 +299,59 @@ def _meetings(placed: DataFrame) -> DataFrame:
              .where("n > most.count")
              .selectExpr("signature", "most.component as largest", f"ceil((n - most.count) / {BLOCK}) as others",
                          f"ceil(most.count / {BLOCK}) as own"))
-    return (placed.join(sizes, "signature").withColumn("hash", F.xxhash64("doc_id"))
-            .withColumn("mine", F.expr("if(component = largest, others + pmod(hash, own), pmod(hash, others))"))
-            .withColumn("other", F.explode(F.expr("if(component = largest, sequence(0L, others - 1), "
+    return _met(placed.join(sizes, "signature"), "component", "doc_id").select("signature", "block1", "block2", "doc_id", "component")
+
+
+def _met(rows: DataFrame, part: str, node: str) -> DataFrame:
+    """A row for each pair of blocks, ``block1`` and ``block2``, that a text belongs to.
+
+    Texts of the ``largest`` part lie in ``own`` blocks and meet only the
+    ``others``, the blocks of the rest, which meet all blocks.
+    """
+    return (rows.withColumn("hash", F.xxhash64(node))
+            .withColumn("mine", F.expr(f"if({part} = largest, others + pmod(hash, own), pmod(hash, others))"))
+            .withColumn("other", F.explode(F.expr(f"if({part} = largest, sequence(0L, others - 1), "
                                                   "array_except(sequence(0L, others + own - 1), array(mine)))")))
-            .select("signature", F.least("mine", "other").alias("block1"), F.greatest("mine", "other").alias("block2"),
-                    "doc_id", "component"))
+            .withColumn("block1", F.least("mine", "other")).withColumn("block2", F.greatest("mine", "other")))
 
 
 def links_within(docs: DataFrame, members: DataFrame, words_each: int, near: Similarity) -> DataFrame:
     """Links ``a, b`` that join the similar texts of each group, all compared in full.
 
     ``members`` lists the groups: ``node``, ``component`` and ``n_shingles``.
-    A group of many shingles is compared block by block, in several tasks.
+    A group of many shingles is dealt to blocks.  Each block is compared within
+    itself and with a few texts that all blocks get, which joins most near
+    copies.  Then only texts outside the group's largest part meet the other
+    blocks, so a text is sent on once or twice, however large its group is.
     """
-    weight = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("blocks"),
-                                              F.count("*").alias("n")).where("n > 1")
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    tasks = (members.join(if_small(stage(weight, "weights")), "component")
-             .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select(F.col("node").alias("doc_id"), F.col("component").alias("group"),
-                     F.least("mine", "other").alias("block1"), F.greatest("mine", "other").alias("block2")))
-    tasks = stage(tasks, "tasks")
-    return (docs.join(if_small(tasks), "doc_id").select("group", "block1", "block2", "doc_id", "text")
+    weight = stage(members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("blocks"),
+                                                    F.count("*").alias("n")).where("n > 1"), "weights")
+    rows = members.join(if_small(weight), "component").withColumn("hash", F.xxhash64("node"))
+    guide = (F.col("node") == F.col("component")) | (F.pmod("hash", "n") < GUIDES)
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = stage(rows.withColumn("block1", F.explode(F.when(guide, every).otherwise(F.array(F.pmod("hash", "blocks")))))
+                .select(F.col("node").alias("doc_id"), F.col("component").alias("group"), "block1",
+                        F.col("block1").alias("block2"), F.col("node").alias("part")), "tasks")
+    links = stage(_compared(docs, own, words_each, near), "compared")
+    large = weight.where("blocks > 1").select("component")
+    if large.isEmpty():
+        return links
+    parts = components(links).withColumnRenamed("component", "part")
+    rows = stage(members.join(if_small(large), "component").join(parts, "node", "left")
+                 .withColumn("part", F.coalesce("part", "node")), "parts")
+    sizes = (rows.groupBy("component", "part").agg(F.sum("n_shingles").alias("size")).groupBy("component")
+             .agg(F.max(F.struct("size", "part")).alias("most"), F.sum("size").alias("size"), F.count("*").alias("parts"))
+             .where("parts > 1")
+             .selectExpr("component", "most.part as largest", f"ceil((size - most.size) / {GROUP_SHINGLES}) as others",
+                         f"ceil(most.size / {GROUP_SHINGLES}) as own"))
+    apart = stage(_met(rows.join(if_small(stage(sizes, "sizes")), "component"), "part", "node")
+                  .select(F.col("node").alias("doc_id"), F.col("component").alias("group"), "block1", "block2", "part"), "tasks")
+    return links.unionByName(_compared(docs, apart, words_each, near))
+
+
+def _compared(docs: DataFrame, tasks: DataFrame, words_each: int, near: Similarity) -> DataFrame:
+    """Links between the similar texts of each pair of blocks; ``part`` tells which are joined already."""
+    return (docs.join(if_small(tasks), "doc_id").select("group", "block1", "block2", "doc_id", "part", "text")
             .repartition("group", "block1", "block2").sortWithinPartitions("group", "block1", "block2")
             .mapInArrow(_compare(words_each, near), "a long, b long"))
 
@@ -337,7 +382,7 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = docs.where("doc_id is not null")
     sets = stage(docs.mapInArrow(_describe(words_each), "doc_id long, n_shingles long, key1 long, key2 long, "
-                                 "cells binary, minima binary"), "sets")
+                                 "cells binary, minima binary, fine binary"), "sets")
     same = ["n_shingles", "key1", "key2"]
     firsts = stage(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                    .agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "firsts")
@@ -350,7 +395,7 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
     if shared.isEmpty():
         links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     else:
-        sketch = sets.select("doc_id", "n_shingles", "cells", "minima")
+        sketch = sets.select("doc_id", "n_shingles", "cells", "minima", "fine")
         sketch = stage(sketch.join(if_small(stage(shared.select("doc_id").distinct(), "members")), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"]), "sketches")
         equal = " + ".join(f"int(substr(minima, {2 * k + 1}, 2) = substr(other, {2 * k + 1}, 2))" for k in range(MINIMA))
@@ -363,7 +408,7 @@ def link_similar(docs: DataFrame, words_each: int = 5, percent: int = 80, doc_id
         placed = stage(shared.select("signature", "doc_id").join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                        .withColumn("component", F.coalesce("component", "doc_id")), "placed")
         key = ["signature", "block1", "block2"]
-        pairs = stage(_meetings(placed).join(sketch.select("doc_id", "n_shingles", "cells"), "doc_id")
+        pairs = stage(_meetings(placed).join(sketch.select("doc_id", "n_shingles", "cells", "fine"), "doc_id")
                       .repartition(*key).sortWithinPartitions(*key)
                       .mapInArrow(_possible(near), "a long, b long").distinct(), "pairs")
         if not pairs.isEmpty():
